@@ -1,24 +1,49 @@
-"""IP address and CIDR network expressions, all evaluated in the JVM.
+"""IP address and CIDR network columns.
 
 Addresses are keyed as fixed-width lower-case hex strings: 8 digits for IPv4
 and 32 for IPv6.  Within a family, string order is numeric order, so range
-tests are plain comparisons and every key can serve as a join key.  An
+tests are plain comparisons and a key prefix is an address bucket.  An
 IPv4-mapped IPv6 address (inside ::ffff:0:0/96) is keyed as the IPv4 address
 it carries.
+
+Dotted quads, by far the most common client token, are keyed by JVM
+expressions.  IPv6 literals and CIDR blocks are read by Python's `ipaddress`
+in Arrow-batched pandas UDFs; callers apply them to distinct values (distinct
+client addresses, the network table), never to every request.
 """
 
 from __future__ import annotations
 
+import ipaddress
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+
+# Return types are objects, not DDL strings: Python workers import this
+# module without a session to parse DDL.
+_ADDRESS_TYPE = StructType(
+    [StructField("family", IntegerType()), StructField("key", StringType()), StructField("mapped", BooleanType())]
+)
+_NETWORK_TYPE = StructType(
+    [
+        StructField("family", IntegerType()),
+        StructField("length", IntegerType()),
+        StructField("first", StringType()),
+        StructField("last", StringType()),
+    ]
+)
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Dotted quad: four decimal octets 0..255, no leading zeros.
 IPV4_PATTERN = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
-_HEXTET = r"\A[0-9a-f]{1,4}\z"
-MAPPED_PREFIX = "00000000000000000000ffff"
 
 HEX_WIDTH = {4: 8, 6: 32}
+_BITS = {4: 32, 6: 128}
+_CIDR_SHAPE = re.compile(r"\A[^/]+/[0-9]{1,3}\Z")
 
 
 def is_ipv4(text: Column) -> Column:
@@ -28,61 +53,32 @@ def is_ipv4(text: Column) -> Column:
 def ipv4_key(text: Column) -> Column:
     """8-digit hex key of a dotted quad, null when the text is not one."""
     octets = F.split(text, r"\.")
-    key = F.concat(*[F.lpad(F.lower(F.hex(octets.getItem(i).cast("int"))), 2, "0") for i in range(4)])
+    key = F.concat(*[F.lpad(F.lower(F.hex(octets.getItem(i).try_cast("int"))), 2, "0") for i in range(4)])
     return F.when(is_ipv4(text), key)
 
 
-_H = "[0-9a-f]{1,4}"
-_V4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
-# IPv6 literal (lower case): eight groups, or fewer around one '::' that
-# stands for at least one zero group; the last two groups may be written as a
-# dotted quad.
-_IPV6_FORMS = [
-    rf"(?:{_H}:){{7}}{_H}",
-    rf"(?:{_H}:){{1,7}}:",
-    rf"(?:{_H}:){{1,6}}:{_H}",
-    rf"(?:{_H}:){{1,5}}(?::{_H}){{1,2}}",
-    rf"(?:{_H}:){{1,4}}(?::{_H}){{1,3}}",
-    rf"(?:{_H}:){{1,3}}(?::{_H}){{1,4}}",
-    rf"(?:{_H}:){{1,2}}(?::{_H}){{1,5}}",
-    rf"{_H}:(?::{_H}){{1,6}}",
-    rf":(?:(?::{_H}){{1,7}}|:)",
-    rf"(?:{_H}:){{6}}{_V4}",
-    rf"::(?:{_H}:){{0,5}}{_V4}",
-    rf"(?:{_H}:){{1}}:(?:{_H}:){{0,4}}{_V4}",
-    rf"(?:{_H}:){{2}}:(?:{_H}:){{0,3}}{_V4}",
-    rf"(?:{_H}:){{3}}:(?:{_H}:){{0,2}}{_V4}",
-    rf"(?:{_H}:){{4}}:(?:{_H}:){{0,1}}{_V4}",
-    rf"(?:{_H}:){{5}}:{_V4}",
-]
-IPV6_PATTERN = r"\A(?:" + "|".join(_IPV6_FORMS) + r")\z"
-
-
-def ipv6_key(text: Column) -> Column:
-    """32-digit hex key of an IPv6 literal, null when the text is not one."""
-    s = F.lower(text)
-    tail = F.substring_index(s, ":", -1)
-    tail_key = ipv4_key(tail)
-    # A dotted-quad tail becomes the last two hex groups.
-    hexed = F.when(
-        F.instr(s, ".") > 0,
-        F.concat(
-            F.substring(s, F.lit(1), F.length(s) - F.length(tail)),
-            F.substring(tail_key, 1, 4),
-            F.lit(":"),
-            F.substring(tail_key, 5, 4),
-        ),
-    ).otherwise(s)
-    present = F.size(F.filter(F.split(hexed, ":"), lambda g: g != ""))
-    filled = F.replace(hexed, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), F.lit(8) - present)))
-    groups = F.split(F.regexp_replace(filled, r"\A:|:\z", ""), ":")
-    key = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
-    return F.when(s.rlike(IPV6_PATTERN), key)
-
-
-def with_ipv6_key(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Adds `out`: the IPv6 key of `text_col` (see ipv6_key)."""
-    return df.withColumn(out, ipv6_key(F.col(text_col)))
+def _hex(family: int, value: int) -> str:
+    return format(value, f"0{HEX_WIDTH[family]}x")
+
+
+def _read_address(text: str | None) -> tuple[int | None, str | None, bool | None]:
+    if text is None:
+        return (None, None, None)
+    try:
+        addr = ipaddress.ip_address(text)
+    except ValueError:
+        return (None, None, None)
+    if addr.version == 6 and addr.ipv4_mapped is not None:
+        return (4, _hex(4, int(addr.ipv4_mapped)), True)
+    return (addr.version, _hex(addr.version, int(addr)), False)
+
+
+@pandas_udf(_ADDRESS_TYPE)
+def _parse_address(texts: pd.Series) -> pd.DataFrame:
+    rows = [_read_address(t) for t in texts]
+    return pd.DataFrame(rows, columns=["family", "key", "mapped"]).astype(
+        {"family": "Int32", "mapped": "boolean"}
+    )
 
 
 def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFrame:
@@ -93,142 +89,117 @@ def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFra
     is Unknown, for host names, '-' and other text.  kind is IPv4,
     IPv4-mapped, IPv6 or Unknown.
     """
-    v4, v6 = f"{prefix}_v4", f"{prefix}_v6"
-    staged = with_ipv6_key(df.withColumn(v4, ipv4_key(F.col(text_col))), text_col, v6)
-    mapped = F.coalesce(F.col(v6).startswith(MAPPED_PREFIX), F.lit(False))
-    staged = staged.withColumns(
+    text = F.col(text_col)
+    v4 = f"{prefix}_v4"
+    staged = df.withColumn(v4, ipv4_key(text))
+    # Only tokens that can be IPv6 literals reach Python.
+    maybe_v6 = F.when(F.col(v4).isNull() & (F.instr(text, ":") > 0), text)
+    staged = staged.withColumn(f"{prefix}_v6", _parse_address(maybe_v6))
+    v6 = F.col(f"{prefix}_v6")
+    return staged.withColumns(
         {
-            f"{prefix}_family": F.when(F.col(v4).isNotNull() | mapped, F.lit(4)).when(F.col(v6).isNotNull(), F.lit(6)),
-            f"{prefix}_key": F.when(F.col(v4).isNotNull(), F.col(v4))
-            .when(mapped, F.substring(F.col(v6), 25, 8))
-            .otherwise(F.col(v6)),
+            f"{prefix}_family": F.when(F.col(v4).isNotNull(), F.lit(4)).otherwise(v6["family"]),
+            f"{prefix}_key": F.coalesce(F.col(v4), v6["key"]),
             f"{prefix}_kind": F.when(F.col(v4).isNotNull(), F.lit("IPv4"))
-            .when(mapped, F.lit("IPv4-mapped"))
-            .when(F.col(v6).isNotNull(), F.lit("IPv6"))
+            .when(v6["mapped"], F.lit("IPv4-mapped"))
+            .when(v6["family"] == 6, F.lit("IPv6"))
             .otherwise(F.lit("Unknown")),
         }
+    ).drop(v4, f"{prefix}_v6")
+
+
+def _read_network(text: str | None) -> tuple:
+    if text is None or not _CIDR_SHAPE.match(text):
+        return (None, None, None, None)
+    try:
+        net = ipaddress.ip_network(text, strict=True)
+    except ValueError:
+        return (None, None, None, None)
+    v = net.version
+    return (v, net.prefixlen, _hex(v, int(net.network_address)), _hex(v, int(net.broadcast_address)))
+
+
+@pandas_udf(_NETWORK_TYPE)
+def _parse_network(texts: pd.Series) -> pd.DataFrame:
+    rows = [_read_network(t) for t in texts]
+    return pd.DataFrame(rows, columns=["family", "length", "first", "last"]).astype(
+        {"family": "Int32", "length": "Int32"}
     )
-    return staged.drop(v4, v6)
 
 
-# ---------------------------------------------------------------- networks
+def network_parts(network: Column) -> Column:
+    """struct(family, length, first, last) of a CIDR block; all null when invalid.
 
+    Valid: an IPv4 or IPv6 address, a slash, a decimal prefix length within
+    the family's range, and no bits set beyond the prefix.
+    """
+    return _parse_network(network)
 
-def _nibble_value(key: Column, pos: Column) -> Column:
-    return F.conv(F.substring(key, pos, F.lit(1)), 16, 10).cast("int")
 
+def _masked(family: int | None, key: str | None, length: int | None) -> str | None:
+    if family is None or key is None or length is None or pd.isna(family) or pd.isna(length):
+        return None
+    bits = _BITS[int(family)]
+    value = int(key, 16) >> (bits - int(length)) << (bits - int(length))
+    return _hex(int(family), value)
 
-def prefix_mask(key: Column, width: Column, length: Column, fill: str) -> Column:
-    """Keep the first `length` bits of a hex key and set the rest to `fill` ('0' or 'f')."""
-    full = (length / 4).cast("int")
-    rem = length % 4
-    low_bits = F.pow(F.lit(2), F.lit(4) - rem).cast("int") - 1
-    nib = _nibble_value(key, full + 1)
-    if fill == "0":
-        edge = F.lower(F.conv((nib - nib.bitwiseAND(low_bits)).cast("string"), 10, 16))
-    else:
-        edge = F.lower(F.conv((nib.bitwiseOR(low_bits)).cast("string"), 10, 16))
-    head = F.substring(key, F.lit(1), full)
-    return F.when(
-        rem == 0, F.concat(head, F.repeat(F.lit(fill), width - full))
-    ).otherwise(F.concat(head, edge, F.repeat(F.lit(fill), width - full - 1)))
 
+@pandas_udf(StringType())
+def _mask(family: pd.Series, key: pd.Series, length: pd.Series) -> pd.Series:
+    return pd.Series([_masked(f, k, n) for f, k, n in zip(family, key, length)], dtype="object")
 
-def with_network(df: DataFrame, network_col: str = "network", prefix: str = "_net") -> DataFrame:
-    """Adds `<prefix>_family`, `_length`, `_first` and `_last` of a CIDR block.
 
-    All four are null when the block is invalid.  Valid: an IPv4 or IPv6
-    address (an IPv4-mapped literal stays IPv6), a slash, a decimal prefix
-    length within the family's range, and no bits set beyond the prefix.
-    """
-    p = prefix
-    net = F.col(network_col)
-    staged = df.withColumns(
-        {
-            f"{p}_addr": F.substring_index(net, "/", 1),
-            f"{p}_len_text": F.substring_index(net, "/", -1),
-            f"{p}_shaped": F.coalesce(net.rlike(r"\A[^/]+/[0-9]{1,3}\z"), F.lit(False)),
-        }
-    )
-    staged = staged.withColumn(f"{p}_v4", ipv4_key(F.col(f"{p}_addr")))
-    staged = with_ipv6_key(staged, f"{p}_addr", f"{p}_v6")
-    staged = staged.withColumns(
-        {
-            f"{p}_fam": F.when(F.col(f"{p}_v4").isNotNull(), F.lit(4)).when(F.col(f"{p}_v6").isNotNull(), F.lit(6)),
-            f"{p}_k": F.coalesce(F.col(f"{p}_v4"), F.col(f"{p}_v6")),
-            f"{p}_len": F.when(F.col(f"{p}_shaped"), F.col(f"{p}_len_text").cast("int")),
-        }
-    )
-    width = F.when(F.col(f"{p}_fam") == 4, F.lit(8)).otherwise(F.lit(32))
-    staged = staged.withColumn(f"{p}_w", width)
-    staged = staged.withColumn(
-        f"{p}_ok",
-        F.coalesce(
-            F.col(f"{p}_shaped") & F.col(f"{p}_fam").isNotNull() & (F.col(f"{p}_len") <= F.col(f"{p}_w") * 4),
-            F.lit(False),
-        ),
-    )
-    staged = staged.withColumns(
-        {
-            f"{p}_f": F.when(F.col(f"{p}_ok"), prefix_mask(F.col(f"{p}_k"), F.col(f"{p}_w"), F.col(f"{p}_len"), "0")),
-            f"{p}_l": F.when(F.col(f"{p}_ok"), prefix_mask(F.col(f"{p}_k"), F.col(f"{p}_w"), F.col(f"{p}_len"), "f")),
-        }
-    )
-    valid = F.col(f"{p}_ok") & (F.col(f"{p}_f") == F.col(f"{p}_k"))
-    staged = staged.withColumn(f"{p}_valid", F.coalesce(valid, F.lit(False)))
-    out = staged.withColumns(
-        {
-            f"{p}_family": F.when(F.col(f"{p}_valid"), F.col(f"{p}_fam")),
-            f"{p}_length": F.when(F.col(f"{p}_valid"), F.col(f"{p}_len")),
-            f"{p}_first": F.when(F.col(f"{p}_valid"), F.col(f"{p}_f")),
-            f"{p}_last": F.when(F.col(f"{p}_valid"), F.col(f"{p}_l")),
-        }
-    )
-    temps = ["addr", "len_text", "shaped", "v4", "v6", "fam", "k", "len", "w", "ok", "f", "l", "valid"]
-    return out.drop(*[f"{p}_{x}" for x in temps])
-
-
-def hex_successor(key: Column) -> Column:
-    """key + 1 in its width; null for the last address."""
-    head = F.regexp_extract(key, r"\A(.*)([0-9a-e])(f*)\z", 1)
-    digit = F.regexp_extract(key, r"\A(.*)([0-9a-e])(f*)\z", 2)
-    tail = F.regexp_extract(key, r"\A(.*)([0-9a-e])(f*)\z", 3)
-    return F.when(
-        digit != "",
-        F.concat(head, F.translate(digit, "0123456789abcde", "123456789abcdef"), F.repeat(F.lit("0"), F.length(tail))),
-    )
+def network_of(family: Column, key: Column, length: Column) -> Column:
+    """First address key of the `length`-bit prefix holding `key`."""
+    return _mask(family, key, length)
 
 
-def hex_predecessor(key: Column) -> Column:
-    """key - 1 in its width; null for the first address."""
-    head = F.regexp_extract(key, r"\A(.*)([1-9a-f])(0*)\z", 1)
-    digit = F.regexp_extract(key, r"\A(.*)([1-9a-f])(0*)\z", 2)
-    tail = F.regexp_extract(key, r"\A(.*)([1-9a-f])(0*)\z", 3)
-    return F.when(
-        digit != "",
-        F.concat(head, F.translate(digit, "123456789abcdef", "0123456789abcde"), F.repeat(F.lit("f"), F.length(tail))),
-    )
+def _stepped(family, key, step: int) -> str | None:
+    if family is None or key is None or pd.isna(family):
+        return None
+    value = int(key, 16) + step
+    if value < 0 or value >= 1 << _BITS[int(family)]:
+        return None
+    return _hex(int(family), value)
+
+
+@pandas_udf(StringType())
+def _successor(family: pd.Series, key: pd.Series) -> pd.Series:
+    return pd.Series([_stepped(f, k, 1) for f, k in zip(family, key)], dtype="object")
+
+
+@pandas_udf(StringType())
+def _predecessor(family: pd.Series, key: pd.Series) -> pd.Series:
+    return pd.Series([_stepped(f, k, -1) for f, k in zip(family, key)], dtype="object")
+
+
+def successor(family: Column, key: Column) -> Column:
+    """key + 1 in its family; null after the last address."""
+    return _successor(family, key)
+
+
+def predecessor(family: Column, key: Column) -> Column:
+    """key - 1 in its family; null before the first address."""
+    return _predecessor(family, key)
+
+
+def _text(family, key) -> str | None:
+    if family is None or key is None or pd.isna(family):
+        return None
+    value = int(key, 16)
+    return str(ipaddress.IPv4Address(value) if int(family) == 4 else ipaddress.IPv6Address(value))
+
+
+@pandas_udf(StringType())
+def _address_text(family: pd.Series, key: pd.Series) -> pd.Series:
+    return pd.Series([_text(f, k) for f, k in zip(family, key)], dtype="object")
 
 
 def address_text(family: Column, key: Column) -> Column:
     """Canonical text of a keyed address.
 
-    IPv4: dotted decimal.  IPv6: lower-case groups without leading zeros, the
-    first longest run of two or more zero groups written as '::'.
+    IPv4: dotted decimal without leading zeros.  IPv6: lower-case groups
+    without leading zeros, the longest run of two or more zero groups
+    written as '::'.
     """
-    v4 = F.concat_ws(".", *[F.conv(F.substring(key, 2 * i + 1, 2), 16, 10) for i in range(4)])
-    groups = F.transform(
-        F.sequence(F.lit(0), F.lit(7)),
-        lambda i: F.regexp_replace(F.substring(key, i * 4 + 1, 4), r"\A0{1,3}", ""),
-    )
-    flags = F.array_join(F.transform(groups, lambda g: F.when(g == "0", "1").otherwise("0")), "")
-    longest = F.array_max(F.transform(F.split(flags, "0"), lambda s: F.length(s)))
-    start = F.instr(flags, F.repeat(F.lit("1"), longest))
-    joined = F.array_join(groups, ":")
-    shortened = F.concat(
-        F.array_join(F.slice(groups, F.lit(1), start - 1), ":"),
-        F.lit("::"),
-        F.array_join(F.slice(groups, start + longest, F.lit(8)), ":"),
-    )
-    v6 = F.when(longest >= 2, shortened).otherwise(joined)
-    return F.when(family == 4, v4).otherwise(v6)
+    return _address_text(family, key)

@@ -1,20 +1,20 @@
 """Country lookup from a table of CIDR networks.
 
 The networks (network, country) may overlap: a /24 can sit inside a /16 with
-another country, and the longest prefix decides.  The lookup therefore runs
-in three Spark steps:
+another country, and the longest prefix decides.  The lookup runs in three
+Spark steps:
 
 1. `network_blocks` parses and validates every network.
 2. `flatten_networks` turns the nested blocks into disjoint address runs,
-   each answered by its most specific block.  Nesting is found with equi-joins
-   on the masked address (one candidate per distinct prefix length), so no
-   step compares all pairs of networks.
-3. `GeoIndex` places each run in fixed-width address buckets and joins
-   addresses on (family, bucket) plus a range test.  Because runs are
-   disjoint, an address matches at most one run and the join never changes
-   the row count.  A run spanning many fine buckets is placed at a coarser
-   bucket level instead, so the index stays at most a small multiple of the
-   number of runs.
+   each answered by its most specific block.  Nesting is found with
+   equi-joins on the masked address (one candidate per distinct prefix
+   length), so no step compares all pairs of networks.
+3. `GeoIndex` places each run in address buckets (a hex prefix of the key)
+   and joins addresses on (family, bucket) plus a range test.  Runs are
+   disjoint, so an address matches at most one run and the join never
+   changes the row count.  A run spanning many fine buckets is placed at a
+   coarser bucket level instead, so the index stays at most
+   MAX_BUCKETS_PER_RUN times the number of runs.
 """
 
 from __future__ import annotations
@@ -28,46 +28,47 @@ from pyspark.sql.window import Window
 from accesslens.functions import address as A
 from accesslens.session import shared_dir
 
-# Bucket levels, as hex digits of the address key, finest first.  IPv4 uses
-# /16 buckets (65,536 in all, so every run fits); IPv6 tries /48, /32, /16
-# and /0, taking the finest level at which a run spans at most
-# MAX_BUCKETS_PER_RUN buckets.
-IPV4_LEVELS = [4]
-IPV6_LEVELS = [12, 8, 4, 0]
+# Bucket levels, as hex digits of the address key, finest first.  A run is
+# placed at the finest level at which it spans at most MAX_BUCKETS_PER_RUN
+# buckets; level 0 is one bucket for the whole family.
+LEVELS = {4: [4, 2, 0], 6: [12, 8, 4, 0]}
 MAX_BUCKETS_PER_RUN = 256
 
-# Largest index (rows) that is broadcast to every task.  Beyond it the lookup
-# becomes a shuffle join on (family, bucket).
-BROADCAST_INDEX_ROWS = 4_000_000
+# Largest index (rows) that is broadcast to every task.  Beyond it, distinct
+# client addresses are looked up with a shuffle join on (family, bucket) and
+# joined back.
+BROADCAST_INDEX_ROWS = 500_000
 
 
 def network_blocks(networks: DataFrame) -> DataFrame:
     """Valid networks with family, prefix length and first/last address keys."""
-    parsed = A.with_network(networks.select("network", "country"), "network", "_net")
-    return parsed.where(F.col("_net_family").isNotNull()).select(
+    parsed = networks.select("network", "country", A.network_parts(F.col("network")).alias("p"))
+    return parsed.where(F.col("p.family").isNotNull()).select(
         "network",
         "country",
-        F.col("_net_family").alias("family"),
-        F.col("_net_length").alias("length"),
-        F.col("_net_first").alias("first"),
-        F.col("_net_last").alias("last"),
+        F.col("p.family").alias("family"),
+        F.col("p.length").alias("length"),
+        F.col("p.first").alias("first"),
+        F.col("p.last").alias("last"),
     )
 
 
-def _ancestors(blocks: DataFrame) -> DataFrame:
-    """(child network, ancestor network, ancestor length) for every strict nesting."""
+def ancestors(blocks: DataFrame) -> DataFrame:
+    """(family, child, child_length, ancestor, a_length) for every strict nesting.
+
+    A block's ancestor of length L is the listed block whose first address
+    equals the block's address masked to L bits.
+    """
     lengths = blocks.select("family", F.col("length").alias("a_length")).distinct()
-    width = F.when(F.col("family") == 4, F.lit(8)).otherwise(F.lit(32))
     candidates = (
-        blocks.alias("c")
-        .join(F.broadcast(lengths).alias("l"), "family")
-        .where(F.col("l.a_length") < F.col("c.length"))
+        blocks.join(F.broadcast(lengths), "family")
+        .where(F.col("a_length") < F.col("length"))
         .select(
             "family",
-            F.col("c.network").alias("child"),
-            F.col("c.length").alias("child_length"),
-            F.col("l.a_length").alias("a_length"),
-            A.prefix_mask(F.col("c.first"), width, F.col("l.a_length"), "0").alias("a_first"),
+            F.col("network").alias("child"),
+            F.col("length").alias("child_length"),
+            "a_length",
+            A.network_of(F.col("family"), F.col("first"), F.col("a_length")).alias("a_first"),
         )
     )
     parents = blocks.select(
@@ -83,7 +84,7 @@ def _ancestors(blocks: DataFrame) -> DataFrame:
 
 def nested_networks(blocks: DataFrame) -> DataFrame:
     """Networks that lie strictly inside another listed network."""
-    return _ancestors(blocks).select(F.col("child").alias("network")).distinct()
+    return ancestors(blocks).select(F.col("child").alias("network")).distinct()
 
 
 def flatten_networks(blocks: DataFrame) -> DataFrame:
@@ -91,26 +92,20 @@ def flatten_networks(blocks: DataFrame) -> DataFrame:
 
     Every address held by some block is answered by the holding block with
     the longest prefix; each row is a maximal run of addresses with the same
-    answering block.  Blocks that are listed twice (the same addresses under
-    two spellings) answer through the first spelling in text order.
+    answering block: the parts of a block between its direct children.  A
+    block listed twice under two spellings answers through the first
+    spelling in text order.
     """
-    blocks = blocks.withColumn(
-        "_dup", F.row_number().over(Window.partitionBy("family", "length", "first").orderBy("network"))
-    ).where("_dup = 1").drop("_dup")
-    anc = _ancestors(blocks)
-    # The direct parent is the ancestor with the longest prefix.
-    parent = anc.groupBy("family", "child").agg(
-        F.max_by("ancestor", "a_length").alias("parent")
-    )
-    p = blocks.select(
-        F.col("network").alias("parent"),
-        F.col("first").alias("p_first"),
-        F.col("last").alias("p_last"),
-    )
-    kids = (
-        parent.join(blocks.select(F.col("network").alias("child"), "first", "last"), "child")
-        .join(p, "parent")
+    blocks = (
+        blocks.withColumn("_dup", F.row_number().over(Window.partitionBy("family", "length", "first").orderBy("network")))
+        .where("_dup = 1")
+        .drop("_dup")
     )
+    anc = ancestors(blocks)
+    # The direct parent is the ancestor with the longest prefix.
+    parent = anc.groupBy("family", "child").agg(F.max_by("ancestor", "a_length").alias("parent"))
+    p = blocks.select(F.col("network").alias("parent"), F.col("first").alias("p_first"), F.col("last").alias("p_last"))
+    kids = parent.join(blocks.select(F.col("network").alias("child"), "first", "last"), "child").join(p, "parent")
     by_parent = Window.partitionBy("parent").orderBy("first")
     kids = kids.select(
         "family",
@@ -122,66 +117,63 @@ def flatten_networks(blocks: DataFrame) -> DataFrame:
         F.lag("last").over(by_parent).alias("prev_last"),
         F.lead("first").over(by_parent).alias("next_first"),
     )
+    fam = F.col("family")
     before = kids.select(
         "family",
         F.col("parent").alias("network"),
-        F.coalesce(A.hex_successor(F.col("prev_last")), F.col("p_first")).alias("first"),
-        A.hex_predecessor(F.col("first")).alias("last"),
+        F.when(F.col("prev_last").isNull(), F.col("p_first"))
+        .otherwise(A.successor(fam, F.col("prev_last")))
+        .alias("first"),
+        A.predecessor(fam, F.col("first")).alias("last"),
     )
     after = kids.where(F.col("next_first").isNull()).select(
         "family",
         F.col("parent").alias("network"),
-        A.hex_successor(F.col("last")).alias("first"),
+        A.successor(fam, F.col("last")).alias("first"),
         F.col("p_last").alias("last"),
     )
     gaps = before.unionByName(after).where(
         F.col("first").isNotNull() & F.col("last").isNotNull() & (F.col("first") <= F.col("last"))
     )
-    childless = blocks.join(
-        parent.select(F.col("parent").alias("network")).distinct(), "network", "left_anti"
-    ).select("family", "network", "first", "last")
+    childless = blocks.join(parent.select(F.col("parent").alias("network")).distinct(), "network", "left_anti").select(
+        "family", "network", "first", "last"
+    )
     runs = gaps.unionByName(childless)
     return runs.join(blocks.select("network", "country"), "network").select(
         "network", "family", "first", "last", "country"
     )
 
 
-def _bucket_span(first: Column, last: Column, digits: int) -> Column:
-    if digits == 0:
-        return F.lit(1).cast("bigint")
-    lo = F.conv(F.substring(first, 1, digits), 16, 10).cast("bigint")
-    hi = F.conv(F.substring(last, 1, digits), 16, 10).cast("bigint")
-    return hi - lo + 1
-
-
-def _explode_buckets(runs: DataFrame, digits: int) -> DataFrame:
-    if digits == 0:
-        return runs.withColumn("bucket", F.lit(""))
-    lo = F.conv(F.substring("first", 1, digits), 16, 10).cast("bigint")
-    hi = F.conv(F.substring("last", 1, digits), 16, 10).cast("bigint")
-    n = F.explode(F.sequence(lo, hi))
-    return runs.select("*", n.alias("_b")).select(
-        *runs.columns, F.lpad(F.lower(F.conv(F.col("_b").cast("string"), 10, 16)), digits, "0").alias("bucket")
-    )
+def _bucket_number(key: Column, digits: int) -> Column:
+    return F.conv(F.substring(key, 1, digits), 16, 10).cast("bigint")
 
 
 def range_index(runs: DataFrame) -> DataFrame:
     """Runs placed in address buckets: (family, digits, bucket, first, last, network, country)."""
     parts = []
-    for family, levels in ((4, IPV4_LEVELS), (6, IPV6_LEVELS)):
+    for family, levels in LEVELS.items():
         fam_runs = runs.where(F.col("family") == family)
         level = F.lit(levels[-1])
         for digits in reversed(levels[:-1]):
-            level = F.when(_bucket_span(F.col("first"), F.col("last"), digits) <= MAX_BUCKETS_PER_RUN, F.lit(digits)).otherwise(level)
-        if len(levels) == 1:
-            level = F.lit(levels[0])
+            span = _bucket_number(F.col("last"), digits) - _bucket_number(F.col("first"), digits) + 1
+            level = F.when(span <= MAX_BUCKETS_PER_RUN, F.lit(digits)).otherwise(level)
         leveled = fam_runs.withColumn("digits", level)
         for digits in levels:
-            parts.append(_explode_buckets(leveled.where(F.col("digits") == digits), digits))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("family", "digits", "bucket", "first", "last", "network", "country")
+            at_level = leveled.where(F.col("digits") == digits)
+            if digits == 0:
+                parts.append(at_level.withColumn("bucket", F.lit("")))
+                continue
+            b = F.explode(F.sequence(_bucket_number(F.col("first"), digits), _bucket_number(F.col("last"), digits)))
+            parts.append(
+                at_level.select("*", b.alias("_b")).withColumn(
+                    "bucket", F.lpad(F.lower(F.hex(F.col("_b"))), digits, "0")
+                )
+            )
+    cols = ["family", "digits", "bucket", "first", "last", "network", "country"]
+    out = parts[0].select(*cols)
+    for part in parts[1:]:
+        out = out.unionByName(part.select(*cols))
+    return out
 
 
 @dataclass
@@ -196,22 +188,23 @@ class GeoIndex:
     def build(cls, networks: DataFrame) -> "GeoIndex":
         """Index a (network, country) table.
 
-        The index is small (bounded by the networks, not the traffic), so it
-        is materialised once: its levels and row count decide the join plan.
+        The index is bounded by the networks, not by the traffic.  It is
+        checkpointed to the shared folder once; its row count per level then
+        decides the join plan.
         """
         shared_dir(networks.sparkSession)
-        index = range_index(flatten_networks(network_blocks(networks))).checkpoint()
+        blocks = network_blocks(networks).checkpoint()
+        index = range_index(flatten_networks(blocks)).checkpoint()
         stats = index.groupBy("family", "digits").count().collect()
         rows = sum(r["count"] for r in stats)
         levels = sorted({(r["family"], r["digits"]) for r in stats}, key=lambda x: (x[0], -x[1]))
         return cls(index, levels, rows <= BROADCAST_INDEX_ROWS)
 
-    def lookup(self, df: DataFrame, ip_col: str = "ip", out_col: str = "country", with_network: bool = False) -> DataFrame:
-        """`df` plus the country of `ip_col` (null when unknown); row count unchanged."""
-        work = A.with_address(df, ip_col, "_ip").withColumnsRenamed({"_ip_family": "_fam", "_ip_key": "_key"}).drop("_ip_kind")
-        found_cols = []
+    def _join_index(self, work: DataFrame) -> tuple[DataFrame, Column, Column]:
+        found = []
         for i, (family, digits) in enumerate(self.levels):
             side = self.index.where((F.col("family") == family) & (F.col("digits") == digits)).select(
+                F.col("family").alias(f"_g{i}"),
                 F.col("bucket").alias(f"_b{i}"),
                 F.col("first").alias(f"_f{i}"),
                 F.col("last").alias(f"_l{i}"),
@@ -221,13 +214,36 @@ class GeoIndex:
             if self.broadcastable:
                 side = F.broadcast(side)
             cond = (
-                (F.col("_fam") == family)
+                (F.col("_fam") == F.col(f"_g{i}"))
                 & (F.substring(F.col("_key"), 1, digits) == F.col(f"_b{i}"))
                 & F.col("_key").between(F.col(f"_f{i}"), F.col(f"_l{i}"))
             )
-            work = work.join(side, cond, "left").drop(f"_b{i}", f"_f{i}", f"_l{i}")
-            found_cols.append(i)
-        country = F.coalesce(*[F.col(f"_c{i}") for i in found_cols], F.lit(None).cast("string"))
-        network = F.coalesce(*[F.col(f"_n{i}") for i in found_cols], F.lit(None).cast("string"))
-        extra = [network.alias("_network"), F.col("_fam").alias("_family")] if with_network else []
-        return work.select(*df.columns, country.alias(out_col), *extra)
+            work = work.join(side, cond, "left").drop(f"_g{i}", f"_b{i}", f"_f{i}", f"_l{i}")
+            found.append(i)
+        none = F.lit(None).cast("string")
+        country = F.coalesce(*[F.col(f"_c{i}") for i in found], none) if found else none
+        network = F.coalesce(*[F.col(f"_n{i}") for i in found], none) if found else none
+        return work, country, network
+
+    def lookup(self, df: DataFrame, ip_col: str = "ip", out_col: str = "country", with_network: bool = False) -> DataFrame:
+        """`df` plus the country of `ip_col` (null when unknown); row count unchanged.
+
+        With `with_network`, also `_network` (the answering block, null when
+        none) and `_family` (null when the text is not an address).
+
+        A broadcast index is joined to every row directly, so `df` is never
+        shuffled.  A larger index is joined with the distinct addresses only,
+        and the answers are joined back on the address text.
+        """
+        extra_names = ["_network", "_family"] if with_network else []
+        if self.broadcastable:
+            work = A.with_address(df, ip_col, "_ip").withColumnsRenamed({"_ip_family": "_fam", "_ip_key": "_key"})
+            work, country, network = self._join_index(work)
+            extra = [network.alias("_network"), F.col("_fam").alias("_family")] if with_network else []
+            return work.select(*df.columns, country.alias(out_col), *extra)
+        distinct = df.select(F.col(ip_col).alias("_ip_text")).distinct()
+        work = A.with_address(distinct, "_ip_text", "_ip").withColumnsRenamed({"_ip_family": "_fam", "_ip_key": "_key"})
+        work, country, network = self._join_index(work)
+        answers = work.select("_ip_text", country.alias(out_col), network.alias("_network"), F.col("_fam").alias("_family"))
+        joined = df.join(answers, df[ip_col].eqNullSafe(answers["_ip_text"]), "left")
+        return joined.select(*df.columns, out_col, *extra_names)

@@ -19,6 +19,10 @@ from accesslens.sources.lines import LINE_KEY, read_table
 LOG_LINES = "log_lines"
 JSON_LINES = "json_lines"
 
+# Built geo indexes per (application, tables folder): the index depends only
+# on the fixed network table, so jobs of one session share it.
+_GEO_INDEXES: dict[tuple[str, str], GeoIndex] = {}
+
 
 @dataclass
 class Tables:
@@ -35,9 +39,10 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
     def geo(self) -> GeoIndex:
-        if "geo" not in self._cache:
-            self._cache["geo"] = GeoIndex.build(self.table("geo_networks").select("network", "country"))
-        return self._cache["geo"]
+        key = (self.spark.sparkContext.applicationId, self.tables_dir)
+        if key not in _GEO_INDEXES:
+            _GEO_INDEXES[key] = GeoIndex.build(self.table("geo_networks").select("network", "country"))
+        return _GEO_INDEXES[key]
 
     def rules(self) -> AgentRules:
         if "rules" not in self._cache:
