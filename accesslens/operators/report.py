@@ -22,20 +22,31 @@ REPORT_SCHEMA = (
 )
 
 
-def nested_report(accounting: DataFrame, shares: DataFrame, dims: Sequence[Dimension], slices: Sequence[str] = ()) -> DataFrame:
+def nested_report(
+    accounting: DataFrame,
+    shares: DataFrame,
+    dims: Sequence[Dimension],
+    slices: Sequence[str] = (),
+    listed: DataFrame | None = None,
+) -> DataFrame:
     """One row per accounting row: every chosen dimension, in order, with its shares.
 
     `accounting` has (slices..., source, total_lines, parsed_records,
     skipped_lines).  A dimension without shares is listed with total = the
-    parsed records (0 on empty input) and no shares.
+    parsed records (0 on empty input) and no shares.  When each slice has its
+    own dimensions, `listed` gives them as (slices..., dimension_position,
+    name) instead of `dims`.
     """
-    listed = F.array(
-        *[F.struct(F.lit(i).alias("dimension_position"), F.lit(d.heading).alias("name")) for i, d in enumerate(dims, start=1)]
-    )
     acc_cols = [*slices, "source", "total_lines", "parsed_records", "skipped_lines"]
-    skeleton = accounting.select(*acc_cols, F.explode(listed).alias("d")).select(
-        *acc_cols, F.col("d.dimension_position").alias("dimension_position"), F.col("d.name").alias("name")
-    )
+    if listed is None:
+        entries = F.array(
+            *[F.struct(F.lit(i).alias("dimension_position"), F.lit(d.heading).alias("name")) for i, d in enumerate(dims, start=1)]
+        )
+        skeleton = accounting.select(*acc_cols, F.explode(entries).alias("d")).select(
+            *acc_cols, F.col("d.dimension_position").alias("dimension_position"), F.col("d.name").alias("name")
+        )
+    else:
+        skeleton = accounting.join(listed.select(*slices, "dimension_position", "name"), list(slices))
     per_dim = shares.groupBy(*slices, "dimension_position").agg(
         F.sort_array(F.collect_list(F.struct("position", "value", "count", "percentage"))).alias("_s")
     )

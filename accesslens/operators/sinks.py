@@ -101,7 +101,7 @@ def write_lines(lines: DataFrame, path: str, line_sep: str = "\n", slices: Seque
 
 def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Written files read back as (partition columns..., n, line)."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = [c for c in files.columns if c != "value"]
     body = F.when(F.col("value").endswith(line_sep), F.expr(f"substring(value, 1, length(value) - {len(line_sep)})")).otherwise(F.col("value"))
     split = F.split(body, _regex_literal(line_sep), -1)
@@ -112,7 +112,7 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Written JSON files read back whole as (partition columns..., document)."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = [c for c in files.columns if c != "value"]
     return files.select(*parts, F.regexp_replace("value", r"\n\z", "").alias("document"))
 
