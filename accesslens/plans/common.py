@@ -14,7 +14,7 @@ from accesslens.operators.dimensions import Dimension, Enrichment
 from accesslens.operators.geo import GeoIndex
 from accesslens.operators.shares import shares
 from accesslens.session import configure
-from accesslens.sources.lines import LINE_KEY, read_table
+from accesslens.sources.lines import LINE_KEY, read_table, spread_lines
 
 LOG_LINES = "log_lines"
 JSON_LINES = "json_lines"
@@ -68,7 +68,7 @@ def parsed_lines(lines: DataFrame, layout: parse.Layout = parse.combined_layout)
     shuffle carries only the columns that later steps read (Catalyst prunes
     the rest, including their regular expressions).
     """
-    return parse.parse_lines(lines, layout).dropDuplicates(LINE_KEY)
+    return parse.parse_lines(spread_lines(lines), layout).dropDuplicates(LINE_KEY)
 
 
 def requests(lines: DataFrame, layout: parse.Layout = parse.combined_layout) -> DataFrame:

@@ -22,6 +22,23 @@ def scan_line_table(table: DataFrame, column: str = "value", source: str | None
     return table.select(label.alias("source"), F.col(column).cast("string").alias("value"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than cores.
+
+    Parsing is CPU-bound, and a file stored as one large block is read by one
+    task.  When the scan has fewer partitions than the session's default
+    parallelism, the lines are hash-partitioned on (source, line_no) first:
+    the parse then runs on every core, and the de-duplication on the same
+    key that follows reuses this partitioning instead of shuffling again.  A
+    scan that is already split widely (the usual case on large inputs) is
+    left as it is, so its lines are parsed and pruned before any shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *LINE_KEY)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source, line_no): repeated deliveries of a line count once.
 
