@@ -87,3 +87,76 @@ def report_shares(
     """Shares per dimension (and slice) of parsed lines."""
     counts = dimension_counts(parsed, dims, enrich, slices)
     return shares(counts, top_n, other_label, slices)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL that states what the jobs compute, written independently of the
+# Spark code, over the input tables registered as views under their names.
+# Tests compare the jobs with it.
+
+# Unicode White_Space plus U+001C..U+001F, as an RE2 class body.
+_WS_CLASS = (
+    r"\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+_Q_SQL = r'"((?:[^"\\]|\\.)*)"'
+COMBINED_LINE_RE2 = (
+    f"([^{_WS_CLASS}]+)[{_WS_CLASS}]+([^{_WS_CLASS}]+)[{_WS_CLASS}]+([^{_WS_CLASS}]+)[{_WS_CLASS}]+"
+    f"\\[([^\\]]+)\\][{_WS_CLASS}]+{_Q_SQL}[{_WS_CLASS}]+(\\p{{Nd}}+|-)[{_WS_CLASS}]+(\\p{{Nd}}+|-)[{_WS_CLASS}]+"
+    f"{_Q_SQL}[{_WS_CLASS}]+{_Q_SQL}[{_WS_CLASS}]*"
+)
+
+# CTEs: lines (one per source, line_no), nonblank, parsed (with is_valid),
+# requests (valid lines with their raw fields and split request).
+REQUESTS_SQL = f"""
+lines AS (SELECT source, line_no, any_value(value) AS value FROM log_lines GROUP BY source, line_no),
+nonblank AS (SELECT * FROM lines WHERE regexp_matches(value, '[^{_WS_CLASS}]')),
+parsed AS (
+  SELECT *, regexp_full_match(value, '{COMBINED_LINE_RE2}') AS is_valid,
+         regexp_extract(value, '^{COMBINED_LINE_RE2}$',
+           ['ip', 'identity', 'usr', 'timestamp_raw', 'request', 'status_raw', 'size_raw', 'referer', 'user_agent']) AS f
+  FROM nonblank),
+requests0 AS (
+  SELECT source, line_no, f.ip AS ip, f.request AS request, f.status_raw AS status_raw, f.size_raw AS size_raw,
+         f.referer AS referer, f.user_agent AS user_agent, string_split(f.request, ' ') AS tokens
+  FROM parsed WHERE is_valid),
+requests AS (
+  SELECT source, line_no, ip, referer, user_agent,
+         CASE WHEN len(tokens) >= 2 THEN tokens[1] ELSE '' END AS method,
+         CASE WHEN len(tokens) >= 3 THEN array_to_string(tokens[2:len(tokens) - 1], ' ')
+              WHEN len(tokens) = 2 THEN tokens[2] ELSE request END AS path,
+         CASE WHEN len(tokens) >= 3 THEN tokens[len(tokens)] ELSE '' END AS protocol,
+         CASE WHEN regexp_full_match(status_raw, '[0-9]+') THEN TRY_CAST(status_raw AS BIGINT) END AS status,
+         CASE WHEN regexp_full_match(size_raw, '[0-9]+') THEN TRY_CAST(size_raw AS BIGINT) END AS size
+  FROM requests0)"""
+
+# Shares of a `counts (dimension_position, dimension, value, count)` CTE,
+# without folding: rank, then largest-remainder hundredths.
+SHARES_SQL = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dimension_position ORDER BY count DESC, value) AS position
+  FROM counts),
+units AS (
+  SELECT *, sum(count) OVER (PARTITION BY dimension_position) AS total,
+         (count * 10000) // sum(count) OVER (PARTITION BY dimension_position) AS u,
+         (count * 10000) % sum(count) OVER (PARTITION BY dimension_position) AS rem
+  FROM ranked),
+spare AS (
+  SELECT *, 10000 - sum(u) OVER (PARTITION BY dimension_position) AS lft,
+         row_number() OVER (PARTITION BY dimension_position ORDER BY rem DESC, position) AS r
+  FROM units)
+SELECT CAST(dimension_position AS INTEGER) AS dimension_position, dimension, CAST(position AS BIGINT) AS position,
+       value, CAST(count AS BIGINT) AS count, false AS is_other, CAST(total AS BIGINT) AS total,
+       (u + CASE WHEN r <= lft THEN 1 ELSE 0 END) / 100.0 AS percentage
+FROM spare"""
+
+
+def single_dimension_sql(heading: str, label_sql: str, where_sql: str = "true") -> str:
+    """Reference SQL of a one-dimension report with no top N, over `requests`."""
+    return (
+        "WITH " + REQUESTS_SQL + ",\n"
+        + f"counts AS (SELECT 1 AS dimension_position, '{heading}' AS dimension, {label_sql} AS value, count(*) AS count "
+        + f"FROM requests WHERE {where_sql} GROUP BY ALL),"
+        + SHARES_SQL
+    )

@@ -16,7 +16,8 @@ from accesslens.functions import grammar
 from accesslens.functions import labels as L
 from accesslens.operators import geo as G
 from accesslens.operators import parse
-from accesslens.plans.common import LOG_LINES, Tables, parsed_lines
+from accesslens.plans.common import LOG_LINES, REQUESTS_SQL, Tables, parsed_lines
+from accesslens.session import shared_dir
 from accesslens.sources.lines import LINE_KEY
 
 
@@ -163,8 +164,6 @@ def unresolved_client_reasons(spark: SparkSession, tables_dir: str) -> DataFrame
 def geo_network_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disjoint address runs of the networks, each answered by its most specific block."""
     t = Tables(spark, tables_dir)
-    from accesslens.session import shared_dir
-
     shared_dir(spark)
     blocks = G.network_blocks(t.table("geo_networks").select("network", "country")).checkpoint()
     runs = G.flatten_networks(blocks)
@@ -179,8 +178,6 @@ def geo_network_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def geo_network_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network rows that are invalid, lack a country, or lie inside another network."""
     t = Tables(spark, tables_dir)
-    from accesslens.session import shared_dir
-
     shared_dir(spark)
     networks = t.table("geo_networks").select("network", "country")
     parsed = networks.select("network", "country", A.network_parts(F.col("network")).alias("p")).checkpoint()
@@ -198,3 +195,26 @@ def geo_network_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     nested = G.nested_networks(blocks).select("network", F.lit("nested").alias("issue"))
     return invalid.unionByName(no_country).unionByName(nested)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ACCOUNTING_BY_SOURCE_SQL = f"""WITH {REQUESTS_SQL},
+flags AS (SELECT l.source, p.value IS NOT NULL AS non_blank, coalesce(p.is_valid, false) AS is_valid
+          FROM lines l LEFT JOIN parsed p USING (source, line_no))
+SELECT source, count(*) FILTER (WHERE non_blank) AS total_lines, count(*) FILTER (WHERE is_valid) AS parsed_records,
+       count(*) FILTER (WHERE non_blank AND NOT is_valid) AS skipped_lines
+FROM flags GROUP BY source"""
+
+ACCOUNTING_BY_DAY_SQL = f"""WITH {REQUESTS_SQL},
+flags AS (SELECT TRY_CAST(regexp_extract(l.source, '^[^/]*/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS day,
+                 p.value IS NOT NULL AS non_blank, coalesce(p.is_valid, false) AS is_valid
+          FROM lines l LEFT JOIN parsed p USING (source, line_no))
+SELECT day, count(*) FILTER (WHERE non_blank) AS total_lines, count(*) FILTER (WHERE is_valid) AS parsed_records,
+       count(*) FILTER (WHERE non_blank AND NOT is_valid) AS skipped_lines
+FROM flags GROUP BY day"""
+
+REPEATED_DELIVERIES_SQL = """WITH per_line AS (SELECT source, line_no, count(*) AS copies FROM log_lines GROUP BY source, line_no)
+SELECT source, CAST(sum(copies) AS BIGINT) AS deliveries, count(*) AS lines,
+       count(*) FILTER (WHERE copies > 1) AS repeated_lines
+FROM per_line GROUP BY source"""

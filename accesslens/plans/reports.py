@@ -14,9 +14,9 @@ from accesslens.functions import address as A
 from accesslens.functions import labels as L
 from accesslens.operators import parse
 from accesslens.operators.counts import dimension_counts, labelled_counts, raw_counts
-from accesslens.operators.dimensions import BUILTIN, Dimension, resolve
+from accesslens.operators.dimensions import BUILTIN, Dimension, heading_of, position_of, resolve
 from accesslens.operators.shares import exact_percentages, fold_top_n, rank_categories, shares
-from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares
+from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares, single_dimension_sql
 
 ALL_KEYS = ["country", "os", "browser", "method", "status"]
 
@@ -63,8 +63,6 @@ def combined_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = raw_counts(_log_parsed(t), dims).unionByName(raw_counts(_json_parsed(t), dims))
     merged = both.groupBy("kind", "raw").agg(F.sum("count").alias("count"))
     counted = labelled_counts(merged, dims, enrich).where(F.col("key") != "lines")
-    from accesslens.operators.dimensions import heading_of, position_of
-
     counts = counted.select(
         position_of(dims, F.col("key")).alias("dimension_position"),
         heading_of(dims, F.col("key")).alias("dimension"),
@@ -220,3 +218,14 @@ def per_server_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _log_parsed(t).where("is_valid").withColumn("server", L.server_of_source(F.col("source")))
     dims = resolve(None)
     return report_shares(parsed, dims, t.enrichment(dims), slices=["server"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STATUS_CLASS_REPORT_SQL = single_dimension_sql(
+    "Status Class",
+    "CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'Unknown' END",
+)
+SERVER_SHARES_SQL = single_dimension_sql("Server", "split_part(source, '/', 1)")
+PROTOCOL_SHARES_SQL = single_dimension_sql("Protocol", "CASE WHEN protocol = '' THEN 'Unknown' ELSE protocol END")
+STATUS_CODE_SHARES_SQL = single_dimension_sql("Status", "coalesce(CAST(status AS VARCHAR), 'Unknown')")

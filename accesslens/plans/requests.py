@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from accesslens.functions import labels as L
 from accesslens.operators import parse
 from accesslens.operators.agents import AgentLookup
+from accesslens.operators.counts import line_accounting as account
 from accesslens.operators.dimensions import BUILTIN, label_requests, resolve
-from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines
+from accesslens.plans.common import JSON_LINES, LOG_LINES, REQUESTS_SQL, Tables, parsed_lines
 from accesslens.session import shared_dir
 from accesslens.sources.lines import LINE_KEY, distinct_lines, scan_line_table
 
@@ -64,8 +65,6 @@ def line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank, parsed and skipped lines of the log-lines table (one row)."""
-    from accesslens.operators.counts import line_accounting as account
-
     t = Tables(spark, tables_dir)
     return account(parsed_lines(t.table(LOG_LINES)), source_label=LOG_LINES)
 
@@ -193,3 +192,42 @@ def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = f"{shared_dir(spark)}/accesslens/requests_table/{tag}"
     requests_path, _ = write_requests_table(t.table(LOG_LINES), out_dir)
     return read_requests_table(spark, requests_path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DIM_METHOD_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no, CASE WHEN method = '' THEN 'Unknown' ELSE method END AS method FROM requests"""
+
+DIM_STATUS_CLASS_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no,
+       CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'Unknown' END AS status_class
+FROM requests"""
+
+SPLIT_REQUEST_LINE_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no, method, path, protocol FROM requests"""
+
+TYPED_STATUS_SIZE_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no, status, size FROM requests"""
+
+DROP_BLANK_LINES_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no, value FROM nonblank"""
+
+SKIP_MALFORMED_SQL = f"""WITH {REQUESTS_SQL}
+SELECT source, line_no, value FROM parsed WHERE NOT is_valid"""
+
+LINE_ACCOUNTING_SQL = f"""WITH {REQUESTS_SQL}
+SELECT 'log_lines' AS source, count(*) AS total_lines, count(*) FILTER (WHERE is_valid) AS parsed_records,
+       count(*) FILTER (WHERE NOT is_valid) AS skipped_lines
+FROM parsed"""
+
+SCAN_LINE_TABLE_SQL = "SELECT 'log_lines' AS source, value FROM log_lines"
+
+UNKNOWN_LABELS_SQL = """SELECT user_agent,
+       CASE WHEN os_family IS NULL OR os_family IN ('', 'Other') THEN 'Unknown' ELSE os_family END AS os_label,
+       CASE WHEN browser_family IS NULL OR browser_family IN ('', 'Other') THEN 'Unknown' ELSE browser_family END AS browser_label
+FROM agent_lookup"""
+
+CUSTOM_LOOKUP_JOIN_SQL = f"""WITH {REQUESTS_SQL}
+SELECT r.source, r.line_no, l.os_family, l.browser_family
+FROM requests r LEFT JOIN agent_lookup l ON r.user_agent = l.user_agent"""

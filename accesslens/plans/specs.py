@@ -146,3 +146,23 @@ def spec_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares_df = spec_shares(counts, valid).checkpoint()
     write_spec_reports(counts, shares_df, valid, new_work_dir(spark, "spec_reports"))
     return shares_df
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SPEC_VALIDATION_SQL = """WITH k AS (
+  SELECT *, string_split(coalesce(dimensions, 'country,os,browser'), ',') AS raw_keys FROM report_specs),
+checked AS (
+  SELECT *, CASE
+      WHEN NOT list_bool_and(list_transform(raw_keys, lambda x: x IN ('country', 'os', 'browser', 'method', 'status')))
+        THEN 'unknown dimension'
+      WHEN top_n < 0 THEN 'negative top_n'
+      WHEN output_format NOT IN ('csv', 'json', 'text') THEN 'unsupported format'
+    END AS reason
+  FROM k)
+SELECT spec_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN list_filter(raw_keys, lambda x, i: list_position(raw_keys, x) = i) END AS keys,
+       CASE WHEN reason IS NULL THEN CAST(top_n AS INTEGER) END AS top_n,
+       CASE WHEN reason IS NULL THEN coalesce(other_label, 'Other') END AS other_label,
+       CASE WHEN reason IS NULL THEN output_format END AS format
+FROM checked"""
