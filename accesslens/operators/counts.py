@@ -3,12 +3,14 @@
 `dimension_counts` never crosses dimensions: it is GROUPING SETS over the
 chosen dimensions.  It is planned so that the traffic itself is shuffled once:
 
-1. each parsed line emits one (kind, raw key) entry per *source* of labels:
-   its client address, its User-Agent, one entry per directly computed
-   label, and whether it parsed (the hidden `lines` dimension, so line
-   accounting comes from the same pass);
-2. entries are counted per (slice, kind, raw key) with map-side partial
-   aggregation, which also flattens hot keys such as a crawler address;
+1. each parsed line is reduced to the values its labels come from (client
+   address, User-Agent, directly computed labels, validity) and
+   de-duplicated on (source, line_no) in the same shuffle;
+2. each line emits one (kind, raw key) entry per source of labels, plus
+   whether it parsed (the hidden `lines` dimension, so line accounting comes
+   from the same pass), counted per (slice, kind, raw key) with map-side
+   partial aggregation, which also flattens hot keys such as a crawler
+   address;
 3. only the distinct addresses and agents, with their counts, meet the geo
    index and the agent rules; their labels are summed per category.
 
@@ -23,7 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions import address as A
 from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of, prepare_all
+from accesslens.sources.lines import LINE_KEY
 
 LINES_KEY = "lines"
 PARSED = "parsed"
@@ -33,50 +37,71 @@ COUNT_COLUMNS = ["dimension_position", "dimension", "value", "count"]
 
 
 def raw_counts(parsed: DataFrame, dims: Sequence[Dimension], slices: Sequence[str] = (), with_lines: bool = True) -> DataFrame:
-    """Counts per (slices, kind, raw) from parsed, de-duplicated lines."""
+    """Counts per (slices, kind, raw) from parsed lines, each (source, line_no) once.
+
+    Each line is first reduced to the few values the dimensions read (its
+    validity, client address, User-Agent and directly computed labels) and
+    de-duplicated on the line key with a hash aggregation; repeated
+    deliveries carry the same text, so they reduce to the same row.
+    """
     valid = F.col("is_valid")
-    entries = []
-    if any(d.source == "ip" for d in dims):
-        entries.append(F.when(valid, F.struct(F.lit("ip").alias("kind"), F.col("ip").alias("raw"))))
+    staged = prepare_all(parsed, dims)
+    cols = {"_valid": valid}
+    if any(d.source in ("ip", "address") for d in dims):
+        cols["_ip"] = F.when(valid, F.col("ip"))
     if any(d.source == "agent" for d in dims):
-        entries.append(F.when(valid, F.struct(F.lit("agent").alias("kind"), F.col("user_agent").alias("raw"))))
-    for d in dims:
-        if d.source == "label":
-            entries.append(F.when(valid, F.struct(F.lit(d.key).alias("kind"), d.label().cast("string").alias("raw"))))
+        cols["_ua"] = F.when(valid, F.col("user_agent"))
+    direct = [d for d in dims if d.source == "label"]
+    for i, d in enumerate(direct):
+        cols[f"_l{i}"] = F.when(valid, d.label().cast("string"))
+    keys = [c for c in LINE_KEY if c in staged.columns]
+    once = staged.select(*slices, *keys, *[c.alias(n) for n, c in cols.items()]).distinct()
+    entries = []
+    if "_ip" in cols:
+        entries.append(F.when(F.col("_valid"), F.struct(F.lit("ip").alias("kind"), F.col("_ip").alias("raw"))))
+    if "_ua" in cols:
+        entries.append(F.when(F.col("_valid"), F.struct(F.lit("agent").alias("kind"), F.col("_ua").alias("raw"))))
+    for i, d in enumerate(direct):
+        entries.append(F.when(F.col("_valid"), F.struct(F.lit(d.key).alias("kind"), F.col(f"_l{i}").alias("raw"))))
     if with_lines:
         entries.append(
             F.struct(
                 F.lit(LINES_KEY).alias("kind"),
-                F.when(valid, F.lit(PARSED)).otherwise(F.lit(SKIPPED)).alias("raw"),
+                F.when(F.col("_valid"), F.lit(PARSED)).otherwise(F.lit(SKIPPED)).alias("raw"),
             )
         )
-    exploded = prepare_all(parsed, dims).select(
-        *slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")
-    ).select(*slices, "e.kind", "e.raw")
-    return exploded.groupBy(*slices, "kind", "raw").agg(F.count(F.lit(1)).alias("count"))
+    exploded = once.select(*slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return exploded.select(*slices, "e.kind", "e.raw").groupBy(*slices, "kind", "raw").agg(F.count(F.lit(1)).alias("count"))
 
 
 def labelled_counts(raw: DataFrame, dims: Sequence[Dimension], enrich: Enrichment, slices: Sequence[str] = ()) -> DataFrame:
-    """(slices, key, value, count) from raw counts, looking up only distinct keys."""
-    parts = []
-    ip_dims = [d for d in dims if d.source == "ip"]
+    """(slices, key, value, count) from raw counts, looking up only distinct keys.
+
+    One pipeline over the raw counts: address rows meet the geo index,
+    agent rows the agent rules, and every row is relabelled per dimension
+    and summed, so the raw counts are read once.
+    """
+    kind = F.col("kind")
+    staged = raw
+    ip_dims = [d for d in dims if d.source in ("ip", "address")]
     agent_dims = [d for d in dims if d.source == "agent"]
-    if ip_dims:
-        ips = enrich.add_country(raw.where(F.col("kind") == "ip"), "raw")
-        for d in ip_dims:
-            parts.append(ips.select(*slices, F.lit(d.key).alias("key"), d.label().alias("value"), "count"))
+    if any(d.source == "ip" for d in dims):
+        staged = enrich.add_country(staged.withColumn("_ip", F.when(kind == "ip", F.col("raw"))), "_ip")
+    if any(d.source == "address" for d in dims):
+        staged = A.with_address(staged.withColumn("_ipk", F.when(kind == "ip", F.col("raw"))), "_ipk", "_client")
     if agent_dims:
-        agents = enrich.add_families(raw.where(F.col("kind") == "agent"), "raw")
-        for d in agent_dims:
-            parts.append(agents.select(*slices, F.lit(d.key).alias("key"), d.label().alias("value"), "count"))
+        staged = enrich.add_families(staged.withColumn("_ua", F.when(kind == "agent", F.col("raw"))), "_ua")
+    entries = []
+    for d in ip_dims:
+        entries.append(F.when(kind == "ip", F.struct(F.lit(d.key).alias("key"), d.label().alias("value"))))
+    for d in agent_dims:
+        entries.append(F.when(kind == "agent", F.struct(F.lit(d.key).alias("key"), d.label().alias("value"))))
     direct = [d.key for d in dims if d.source == "label"] + [LINES_KEY]
-    parts.append(
-        raw.where(F.col("kind").isin(*direct)).select(*slices, F.col("kind").alias("key"), F.col("raw").alias("value"), "count")
+    entries.append(F.when(kind.isin(*direct), F.struct(kind.alias("key"), F.col("raw").alias("value"))))
+    out = staged.select(*slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"), "count")
+    return out.select(*slices, "e.key", "e.value", "count").groupBy(*slices, "key", "value").agg(
+        F.sum("count").alias("count")
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(*slices, "key", "value").agg(F.sum("count").alias("count"))
 
 
 def dimension_counts(

@@ -4,6 +4,7 @@ A dimension has a key (used to choose it), a heading (shown in reports) and
 a way to label a request:
 
 * `ip` dimensions label the client address through the geo index,
+* `address` dimensions label the client address by its own form,
 * `agent` dimensions label the User-Agent through agent rules or a lookup,
 * `label` dimensions compute the label straight from the request columns.
 
@@ -20,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions import address as A
 from accesslens.functions import labels as L
 from accesslens.operators.agents import AgentLookup, AgentRules
 from accesslens.operators.geo import GeoIndex
@@ -31,7 +33,7 @@ DEFAULT_KEYS = ("country", "os", "browser")
 class Dimension:
     key: str
     heading: str
-    source: str  # 'ip', 'agent' or 'label'
+    source: str  # 'ip', 'address', 'agent' or 'label'
     label: Callable[[], Column] = field(compare=False)
     # Optional step adding helper columns that `label` reads.
     prepare: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
@@ -117,6 +119,8 @@ def label_requests(requests: DataFrame, dims: Sequence[Dimension], enrich: Enric
     df = prepare_all(requests, dims)
     if any(d.source == "ip" for d in dims):
         df = enrich.add_country(df)
+    if any(d.source == "address" for d in dims):
+        df = A.with_address(df, "ip", "_client")
     if any(d.source == "agent" for d in dims):
         df = enrich.add_families(df)
     return df.select(*keep, *[d.label().alias(d.key) for d in dims])

@@ -61,14 +61,16 @@ class Tables:
         return Enrichment(geo, agent)
 
 
-def parsed_lines(lines: DataFrame, layout: parse.Layout = parse.combined_layout) -> DataFrame:
+def parsed_lines(lines: DataFrame, layout: parse.Layout = parse.combined_layout, dedupe: bool = True) -> DataFrame:
     """Non-blank lines parsed by `layout`, one row per (source, line_no).
 
     Lines are parsed first and de-duplicated after, so the de-duplication
     shuffle carries only the columns that later steps read (Catalyst prunes
-    the rest, including their regular expressions).
+    the rest, including their regular expressions).  With `dedupe=False`
+    repeated deliveries stay, for callers that de-duplicate themselves.
     """
-    return parse.parse_lines(spread_lines(lines), layout).dropDuplicates(LINE_KEY)
+    parsed = parse.parse_lines(spread_lines(lines), layout)
+    return parsed.dropDuplicates(LINE_KEY) if dedupe else parsed
 
 
 def requests(lines: DataFrame, layout: parse.Layout = parse.combined_layout) -> DataFrame:

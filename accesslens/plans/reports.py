@@ -22,11 +22,12 @@ ALL_KEYS = ["country", "os", "browser", "method", "status"]
 
 
 def _log_parsed(t: Tables) -> DataFrame:
-    return parsed_lines(t.table(LOG_LINES))
+    # Counting de-duplicates lines itself, after pruning to what it reads.
+    return parsed_lines(t.table(LOG_LINES), dedupe=False)
 
 
 def _json_parsed(t: Tables) -> DataFrame:
-    return parsed_lines(t.table(JSON_LINES), parse.json_layout_lines)
+    return parsed_lines(t.table(JSON_LINES), parse.json_layout_lines, dedupe=False)
 
 
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,9 +115,8 @@ def _single(spark: SparkSession, tables_dir: str, dim: Dimension, top_n=None, pa
 
 PATH = Dimension.of("path", "Path", lambda: L.empty_as_unknown(F.col("path")))
 PATH_NO_QUERY = Dimension.of("path", "Path", lambda: L.empty_as_unknown(L.path_without_query(F.col("path"))))
-ADDRESS_KIND = Dimension.of(
-    "address", "Address", lambda: F.col("_client_kind"), lambda df: A.with_address(df, "ip", "_client")
-)
+# Labelled from the distinct client addresses, like the country.
+ADDRESS_KIND = Dimension("address", "Address", "address", lambda: F.col("_client_kind"))
 HOUR = Dimension.of("hour", "Hour", lambda: L.hour_label(F.col("timestamp")))
 DAY = Dimension.of("day", "Day", lambda: L.day_label(F.col("timestamp")))
 REFERER = Dimension.of("referer", "Referer", lambda: L.referer_host(F.col("referer")))
@@ -189,7 +189,7 @@ def country_browser_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     per distinct (address, agent) and only those pairs are looked up.
     """
     t = Tables(spark, tables_dir)
-    parsed = _log_parsed(t).where("is_valid")
+    parsed = _log_parsed(t).where("is_valid").select("source", "line_no", "ip", "user_agent").distinct()
     pairs = parsed.groupBy("ip", "user_agent").agg(F.count(F.lit(1)).alias("count"))
     dims = [BUILTIN["country"], BUILTIN["browser"]]
     enrich = t.enrichment(dims)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslens.functions import address as A
 from accesslens.operators import parse
 from accesslens.operators.counts import LINES_KEY, PARSED, SKIPPED, accounting_from_counts
 from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of, prepare_all
@@ -60,6 +61,8 @@ def running_counts(
     parsed = prepare_all(parse.parse_lines(once, layout), dims)
     if any(d.source == "ip" for d in dims):
         parsed = enrich.add_country(parsed)
+    if any(d.source == "address" for d in dims):
+        parsed = A.with_address(parsed, "ip", "_client")
     if any(d.source == "agent" for d in dims):
         parsed = enrich.add_families(parsed)
     valid = F.col("is_valid")
