@@ -70,14 +70,21 @@ _FIELD_SEP = "\u0001"
 _ALL_FIELDS = _FIELD_SEP.join(f"${i}" for i in range(1, 10))
 
 
-def combined_fields(value: Column) -> Column:
+def joined_fields(value: Column) -> Column:
+    """The nine captured fields of a matching line, joined by U+0001 and split.
+
+    A line that does not match comes back whole, as an array of one element.
+    """
+    return F.split(F.regexp_replace(value, COMBINED_LINE, _ALL_FIELDS), _FIELD_SEP, -1)
+
+
+def combined_fields(value: Column, joined: Column) -> Column:
     """The nine fields of a combined-format line as an array, null when it does not match.
 
-    The usual path is one regex replacement that joins the captured groups
-    with U+0001 followed by a split; the rare line that itself holds U+0001
-    is matched group by group instead.
+    `joined` is `joined_fields(value)`, computed once in an earlier
+    projection.  The usual path is that one regex replacement; the rare line
+    that itself holds U+0001 is matched group by group instead.
     """
-    joined = F.split(F.regexp_replace(value, COMBINED_LINE, _ALL_FIELDS), _FIELD_SEP, -1)
     one_pass = F.when(F.size(joined) == 9, joined)
     per_field = F.when(
         combined_field(value, "ip") != F.lit(""),

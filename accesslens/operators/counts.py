@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions import address as A
@@ -36,15 +36,26 @@ SKIPPED = "skipped"
 COUNT_COLUMNS = ["dimension_position", "dimension", "value", "count"]
 
 
-def raw_counts(parsed: DataFrame, dims: Sequence[Dimension], slices: Sequence[str] = (), with_lines: bool = True) -> DataFrame:
+def raw_counts(
+    parsed: DataFrame,
+    dims: Sequence[Dimension],
+    slices: Sequence[str] = (),
+    with_lines: bool = True,
+    where: Column | None = None,
+) -> DataFrame:
     """Counts per (slices, kind, raw) from parsed lines, each (source, line_no) once.
 
     Each line is first reduced to the few values the dimensions read (its
     validity, client address, User-Agent and directly computed labels) and
     de-duplicated on the line key with a hash aggregation; repeated
     deliveries carry the same text, so they reduce to the same row.
+
+    Only requests for which `where` holds are counted, and a request whose
+    direct label is null is left out of that dimension.  Both conditions are
+    part of the counted values rather than filters, so the optimizer never
+    copies the line parser into a filter ahead of the shuffle.
     """
-    valid = F.col("is_valid")
+    valid = F.col("is_valid") if where is None else F.col("is_valid") & F.coalesce(where, F.lit(False))
     staged = prepare_all(parsed, dims)
     cols = {"_valid": valid}
     if any(d.source in ("ip", "address") for d in dims):
@@ -62,7 +73,8 @@ def raw_counts(parsed: DataFrame, dims: Sequence[Dimension], slices: Sequence[st
     if "_ua" in cols:
         entries.append(F.when(F.col("_valid"), F.struct(F.lit("agent").alias("kind"), F.col("_ua").alias("raw"))))
     for i, d in enumerate(direct):
-        entries.append(F.when(F.col("_valid"), F.struct(F.lit(d.key).alias("kind"), F.col(f"_l{i}").alias("raw"))))
+        present = F.col("_valid") & F.col(f"_l{i}").isNotNull()
+        entries.append(F.when(present, F.struct(F.lit(d.key).alias("kind"), F.col(f"_l{i}").alias("raw"))))
     if with_lines:
         entries.append(
             F.struct(
@@ -110,13 +122,14 @@ def dimension_counts(
     enrich: Enrichment,
     slices: Sequence[str] = (),
     with_lines: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Requests per (slices, dimension_position, dimension, value), one pass.
 
     With `with_lines`, rows of key `lines` (values parsed and skipped, with
     dimension_position 0) carry the line accounting of the same pass.
     """
-    raw = raw_counts(parsed, dims, slices, with_lines=True)
+    raw = raw_counts(parsed, dims, slices, with_lines=True, where=where)
     counted = labelled_counts(raw, dims, enrich, slices)
     if not with_lines:
         counted = counted.where(F.col("key") != LINES_KEY)

@@ -46,7 +46,10 @@ def _request_parts(request: Column) -> dict[str, Column]:
 
 def combined_layout(lines: DataFrame) -> DataFrame:
     """Apache combined format: %h %l %u [%t] "%r" %>s %b "%{Referer}i" "%{User-agent}i"."""
-    staged = lines.select("*", grammar.combined_fields(F.col("value")).alias("_fields"))
+    # The joined fields are read twice below; a column of their own is
+    # evaluated once.
+    joined = lines.select("*", grammar.joined_fields(F.col("value")).alias("_joined"))
+    staged = joined.select(*lines.columns, grammar.combined_fields(F.col("value"), F.col("_joined")).alias("_fields"))
     fields = F.col("_fields")
     valid = fields.isNotNull()
 

@@ -85,9 +85,10 @@ def report_shares(
     top_n=None,
     other_label="Other",
     slices: Sequence[str] = (),
+    where=None,
 ) -> DataFrame:
-    """Shares per dimension (and slice) of parsed lines."""
-    counts = dimension_counts(parsed, dims, enrich, slices)
+    """Shares per dimension (and slice) of the parsed requests for which `where` holds."""
+    counts = dimension_counts(parsed, dims, enrich, slices, where=where)
     return shares(counts, top_n, other_label, slices)
 
 

@@ -104,13 +104,10 @@ def exact_percentages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- one-dimension breakdowns
 
 
-def _single(spark: SparkSession, tables_dir: str, dim: Dimension, top_n=None, parsed_filter=None) -> DataFrame:
+def _single(spark: SparkSession, tables_dir: str, dim: Dimension, top_n=None, where=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    parsed = _log_parsed(t)
-    if parsed_filter is not None:
-        parsed = parsed.where(parsed_filter)
     dims = [dim]
-    return report_shares(parsed, dims, t.enrichment(dims), top_n)
+    return report_shares(_log_parsed(t), dims, t.enrichment(dims), top_n, where=where)
 
 
 PATH = Dimension.of("path", "Path", lambda: L.empty_as_unknown(F.col("path")))
@@ -144,7 +141,7 @@ def top_path_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def server_error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path shares among requests answered with a 5xx status, top 10 kept."""
     five_xx = L.status_class_label(F.col("status")) == "5xx"
-    return _single(spark, tables_dir, PATH_NO_QUERY, 10, parsed_filter=F.col("is_valid") & five_xx)
+    return _single(spark, tables_dir, PATH_NO_QUERY, 10, where=five_xx)
 
 
 def client_kind_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,8 +186,13 @@ def country_browser_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     per distinct (address, agent) and only those pairs are looked up.
     """
     t = Tables(spark, tables_dir)
-    parsed = _log_parsed(t).where("is_valid").select("source", "line_no", "ip", "user_agent").distinct()
-    pairs = parsed.groupBy("ip", "user_agent").agg(F.count(F.lit(1)).alias("count"))
+    valid = F.col("is_valid")
+    once = _log_parsed(t).select(
+        "source", "line_no", valid.alias("_valid"), F.when(valid, F.col("ip")).alias("ip"), F.when(valid, F.col("user_agent")).alias("user_agent")
+    ).distinct()
+    # Counting only valid lines inside the aggregate keeps the parser out of
+    # any filter ahead of the shuffle; empty pairs are dropped after it.
+    pairs = once.groupBy("ip", "user_agent").agg(F.count_if(F.col("_valid")).alias("count")).where(F.col("count") > 0)
     dims = [BUILTIN["country"], BUILTIN["browser"]]
     enrich = t.enrichment(dims)
     labelled = enrich.add_families(enrich.add_country(pairs))
@@ -207,15 +209,15 @@ def country_browser_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_status_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status-class report per UTC day of the request time."""
     t = Tables(spark, tables_dir)
-    parsed = _log_parsed(t).where("is_valid").withColumn("day", L.utc_date(F.col("timestamp"))).where(F.col("day").isNotNull())
+    parsed = _log_parsed(t).withColumn("day", L.utc_date(F.col("timestamp")))
     dims = resolve(["status"])
-    return report_shares(parsed, dims, t.enrichment(dims), slices=["day"])
+    return report_shares(parsed, dims, t.enrichment(dims), slices=["day"], where=F.col("day").isNotNull())
 
 
 def per_server_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country, OS and browser report of each server."""
     t = Tables(spark, tables_dir)
-    parsed = _log_parsed(t).where("is_valid").withColumn("server", L.server_of_source(F.col("source")))
+    parsed = _log_parsed(t).withColumn("server", L.server_of_source(F.col("source")))
     dims = resolve(None)
     return report_shares(parsed, dims, t.enrichment(dims), slices=["server"])
 
