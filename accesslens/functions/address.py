@@ -34,6 +34,8 @@ _NETWORK_TYPE = StructType(
         StructField("length", IntegerType()),
         StructField("first", StringType()),
         StructField("last", StringType()),
+        StructField("before", StringType()),
+        StructField("after", StringType()),
     ]
 )
 
@@ -110,25 +112,36 @@ def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFra
 
 def _read_network(text: str | None) -> tuple:
     if text is None or not _CIDR_SHAPE.match(text):
-        return (None, None, None, None)
+        return (None,) * 6
     try:
         net = ipaddress.ip_network(text, strict=True)
     except ValueError:
-        return (None, None, None, None)
+        return (None,) * 6
     v = net.version
-    return (v, net.prefixlen, _hex(v, int(net.network_address)), _hex(v, int(net.broadcast_address)))
+    first, last = int(net.network_address), int(net.broadcast_address)
+    return (
+        v,
+        net.prefixlen,
+        _hex(v, first),
+        _hex(v, last),
+        _hex(v, first - 1) if first > 0 else None,
+        _hex(v, last + 1) if last + 1 < 1 << _BITS[v] else None,
+    )
 
 
 @pandas_udf(_NETWORK_TYPE)
 def _parse_network(texts: pd.Series) -> pd.DataFrame:
     rows = [_read_network(t) for t in texts]
-    return pd.DataFrame(rows, columns=["family", "length", "first", "last"]).astype(
+    return pd.DataFrame(rows, columns=["family", "length", "first", "last", "before", "after"]).astype(
         {"family": "Int32", "length": "Int32"}
     )
 
 
 def network_parts(network: Column) -> Column:
-    """struct(family, length, first, last) of a CIDR block; all null when invalid.
+    """struct(family, length, first, last, before, after) of a CIDR block; all null when invalid.
+
+    before and after are the addresses just outside the block (null at
+    either end of the address space).
 
     Valid: an IPv4 or IPv6 address, a slash, a decimal prefix length within
     the family's range, and no bits set beyond the prefix.

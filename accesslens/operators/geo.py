@@ -50,6 +50,8 @@ def network_blocks(networks: DataFrame) -> DataFrame:
         F.col("p.length").alias("length"),
         F.col("p.first").alias("first"),
         F.col("p.last").alias("last"),
+        F.col("p.before").alias("before"),
+        F.col("p.after").alias("after"),
     )
 
 
@@ -105,7 +107,7 @@ def flatten_networks(blocks: DataFrame) -> DataFrame:
     # The direct parent is the ancestor with the longest prefix.
     parent = anc.groupBy("family", "child").agg(F.max_by("ancestor", "a_length").alias("parent"))
     p = blocks.select(F.col("network").alias("parent"), F.col("first").alias("p_first"), F.col("last").alias("p_last"))
-    kids = parent.join(blocks.select(F.col("network").alias("child"), "first", "last"), "child").join(p, "parent")
+    kids = parent.join(blocks.select(F.col("network").alias("child"), "first", "before", "after"), "child").join(p, "parent")
     by_parent = Window.partitionBy("parent").orderBy("first")
     kids = kids.select(
         "family",
@@ -113,23 +115,24 @@ def flatten_networks(blocks: DataFrame) -> DataFrame:
         "p_first",
         "p_last",
         "first",
-        "last",
-        F.lag("last").over(by_parent).alias("prev_last"),
+        "before",
+        "after",
+        F.lag("after").over(by_parent).alias("prev_after"),
         F.lead("first").over(by_parent).alias("next_first"),
+        F.row_number().over(by_parent).alias("_i"),
     )
-    fam = F.col("family")
+    # A parent's own addresses: before its first child, between children,
+    # and after its last child.
     before = kids.select(
         "family",
         F.col("parent").alias("network"),
-        F.when(F.col("prev_last").isNull(), F.col("p_first"))
-        .otherwise(A.successor(fam, F.col("prev_last")))
-        .alias("first"),
-        A.predecessor(fam, F.col("first")).alias("last"),
+        F.when(F.col("_i") == 1, F.col("p_first")).otherwise(F.col("prev_after")).alias("first"),
+        F.col("before").alias("last"),
     )
     after = kids.where(F.col("next_first").isNull()).select(
         "family",
         F.col("parent").alias("network"),
-        A.successor(fam, F.col("last")).alias("first"),
+        F.col("after").alias("first"),
         F.col("p_last").alias("last"),
     )
     gaps = before.unionByName(after).where(
@@ -149,31 +152,27 @@ def _bucket_number(key: Column, digits: int) -> Column:
 
 
 def range_index(runs: DataFrame) -> DataFrame:
-    """Runs placed in address buckets: (family, digits, bucket, first, last, network, country)."""
-    parts = []
+    """Runs placed in address buckets: (family, digits, bucket, first, last, network, country).
+
+    One pass: each run picks its bucket level, then is exploded into the
+    buckets it spans at that level (a single empty bucket at level 0).
+    """
+    fam = F.col("family")
+    level = None
     for family, levels in LEVELS.items():
-        fam_runs = runs.where(F.col("family") == family)
-        level = F.lit(levels[-1])
+        chosen = F.lit(levels[-1])
         for digits in reversed(levels[:-1]):
             span = _bucket_number(F.col("last"), digits) - _bucket_number(F.col("first"), digits) + 1
-            level = F.when(span <= MAX_BUCKETS_PER_RUN, F.lit(digits)).otherwise(level)
-        leveled = fam_runs.withColumn("digits", level)
-        for digits in levels:
-            at_level = leveled.where(F.col("digits") == digits)
-            if digits == 0:
-                parts.append(at_level.withColumn("bucket", F.lit("")))
-                continue
-            b = F.explode(F.sequence(_bucket_number(F.col("first"), digits), _bucket_number(F.col("last"), digits)))
-            parts.append(
-                at_level.select("*", b.alias("_b")).withColumn(
-                    "bucket", F.lpad(F.lower(F.hex(F.col("_b"))), digits, "0")
-                )
-            )
-    cols = ["family", "digits", "bucket", "first", "last", "network", "country"]
-    out = parts[0].select(*cols)
-    for part in parts[1:]:
-        out = out.unionByName(part.select(*cols))
-    return out
+            chosen = F.when(span <= MAX_BUCKETS_PER_RUN, F.lit(digits)).otherwise(chosen)
+        level = F.when(fam == family, chosen) if level is None else level.when(fam == family, chosen)
+    leveled = runs.where(fam.isin(*LEVELS)).withColumn("digits", level)
+    d = F.col("digits")
+    lo = F.conv(F.substring(F.col("first"), F.lit(1), d), 16, 10).cast("bigint")
+    hi = F.conv(F.substring(F.col("last"), F.lit(1), d), 16, 10).cast("bigint")
+    numbers = F.when(d == 0, F.array(F.lit(0).cast("bigint"))).otherwise(F.sequence(lo, hi))
+    exploded = leveled.select("*", F.explode(numbers).alias("_b"))
+    bucket = F.when(d == 0, F.lit("")).otherwise(F.lpad(F.lower(F.hex(F.col("_b"))), d, F.lit("0")))
+    return exploded.select("family", "digits", bucket.alias("bucket"), "first", "last", "network", "country")
 
 
 @dataclass
