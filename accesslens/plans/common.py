@@ -163,3 +163,30 @@ def single_dimension_sql(heading: str, label_sql: str, where_sql: str = "true")
         + f"FROM requests WHERE {where_sql} GROUP BY ALL),"
         + SHARES_SQL
     )
+
+
+def folded_dimension_sql(heading: str, label_sql: str, top_n: int, where_sql: str = "true") -> str:
+    """Reference SQL of a one-dimension report folded to its top N plus Other."""
+    return (
+        "WITH " + REQUESTS_SQL + ",\n"
+        + f"counts AS (SELECT 1 AS dimension_position, '{heading}' AS dimension, {label_sql} AS value, count(*) AS count "
+        + f"FROM requests WHERE {where_sql} GROUP BY ALL),"
+        + f"""
+ranked0 AS (
+  SELECT *, row_number() OVER (PARTITION BY dimension_position ORDER BY count DESC, value) AS rk,
+         count(*) OVER (PARTITION BY dimension_position) AS ncat
+  FROM counts),
+folded AS (
+  SELECT dimension_position, dimension, ncat > {top_n} AND rk > {top_n} AS is_other,
+         CASE WHEN ncat > {top_n} AND rk > {top_n} THEN {top_n + 1} ELSE rk END AS position,
+         CASE WHEN ncat > {top_n} AND rk > {top_n} THEN 'Other' ELSE value END AS value, count
+  FROM ranked0),
+ranked AS (
+  SELECT dimension_position, dimension, position, any_value(value) AS value, sum(count) AS count,
+         bool_or(is_other) AS is_other
+  FROM folded GROUP BY dimension_position, dimension, position),"""
+        + SHARES_SQL.replace(
+            "ranked AS (\n  SELECT *, row_number() OVER (PARTITION BY dimension_position ORDER BY count DESC, value) AS position\n  FROM counts),",
+            "",
+        ).replace("false AS is_other", "is_other")
+    )

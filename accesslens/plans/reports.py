@@ -16,7 +16,7 @@ from accesslens.operators import parse
 from accesslens.operators.counts import dimension_counts, labelled_counts, raw_counts
 from accesslens.operators.dimensions import BUILTIN, Dimension, heading_of, position_of, resolve
 from accesslens.operators.shares import exact_percentages, fold_top_n, rank_categories, shares
-from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares, single_dimension_sql
+from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares, single_dimension_sql, folded_dimension_sql
 
 ALL_KEYS = ["country", "os", "browser", "method", "status"]
 
@@ -231,3 +231,20 @@ STATUS_CLASS_REPORT_SQL = single_dimension_sql(
 SERVER_SHARES_SQL = single_dimension_sql("Server", "split_part(source, '/', 1)")
 PROTOCOL_SHARES_SQL = single_dimension_sql("Protocol", "CASE WHEN protocol = '' THEN 'Unknown' ELSE protocol END")
 STATUS_CODE_SHARES_SQL = single_dimension_sql("Status", "coalesce(CAST(status AS VARCHAR), 'Unknown')")
+
+CUSTOM_DIMENSION_SQL = folded_dimension_sql("Path", "CASE WHEN path = '' THEN 'Unknown' ELSE path END", 10)
+TOP_PATH_SHARES_SQL = folded_dimension_sql(
+    "Path", "CASE WHEN split_part(path, '?', 1) = '' THEN 'Unknown' ELSE split_part(path, '?', 1) END", 20
+)
+SERVER_ERROR_PATHS_SQL = folded_dimension_sql(
+    "Path",
+    "CASE WHEN split_part(path, '?', 1) = '' THEN 'Unknown' ELSE split_part(path, '?', 1) END",
+    10,
+    "status BETWEEN 500 AND 599",
+)
+REFERER_HOST_SHARES_SQL = folded_dimension_sql(
+    "Referer",
+    "CASE WHEN regexp_extract(referer, '^(?i:https?)://([^/?#:]*)', 1) = '' THEN 'Unknown' "
+    "ELSE lower(regexp_extract(referer, '^(?i:https?)://([^/?#:]*)', 1)) END",
+    10,
+)

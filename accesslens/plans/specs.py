@@ -114,7 +114,7 @@ def spec_shares(counts: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def write_spec_reports(counts: DataFrame, shares_df: DataFrame, valid: DataFrame, out_dir: str) -> None:
-    """Write each request's report in its format under `<out_dir>/<format>/spec_id=<id>`."""
+    """Write each request's report in its own format under `<out_dir>/spec_id=<id>`."""
     accounting = accounting_from_counts(counts.withColumnRenamed("key", "dimension"), ["spec_id"])
     accounting = accounting.select("spec_id", F.lit("log_lines,json_lines").alias("source"), "total_lines", "parsed_records", "skipped_lines")
     # Every valid request has a nested report; headings follow its own key order.
@@ -127,15 +127,17 @@ def write_spec_reports(counts: DataFrame, shares_df: DataFrame, valid: DataFrame
     dims = resolve(ALL_KEYS)
     listed = skeleton.select("spec_id", "format", "dimension_position", heading_of(dims, F.col("key")).alias("name"))
     report = nested_report(accounting, shares_df, [], ["spec_id"], listed=listed)
-    for fmt in FORMATS:
-        chosen = report.join(valid.where(F.col("format") == fmt).select("spec_id"), "spec_id")
-        if fmt == "csv":
-            lines, sep, column = sinks.csv_lines(chosen, ["spec_id"]), "\r\n", "line"
-        elif fmt == "text":
-            lines, sep, column = sinks.text_lines(chosen, ["spec_id"]), "\n", "line"
-        else:
-            lines, sep, column = sinks.json_documents(chosen, ["spec_id"]), "\n", "document"
-        sinks.write_lines(lines, f"{out_dir}/{fmt}", line_sep=sep, slices=["spec_id"], column=column)
+    formats = valid.select("spec_id", "format")
+    chosen = {fmt: report.join(formats.where(F.col("format") == fmt).select("spec_id"), "spec_id") for fmt in FORMATS}
+    # CSV lines carry their CR, so one text write with LF endings gives
+    # CRLF for CSV and LF for the other formats: every file in one job.
+    parts = [
+        sinks.csv_lines(chosen["csv"], ["spec_id"]).select("spec_id", "n", F.concat("line", F.lit("\r")).alias("line")),
+        sinks.text_lines(chosen["text"], ["spec_id"]),
+        sinks.json_documents(chosen["json"], ["spec_id"]).select("spec_id", F.lit(1).cast("bigint").alias("n"), F.col("document").alias("line")),
+    ]
+    lines = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sinks.write_lines(lines, out_dir, slices=["spec_id"])
 
 
 def spec_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

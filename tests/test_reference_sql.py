@@ -17,6 +17,10 @@ CASES = {
     "server_shares": (reports.server_shares, reports.SERVER_SHARES_SQL),
     "protocol_shares": (reports.protocol_shares, reports.PROTOCOL_SHARES_SQL),
     "status_code_shares": (reports.status_code_shares, reports.STATUS_CODE_SHARES_SQL),
+    "custom_dimension": (reports.custom_dimension, reports.CUSTOM_DIMENSION_SQL),
+    "top_path_shares": (reports.top_path_shares, reports.TOP_PATH_SHARES_SQL),
+    "server_error_paths": (reports.server_error_paths, reports.SERVER_ERROR_PATHS_SQL),
+    "referer_host_shares": (reports.referer_host_shares, reports.REFERER_HOST_SHARES_SQL),
     "dim_method": (requests.dim_method, requests.DIM_METHOD_SQL),
     "dim_status_class": (requests.dim_status_class, requests.DIM_STATUS_CLASS_SQL),
     "split_request_line": (requests.split_request_line, requests.SPLIT_REQUEST_LINE_SQL),
