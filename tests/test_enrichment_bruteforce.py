@@ -64,3 +64,38 @@ def test_user_agent_join_matches_first_rule(spark, data_dir, folder):
 
     for r in requests.user_agent_join(spark, tables_dir).collect():
         assert (r["os_family"], r["browser_family"]) == (family(r["user_agent"], "os"), family(r["user_agent"], "browser"))
+
+
+def _reason(ip, networks):
+    try:
+        addr = ipaddress.ip_address(ip)
+    except ValueError:
+        return "not an address"
+    if addr.version == 6 and addr.ipv4_mapped is not None:
+        addr = addr.ipv4_mapped
+    best = None
+    for net, country in networks:
+        if net.version == addr.version and addr in net and (best is None or net.prefixlen > best[0].prefixlen):
+            best = (net, country)
+    if best is None:
+        return "no network"
+    return None if best[1] is not None else "no country"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unresolved_client_reasons(spark, data_dir, folder):
+    from collections import Counter
+
+    from accesslens.plans import diagnostics
+
+    tables_dir = os.path.join(data_dir, folder)
+    networks = _networks(tables_dir)
+    cache = {}
+    want = Counter()
+    for r in requests.parse_combined_log(spark, tables_dir).select("ip").collect():
+        if r["ip"] not in cache:
+            cache[r["ip"]] = _reason(r["ip"], networks)
+        if cache[r["ip"]] is not None:
+            want[cache[r["ip"]]] += 1
+    got = {r["reason"]: r["requests"] for r in diagnostics.unresolved_client_reasons(spark, tables_dir).collect()}
+    assert got == dict(want)
