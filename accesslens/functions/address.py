@@ -6,10 +6,10 @@ tests are plain comparisons and a key prefix is an address bucket.  An
 IPv4-mapped IPv6 address (inside ::ffff:0:0/96) is keyed as the IPv4 address
 it carries.
 
-Dotted quads, by far the most common client token, are keyed by JVM
-expressions.  IPv6 literals and CIDR blocks are read by Python's `ipaddress`
-in Arrow-batched pandas UDFs; callers apply them to distinct values (distinct
-client addresses, the network table), never to every request.
+Client addresses (dotted quads and IPv6 literals) are keyed by JVM
+expressions, so lookups never leave the JVM.  CIDR blocks of the network
+table, and the arithmetic on their bounds, use Python's `ipaddress` in
+Arrow-batched pandas UDFs over that small, fixed table.
 """
 
 from __future__ import annotations
@@ -21,13 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # Return types are objects, not DDL strings: Python workers import this
 # module without a session to parse DDL.
-_ADDRESS_TYPE = StructType(
-    [StructField("family", IntegerType()), StructField("key", StringType()), StructField("mapped", BooleanType())]
-)
 _NETWORK_TYPE = StructType(
     [
         StructField("family", IntegerType()),
@@ -63,24 +60,70 @@ def _hex(family: int, value: int) -> str:
     return format(value, f"0{HEX_WIDTH[family]}x")
 
 
-def _read_address(text: str | None) -> tuple[int | None, str | None, bool | None]:
-    if text is None:
-        return (None, None, None)
-    try:
-        addr = ipaddress.ip_address(text)
-    except ValueError:
-        return (None, None, None)
-    if addr.version == 6 and addr.ipv4_mapped is not None:
-        return (4, _hex(4, int(addr.ipv4_mapped)), True)
-    return (addr.version, _hex(addr.version, int(addr)), False)
-
-
-@pandas_udf(_ADDRESS_TYPE)
-def _parse_address(texts: pd.Series) -> pd.DataFrame:
-    rows = [_read_address(t) for t in texts]
-    return pd.DataFrame(rows, columns=["family", "key", "mapped"]).astype(
-        {"family": "Int32", "mapped": "boolean"}
-    )
+_H = "[0-9a-f]{1,4}"
+_V4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+# IPv6 literal (after lower-casing): eight groups, or fewer around one '::'
+# that stands for at least one zero group; the last two groups may be
+# written as a dotted quad.
+_IPV6_FORMS = [
+    rf"(?:{_H}:){{7}}{_H}",
+    rf"(?:{_H}:){{1,7}}:",
+    rf"(?:{_H}:){{1,6}}:{_H}",
+    rf"(?:{_H}:){{1,5}}(?::{_H}){{1,2}}",
+    rf"(?:{_H}:){{1,4}}(?::{_H}){{1,3}}",
+    rf"(?:{_H}:){{1,3}}(?::{_H}){{1,4}}",
+    rf"(?:{_H}:){{1,2}}(?::{_H}){{1,5}}",
+    rf"{_H}:(?::{_H}){{1,6}}",
+    rf":(?:(?::{_H}){{1,7}}|:)",
+    rf"(?:{_H}:){{6}}{_V4}",
+    rf"::(?:{_H}:){{0,5}}{_V4}",
+    rf"(?:{_H}:){{1}}:(?:{_H}:){{0,4}}{_V4}",
+    rf"(?:{_H}:){{2}}:(?:{_H}:){{0,3}}{_V4}",
+    rf"(?:{_H}:){{3}}:(?:{_H}:){{0,2}}{_V4}",
+    rf"(?:{_H}:){{4}}:(?:{_H}:){{0,1}}{_V4}",
+    rf"(?:{_H}:){{5}}:{_V4}",
+]
+IPV6_PATTERN = r"\A(?:" + "|".join(_IPV6_FORMS) + r")\z"
+MAPPED_PREFIX = "00000000000000000000ffff"
+
+
+def with_ipv6_key(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Adds `out`: the 32-digit hex key of an IPv6 literal, null when the text is not one.
+
+    Each step is a column of its own, so the expressions stay small and
+    every intermediate value is computed once per row.
+    """
+    t = f"{out}_t"
+    s = F.lower(F.col(text_col))
+    staged = df.withColumn(f"{t}s", F.when(s.rlike(IPV6_PATTERN), s))
+    s = F.col(f"{t}s")
+    staged = staged.withColumn(f"{t}tail", F.when(F.instr(s, ".") > 0, F.substring_index(s, ":", -1)))
+    staged = staged.withColumn(f"{t}q", ipv4_key(F.col(f"{t}tail")))
+    q = F.col(f"{t}q")
+    # A dotted-quad tail becomes the last two groups.
+    hexed = F.when(
+        q.isNotNull(),
+        F.concat(
+            F.expr(f"substring({t}s, 1, length({t}s) - length({t}tail))"),
+            F.substring(q, 1, 4),
+            F.lit(":"),
+            F.substring(q, 5, 4),
+        ),
+    ).otherwise(s)
+    staged = staged.withColumn(f"{t}h", hexed)
+    staged = staged.withColumn(f"{t}parts", F.split(F.col(f"{t}h"), "::", -1))
+    parts = F.col(f"{t}parts")
+    left = F.filter(F.split(parts.getItem(0), ":", -1), lambda g: g != "")
+    right = F.filter(F.split(F.element_at(parts, -1), ":", -1), lambda g: g != "")
+    staged = staged.withColumns({f"{t}l": left, f"{t}r": right})
+    lg, rg = F.col(f"{t}l"), F.col(f"{t}r")
+    groups = F.when(
+        F.size(parts) == 2,
+        F.concat(lg, F.array_repeat(F.lit("0"), F.lit(8) - F.size(lg) - F.size(rg)), rg),
+    ).otherwise(F.split(F.col(f"{t}h"), ":", -1))
+    key = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
+    staged = staged.withColumn(out, F.when(s.isNotNull(), key))
+    return staged.drop(*[f"{t}{x}" for x in ("s", "tail", "q", "h", "parts", "l", "r")])
 
 
 def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFrame:
@@ -89,25 +132,29 @@ def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFra
     family 4 covers dotted quads and IPv4-mapped IPv6 literals (keyed as the
     IPv4 address they carry), 6 other IPv6 literals; both are null, and kind
     is Unknown, for host names, '-' and other text.  kind is IPv4,
-    IPv4-mapped, IPv6 or Unknown.
+    IPv4-mapped, IPv6 or Unknown.  Everything runs in the JVM.
     """
     text = F.col(text_col)
-    v4 = f"{prefix}_v4"
+    v4, v6, t6, mp = f"{prefix}_v4", f"{prefix}_v6", f"{prefix}_t6", f"{prefix}_mapped"
     staged = df.withColumn(v4, ipv4_key(text))
-    # Only tokens that can be IPv6 literals reach Python.
-    maybe_v6 = F.when(F.col(v4).isNull() & (F.instr(text, ":") > 0), text)
-    staged = staged.withColumn(f"{prefix}_v6", _parse_address(maybe_v6))
-    v6 = F.col(f"{prefix}_v6")
+    # An IPv6 literal may carry a zone (fe80::1%eth0); the address is the part before it.
+    unzoned = F.when(text.rlike(r"\A[^%]*(%[^%]+)?\z"), F.regexp_replace(text, r"%[^%]*\z", ""))
+    staged = staged.withColumn(t6, F.when(F.col(v4).isNull() & (F.instr(text, ":") > 0), unzoned))
+    staged = with_ipv6_key(staged, t6, v6)
+    staged = staged.withColumn(mp, F.coalesce(F.col(v6).startswith(MAPPED_PREFIX), F.lit(False)))
+    m = F.col(mp)
     return staged.withColumns(
         {
-            f"{prefix}_family": F.when(F.col(v4).isNotNull(), F.lit(4)).otherwise(v6["family"]),
-            f"{prefix}_key": F.coalesce(F.col(v4), v6["key"]),
+            f"{prefix}_family": F.when(F.col(v4).isNotNull() | m, F.lit(4)).when(F.col(v6).isNotNull(), F.lit(6)),
+            f"{prefix}_key": F.when(F.col(v4).isNotNull(), F.col(v4))
+            .when(m, F.substring(F.col(v6), 25, 8))
+            .otherwise(F.col(v6)),
             f"{prefix}_kind": F.when(F.col(v4).isNotNull(), F.lit("IPv4"))
-            .when(v6["mapped"], F.lit("IPv4-mapped"))
-            .when(v6["family"] == 6, F.lit("IPv6"))
+            .when(m, F.lit("IPv4-mapped"))
+            .when(F.col(v6).isNotNull(), F.lit("IPv6"))
             .otherwise(F.lit("Unknown")),
         }
-    ).drop(v4, f"{prefix}_v6")
+    ).drop(v4, v6, t6, mp)
 
 
 def _read_network(text: str | None) -> tuple:
@@ -167,35 +214,6 @@ def network_of(family: Column, key: Column, length: Column) -> Column:
     return _mask(family, key, length)
 
 
-def _stepped(family, key, step: int) -> str | None:
-    if family is None or key is None or pd.isna(family):
-        return None
-    value = int(key, 16) + step
-    if value < 0 or value >= 1 << _BITS[int(family)]:
-        return None
-    return _hex(int(family), value)
-
-
-@pandas_udf(StringType())
-def _successor(family: pd.Series, key: pd.Series) -> pd.Series:
-    return pd.Series([_stepped(f, k, 1) for f, k in zip(family, key)], dtype="object")
-
-
-@pandas_udf(StringType())
-def _predecessor(family: pd.Series, key: pd.Series) -> pd.Series:
-    return pd.Series([_stepped(f, k, -1) for f, k in zip(family, key)], dtype="object")
-
-
-def successor(family: Column, key: Column) -> Column:
-    """key + 1 in its family; null after the last address."""
-    return _successor(family, key)
-
-
-def predecessor(family: Column, key: Column) -> Column:
-    """key - 1 in its family; null before the first address."""
-    return _predecessor(family, key)
-
-
 def _text(family, key) -> str | None:
     if family is None or key is None or pd.isna(family):
         return None

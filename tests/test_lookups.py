@@ -82,3 +82,45 @@ def test_rules_first_match_by_priority(spark):
         ("WINDOWS x", "Windows", None),
         ("", None, None),
     ]
+
+
+def _python_key(text):
+    import ipaddress
+
+    try:
+        a = ipaddress.ip_address(text)
+    except ValueError:
+        return (None, None)
+    if a.version == 6 and a.ipv4_mapped is not None:
+        return (4, format(int(a.ipv4_mapped), "08x"))
+    return (a.version, format(int(a), "032x" if a.version == 6 else "08x"))
+
+
+def test_ipv6_keys_match_python(spark):
+    import ipaddress
+    import random
+
+    rng = random.Random(7)
+    texts = []
+    for i in range(1500):
+        v = rng.getrandbits(128) if i % 3 else rng.getrandbits(16) << rng.choice([0, 16, 64, 112])
+        a = ipaddress.IPv6Address(v)
+        form = i % 5
+        if form == 0:
+            texts.append(a.compressed)
+        elif form == 1:
+            texts.append(a.exploded)
+        elif form == 2:
+            texts.append(a.compressed.upper())
+        elif form == 3:
+            texts.append("::ffff:" + str(ipaddress.IPv4Address(rng.getrandbits(32))))
+        else:
+            texts.append(a.compressed[:-1] + rng.choice([":", "::", "g", ":1.2.3.4", "1:2", "::1"]))
+    texts += [
+        "::", "::1", "1::", "1:2:3:4:5:6:7::", "::1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8::", "1::2::3", "::1.2.3.4",
+        "1:2:3:4:5:6:1.2.3.4", "1:2:3:4:5:6::1.2.3.4", "::ffff:1.2.3.04", "12345::", ":1::", "1:::2",
+        "fe80::1%eth0", "fe80::1%", "fe80::1%a%b", "1.2.3.4%x",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    got = {r["ip"]: (r["a_family"], r["a_key"]) for r in A.with_address(df, "ip", "a").collect()}
+    assert [t for t in texts if got[t] != _python_key(t)] == []
