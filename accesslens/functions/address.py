@@ -113,17 +113,20 @@ def with_ipv6_key(df: DataFrame, text_col: str, out: str) -> DataFrame:
     staged = staged.withColumn(f"{t}h", hexed)
     staged = staged.withColumn(f"{t}parts", F.split(F.col(f"{t}h"), "::", -1))
     parts = F.col(f"{t}parts")
-    left = F.filter(F.split(parts.getItem(0), ":", -1), lambda g: g != "")
-    right = F.filter(F.split(F.element_at(parts, -1), ":", -1), lambda g: g != "")
-    staged = staged.withColumns({f"{t}l": left, f"{t}r": right})
+
+    def side(text: Column) -> Column:
+        return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ":", -1))
+
+    staged = staged.withColumns({f"{t}l": side(parts.getItem(0)), f"{t}r": side(F.element_at(parts, -1))})
     lg, rg = F.col(f"{t}l"), F.col(f"{t}r")
     groups = F.when(
         F.size(parts) == 2,
         F.concat(lg, F.array_repeat(F.lit("0"), F.lit(8) - F.size(lg) - F.size(rg)), rg),
     ).otherwise(F.split(F.col(f"{t}h"), ":", -1))
-    key = F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
-    staged = staged.withColumn(out, F.when(s.isNotNull(), key))
-    return staged.drop(*[f"{t}{x}" for x in ("s", "tail", "q", "h", "parts", "l", "r")])
+    staged = staged.withColumn(f"{t}g", F.when(s.isNotNull(), groups))
+    g = F.col(f"{t}g")
+    staged = staged.withColumn(out, F.concat(*[F.lpad(F.element_at(g, i), 4, "0") for i in range(1, 9)]))
+    return staged.drop(*[f"{t}{x}" for x in ("s", "tail", "q", "h", "parts", "l", "r", "g")])
 
 
 def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFrame:
