@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from accesslens import session
+
 # Rows handled together inside one Arrow batch; keeps Python memory flat when texts are long.
 ROWS_AT_ONCE = 1000
 
@@ -38,7 +40,7 @@ def map_texts(
     start: Callable[[], Callable[[list], dict]],
     schema: str,
     keep: list[str],
-    value: str = "text",
+    value: str | Column = "text",
 ) -> DataFrame:
     """Add columns computed from one column of each document, in Arrow batches.
 
@@ -62,7 +64,7 @@ def map_texts(
                 )
 
     fields = [*kept.fields, *added.fields]
-    return docs.select(*keep, F.col(value).alias(value_column)).mapInArrow(run, type(kept)(fields))
+    return docs.select(*keep, (F.col(value) if isinstance(value, str) else value).alias(value_column)).mapInArrow(run, type(kept)(fields))
 
 
 ARROW_TYPES = {
@@ -80,6 +82,17 @@ def to_arrow(values, kind: str) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, ARROW_TYPES[kind])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the cluster's shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no recomputation
+    of what led to them, and Spark knows the table's real size when it plans joins.
+    """
+    path = session.new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, per_class: int, max_chars: int) -> list[tuple[str, int]]:
     """A bounded training sample: at most `per_class` texts with label 1 and as many with 0.
 
