@@ -93,6 +93,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Largest stored table that is sent to every executor: some tens of megabytes of keys.
+BROADCAST_ROWS = 500_000
+
+
+def sent_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of keys for broadcast if it has few rows; otherwise Spark shuffles both sides."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, per_class: int, max_chars: int) -> list[tuple[str, int]]:
     """A bounded training sample: at most `per_class` texts with label 1 and as many with 0.
 
