@@ -146,10 +146,17 @@ class Codec:
         return raw.removeprefix(b" ").decode(errors="replace")
 
 
-def model_bytes(spark: SparkSession, path: str) -> bytes:
-    """The model file, read on the driver and sent to the tasks."""
-    with open(path, "rb") as f:
-        return f.read()
+def read_model(spark: SparkSession, tokenizer_dir: str | None = None) -> bytes:
+    """The model file of a tokenizer folder, by default the one that TOKENIZER_DIR names.
+
+    A plain path is read on the driver; one with a scheme goes through Spark's
+    file readers.  Either way tasks get the bytes, not the path.
+    """
+    path = f"{os.environ['TOKENIZER_DIR'] if tokenizer_dir is None else tokenizer_dir}/{MODEL_FILE}"
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
+    with open(path, "rb") as file:
+        return file.read()
 
 
 @lru_cache(2)
@@ -178,17 +185,8 @@ def decode(tokens: DataFrame, model: bytes, keep: list[str], ids: str = "ids", n
     return documents.map_texts(tokens, start, f"{name} string", keep, ids)
 
 
-def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text of every document.
-
-    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
-    """
-    return digests(documents.read(spark, tables_dir, "documents"), tokenizer_dir)
-
-
-def digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    folder = os.environ["TOKENIZER_DIR"] if tokenizer_dir is None else tokenizer_dir
-    model = model_bytes(docs.sparkSession, os.path.join(folder, MODEL_FILE))
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text of every document."""
     tokens = decode(encode(docs, model, ["doc_id"]), model, ["doc_id", "ids"])
     return tokens.select(
         "doc_id",
@@ -196,3 +194,8 @@ def digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document and return digests of both results."""
+    return round_trip(documents.read(spark, tables_dir, "documents"), read_model(spark))
