@@ -1,14 +1,16 @@
 """Fuzzy deduplication of lines by MinHash.
 
-A line's signature samples its character shingles at the start of each word,
-which keeps it cheap and survives insertions.  Lines that agree on all minima
-of some band are candidates; the exact Jaccard similarity of their complete
-character shingles decides.  Linked lines form components, and the first line
-of each component, by document and position, is the one to keep.
+A line is the set of its character shingles, one from the start of each word.
+Its signature holds the minima of that set under several hashes, and lines that
+agree on all minima of some band are candidates; the exact Jaccard similarity
+of their sets decides.  Linked lines form components, and the first line of
+each component, by document and position, is the one to keep.
 
 Large groups of near-copies never turn into all their pairs.  In each band
-bucket every line is compared with one leader.  Lines like the leader are then
-connected already; only the others are compared with the rest of the bucket.
+bucket a line is compared with the bucket's leader.  Lines that resemble no
+leader are compared with two more lines of each of their buckets, picked
+differently in every band.  So the work grows with the lines, not with the
+square of a group, and a line with several near-copies meets many of them.
 
 Everything is DataFrame expressions.
 """
@@ -29,7 +31,6 @@ BANDS, ROWS = 6, 3
 
 # One shingle per word, or per character in scripts written without spaces.
 AT_WORDS = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))(?:[\x21-\x{{24F}}]+|\S)"
-EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -54,13 +55,13 @@ def bands(found: DataFrame) -> DataFrame:
 
 
 def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two lines' character shingles; a shorter line is one shingle."""
+    """Exact Jaccard similarity of two lines' shingle sets."""
 
     def shingles(line: Column) -> Column:
-        return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1))))
+        return F.array_distinct(F.regexp_extract_all(line, F.lit(AT_WORDS), F.lit(1)))
 
-    both = F.struct(shingles(a).alias("a"), shingles(b).alias("b"))
-    shared = F.transform(F.array(both), lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")))
+    both = F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b")))
+    shared = F.transform(both, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")))
     return F.element_at(F.transform(shared, lambda s: s["n"] / (s["sum"] - s["n"])), 1)
 
 
@@ -71,22 +72,35 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def candidates(found: DataFrame) -> DataFrame:
-    """Distinct lines that share a band bucket with others: (band, key, leader), the leader among them."""
+    """Distinct lines that share a band bucket with others: (key, leader, others), with two more lines of the bucket."""
     members = documents.stored(bands(found), "line-bands")
-    leaders = members.groupBy("band").agg(F.min("key_a").alias("lead_a"), F.min_by("key_b", "key_a").alias("lead_b"), F.max("key_a").alias("last"))
-    leaders = documents.stored(leaders.where("lead_a < last").drop("last"), "line-leaders")
-    keys = F.struct("key_a", "key_b").alias("key"), F.struct(F.col("lead_a").alias("key_a"), F.col("lead_b").alias("key_b")).alias("leader")
-    return documents.stored(members.join(documents.sent_if_small(leaders), "band").select("band", *keys), "line-candidates")
+    turn = F.xxhash64("band", "key_a")
+    leaders = members.groupBy("band").agg(
+        F.min("key_a").alias("first_a"),
+        F.min_by("key_b", "key_a").alias("first_b"),
+        F.max("key_a").alias("last_a"),
+        F.min_by("key_a", turn).alias("low_a"),
+        F.min_by("key_b", turn).alias("low_b"),
+        F.max_by("key_a", turn).alias("high_a"),
+        F.max_by("key_b", turn).alias("high_b"),
+    )
+    leaders = documents.stored(leaders.where("first_a < last_a").drop("last_a"), "line-leaders")
+
+    def key(name: str) -> Column:
+        return F.struct(F.col(f"{name}_a").alias("key_a"), F.col(f"{name}_b").alias("key_b"))
+
+    shared = members.join(documents.sent_if_small(leaders), "band")
+    return documents.stored(shared.select(key("key").alias("key"), key("first").alias("leader"), F.array(key("low"), key("high")).alias("others")), "line-candidates")
 
 
 def links(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between similar lines, enough to connect all that are similar; `texts` has (key, line)."""
-    pairs = shared.where("key <> leader").select("band", F.col("leader").alias("a"), F.col("key").alias("b"))
-    like_leader = documents.stored(similar(pairs.select("a", "b").distinct(), texts), "line-links")
-    unlike = pairs.join(like_leader, ["a", "b"], "left_anti").select("band", F.col("b").alias("odd"))
-    others = unlike.join(shared, "band").where((F.col("odd") != F.col("key")) & (F.col("key") != F.col("leader")))
-    rest = others.select(F.least("odd", "key").alias("a"), F.greatest("odd", "key").alias("b")).distinct()
-    return like_leader.unionAll(similar(rest, texts))
+    """Links (a, b) between keys of similar lines; `texts` has (key, line)."""
+    pairs = shared.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    found = documents.stored(similar(pairs, texts), "line-links")
+    linked = found.select(F.col("a").alias("key")).unionAll(found.select(F.col("b").alias("key"))).distinct()
+    alone = shared.join(linked, "key", "left_anti").select("key", F.explode("others").alias("other")).where("key <> other")
+    more = alone.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    return found.unionAll(similar(more, texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
