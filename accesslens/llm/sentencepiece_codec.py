@@ -24,9 +24,11 @@ from accesslens.llm import documents
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 CACHED_LENGTH = 64
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 250_000
+# Latin letters, and everything between them.
+PARTS = re.compile(r"[A-Za-z\u00c0-\u024f]+|[^A-Za-z\u00c0-\u024f]+")
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -56,6 +58,9 @@ class Codec:
         self.automaton.make_automaton()
         self.may_follow = lru_cache(CACHED_PAIRS)(self.pair_holds)
         self.words: dict[str, list[int]] = {}
+        self.parts: dict[str, list[int]] = {}
+        # Where no piece holds both letters and other characters, words can be cut between them.
+        self.in_parts = all(len(PARTS.findall(p.lstrip(SPACE))) < 2 for p in self.ids)
         self.surfaces = [self.surface(i, special) for i in range(size)]
 
     def merge(self, text: str) -> list[str]:
@@ -94,14 +99,22 @@ class Codec:
         return ids
 
     def word(self, word: str) -> list[int]:
-        """Ids of one space mark and the characters after it, remembered if short."""
+        """Ids of one space mark and the characters after it."""
         ids = self.words.get(word)
         if ids is None:
-            ids = self.encode_word(SPACE + word)
-            if len(word) <= CACHED_LENGTH:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                self.words[word] = ids
+            first, *rest = PARTS.findall(word) if self.in_parts else [word]
+            ids = self.part(SPACE + first)
+            for part in rest:
+                ids = ids + self.part(part)
+            remember(self.words, word, ids)
+        return ids
+
+    def part(self, part: str) -> list[int]:
+        """Ids of a run of letters or of other characters, with the space mark if it starts a word."""
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.encode_word(part)
+            remember(self.parts, part, ids)
         return ids
 
     def encode(self, text: str | None) -> list[int]:
@@ -146,6 +159,14 @@ class Codec:
         return raw.removeprefix(b" ").decode(errors="replace")
 
 
+def remember(cache: dict[str, list[int]], key: str, ids: list[int]) -> None:
+    """Keep the ids of a short text, starting anew when the cache is full."""
+    if len(key) <= CACHED_LENGTH:
+        if len(cache) >= CACHED_WORDS:
+            cache.clear()
+        cache[key] = ids
+
+
 def read_model(spark: SparkSession, tokenizer_dir: str | None = None) -> bytes:
     """The model file of a tokenizer folder, by default the one that TOKENIZER_DIR names.
 

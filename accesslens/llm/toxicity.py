@@ -30,12 +30,13 @@ SAMPLE_PER_CLASS = 1500
 SAMPLE_MAX_CHARS = 10_000
 THRESHOLD = 0.3
 CACHED_WORDS = 200_000
+# Punctuation around a word is ignored.
 EDGES = re.compile(r"^\W+|\W+$")
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of a word's character 3- to 5-grams, marked at both ends; punctuation around the word is ignored."""
-    w = f"<{EDGES.sub('', word)[:60]}>"
+    """Buckets of a word's character 3- to 5-grams, marked at both ends."""
+    w = f"<{word[:60]}>"
     grams = [w[i : i + n] for n in (3, 4, 5) for i in range(len(w) - n + 1)] or [w]
     return [zlib.crc32(g.encode()) & (BUCKETS - 1) for g in grams]
 
@@ -71,7 +72,8 @@ class WordLogits(dict):
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
-        value = self[word] = float(self.weights[subwords(word)].mean())
+        core = EDGES.sub("", word)
+        value = self[word] = self[core] if core != word else float(self.weights[subwords(word)].mean())
         return value
 
 
@@ -98,7 +100,7 @@ def train(sample: list[tuple[str, int]], toxic_share: float, epochs: int = 8, se
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     index: dict[str, int] = {}
-    texts = [np.array([index.setdefault(w, len(index)) for w in text.lower().split()], np.int64) for text, _ in sample]
+    texts = [np.array([index.setdefault(EDGES.sub("", w), len(index)) for w in text.lower().split()], np.int64) for text, _ in sample]
     grams = [np.array(subwords(w)) for w in index]
     sizes = np.array([len(g) for g in grams] or [1])
     flat, starts = np.concatenate(grams), np.concatenate([[0], np.cumsum(sizes)[:-1]])
