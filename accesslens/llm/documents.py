@@ -57,7 +57,7 @@ def map_texts(
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                columns = function(batch.column(len(keep)).to_pylist())
+                columns = function(from_arrow(batch.column(len(keep))))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(keep)], *(to_arrow(columns[f.name], f.dataType.simpleString()) for f in added)],
                     names=[*keep, *added.names],
@@ -78,6 +78,16 @@ ARROW_TYPES = {
 }
 
 
+def from_arrow(column: pa.Array) -> list:
+    """Python values of a column; lists of numbers go through one flat list, which is much faster."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    ends = column.offsets.to_pylist()
+    flat = column.values[ends[0] : ends[-1]].to_pylist() if column.values.null_count else column.values[ends[0] : ends[-1]].to_numpy().tolist()
+    present = column.is_valid().to_pylist()
+    return [flat[a - ends[0] : b - ends[0]] if valid else None for a, b, valid in zip(ends, ends[1:], present, strict=False)]
+
+
 def to_arrow(values, kind: str) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, ARROW_TYPES[kind])
 

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +60,8 @@ class Codec:
                     self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.may_follow = lru_cache(CACHED_PAIRS)(self.pair_holds)
-        self.words: dict[str, list[int]] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.words: dict[str, array] = {}
+        self.parts: dict[str, array] = {}
         # Where no piece holds both letters and other characters, words can be cut between them.
         self.in_parts = all(len(PARTS.findall(p.lstrip(SPACE))) < 2 for p in self.ids)
         self.surfaces = [self.surface(i, special) for i in range(size)]
@@ -77,7 +80,7 @@ class Codec:
         a, b = self.pieces[first], self.pieces[second]
         return self.merge(a + b) == [a, b]
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> array:
         """Ids of a text in which a space mark stands at most at the start."""
         n = len(word)
         last = [-1] * n  # last token of each prefix; -1 where a character is spelt in bytes
@@ -96,20 +99,18 @@ class Codec:
                 ids.extend(self.byte_ids[b] for b in reversed(word[at].encode()))
             at -= length[at]
         ids.reverse()
+        return array("i", ids)
+
+    def word(self, word: str) -> array:
+        """Ids of one space mark and the characters after it, which are not in the cache yet."""
+        first, *rest = PARTS.findall(word) if self.in_parts else [word]
+        ids = self.part(SPACE + first)
+        for part in rest:
+            ids = ids + self.part(part)
+        remember(self.words, word, ids)
         return ids
 
-    def word(self, word: str) -> list[int]:
-        """Ids of one space mark and the characters after it."""
-        ids = self.words.get(word)
-        if ids is None:
-            first, *rest = PARTS.findall(word) if self.in_parts else [word]
-            ids = self.part(SPACE + first)
-            for part in rest:
-                ids = ids + self.part(part)
-            remember(self.words, word, ids)
-        return ids
-
-    def part(self, part: str) -> list[int]:
+    def part(self, part: str) -> array:
         """Ids of a run of letters or of other characters, with the space mark if it starts a word."""
         ids = self.parts.get(part)
         if ids is None:
@@ -117,15 +118,16 @@ class Codec:
             remember(self.parts, part, ids)
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> array:
         """Ids of a text, without begin or end marks; null and empty texts have none."""
-        ids: list[int] = []
+        ids = array("i")
         if not text:
             return ids
+        known = self.words.get
         run = 0  # space marks waiting before the next word
         for word in text.replace(SPACE, " ").split(" "):
             if word:
-                own = self.word(word)
+                own = known(word) or self.word(word)
                 if run:
                     alone = self.pieces[own[0]] == SPACE  # the word's own mark joined nothing, so it joins the run
                     self.spaces(ids, run + alone)
@@ -153,13 +155,13 @@ class Codec:
             return bytes([int(m[1], 16)])
         return " ⁇ ".encode() if i == 0 else b""
 
-    def decode(self, ids: list[int] | None) -> str:
+    def decode(self, ids: list[int] | array | None) -> str:
         """Text of a list of ids, without the space put before the text; bytes that are no UTF-8 become U+FFFD."""
         raw = b"".join(map(self.surfaces.__getitem__, ids or []))
         return raw.removeprefix(b" ").decode(errors="replace")
 
 
-def remember(cache: dict[str, list[int]], key: str, ids: list[int]) -> None:
+def remember(cache: dict[str, array], key: str, ids: array) -> None:
     """Keep the ids of a short text, starting anew when the cache is full."""
     if len(key) <= CACHED_LENGTH:
         if len(cache) >= CACHED_WORDS:
@@ -191,7 +193,15 @@ def encode(docs: DataFrame, model: bytes, keep: list[str], name: str = "ids") ->
 
     def start():
         own = codec(model)
-        return lambda texts: {name: [own.encode(t) for t in texts]}
+
+        def columns(texts: list[str | None]) -> dict:
+            ids, ends = array("i"), [0]
+            for text in texts:
+                ids.extend(own.encode(text))
+                ends.append(len(ids))
+            return {name: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))}
+
+        return columns
 
     return documents.map_texts(docs, start, f"{name} array<int>", keep)
 
