@@ -27,7 +27,7 @@ from accesslens.llm import documents
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 CACHED_PAIRS = 250_000
 # Latin letters, and everything between them.
@@ -59,7 +59,7 @@ class Codec:
                 if self.merge(piece) == [piece]:
                     self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.may_follow = lru_cache(CACHED_PAIRS)(self.pair_holds)
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, array] = {}
         self.parts: dict[str, array] = {}
         # Where no piece holds both letters and other characters, words can be cut between them.
@@ -76,20 +76,30 @@ class Codec:
             at = min(joined)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def pair_holds(self, first: int, second: int) -> bool:
+    def may_follow(self, first: int, second: int) -> bool:
+        """Whether two tokens may stand side by side; remembered under both ids."""
         a, b = self.pieces[first], self.pieces[second]
-        return self.merge(a + b) == [a, b]
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        fits = self.pairs[first << 20 | second] = self.merge(a + b) == [a, b]
+        return fits
 
     def encode_word(self, word: str) -> array:
         """Ids of a text in which a space mark stands at most at the start."""
         n = len(word)
         last = [-1] * n  # last token of each prefix; -1 where a character is spelt in bytes
         length = [1] * n
+        pairs = self.pairs
         for end, (size, token) in self.automaton.iter(word):
             if last[end] < 0:  # at most one token fits, so the rest of the matches can be passed over
-                before = end - size
-                if before < 0 or last[before] < 0 or self.may_follow(last[before], token):
-                    last[end], length[end] = token, size
+                before = last[end - size] if end >= size else -1
+                if before >= 0:
+                    fits = pairs.get(before << 20 | token)
+                    if fits is None:
+                        fits = self.may_follow(before, token)
+                    if not fits:
+                        continue
+                last[end], length[end] = token, size
         ids: list[int] = []
         at = n - 1
         while at >= 0:
@@ -188,22 +198,29 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encode(docs: DataFrame, model: bytes, keep: list[str], name: str = "ids") -> DataFrame:
-    """Add the token ids of each text; null and empty texts get an empty list."""
+def encode(docs: DataFrame, model: bytes, keep: list[str], name: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each text; null and empty texts get an empty list.
+
+    With `decoded`, a column of that name holds the text that the ids decode to.
+    """
 
     def start():
         own = codec(model)
 
         def columns(texts: list[str | None]) -> dict:
-            ids, ends = array("i"), [0]
+            ids, ends, back = array("i"), [0], []
             for text in texts:
-                ids.extend(own.encode(text))
+                found = own.encode(text)
+                if decoded:
+                    back.append(own.decode(found))
+                ids.extend(found)
                 ends.append(len(ids))
-            return {name: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))}
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
+            return {name: lists} | ({decoded: back} if decoded else {})
 
         return columns
 
-    return documents.map_texts(docs, start, f"{name} array<int>", keep)
+    return documents.map_texts(docs, start, f"{name} array<int>" + (f", {decoded} string" if decoded else ""), keep)
 
 
 def decode(tokens: DataFrame, model: bytes, keep: list[str], ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -218,7 +235,7 @@ def decode(tokens: DataFrame, model: bytes, keep: list[str], ids: str = "ids", n
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    tokens = decode(encode(docs, model, ["doc_id"]), model, ["doc_id", "ids"])
+    tokens = encode(docs, model, ["doc_id"], decoded="decoded")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
