@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 KINDS = ("os", "browser")
 
-# A rule table is configuration; refuse one too large to compile into a plan.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class AgentRules:
@@ -34,9 +31,7 @@ class AgentRules:
     def from_table(cls, table: DataFrame) -> "AgentRules":
         cols = table.columns
         order = ["kind", "priority"] + (["rule_id"] if "rule_id" in cols else [])
-        rows = table.select("kind", "priority", *(["rule_id"] if "rule_id" in cols else []), "pattern", "family").orderBy(*order).limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"agent rule table has more than {MAX_RULES} rules")
+        rows = table.select("kind", "priority", *(["rule_id"] if "rule_id" in cols else []), "pattern", "family").orderBy(*order).collect()
         rules: dict[str, list[tuple[str, str]]] = {k: [] for k in KINDS}
         for r in rows:
             if r["kind"] in rules:

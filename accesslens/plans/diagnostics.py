@@ -113,7 +113,7 @@ def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User-Agents that no OS rule or no browser rule matches, with request counts."""
+    """User-Agents that no OS rule or no browser rule matches, with request counts, most frequent first."""
     t = Tables(spark, tables_dir)
     classified = t.rules().classify(_agent_counts(t))
     return classified.where(F.col("os_family").isNull() | F.col("browser_family").isNull()).select(
@@ -121,7 +121,7 @@ def unmatched_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("os_family").isNotNull().alias("os_matched"),
         F.col("browser_family").isNotNull().alias("browser_matched"),
         "requests",
-    )
+    ).orderBy(F.desc("requests"), "user_agent")
 
 
 def agent_label_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,9 +39,11 @@ ROLLUP_SCHEMA = "dimension string, value string, count bigint, day date"
 SEEN_SCHEMA = "source string, line_no bigint, batch bigint, day date"
 
 
-def rollup_counts(lines: DataFrame, dims: Sequence[Dimension], enrich: Enrichment) -> DataFrame:
+def rollup_counts(
+    lines: DataFrame, dims: Sequence[Dimension], enrich: Enrichment, layout: parse.Layout = parse.combined_layout
+) -> DataFrame:
     """(day, dimension, value, count) of de-duplicated lines, with the `lines` key."""
-    staged = parse.parse_lines(lines).dropDuplicates(LINE_KEY)
+    staged = parse.parse_lines(lines, layout).dropDuplicates(LINE_KEY)
     staged = staged.withColumn("day", L.day_of_source(F.col("source")))
     counted = labelled_counts(raw_counts(staged, dims, ["day"], with_lines=True), dims, enrich, ["day"])
     return counted.select("day", F.col("key").alias("dimension"), "value", F.col("count").cast("bigint").alias("count"))
@@ -59,7 +61,10 @@ def write_rollup(counts: DataFrame, path: str) -> None:
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select("day", "dimension", "value", "count")
+    """The stored rollup; no rows when nothing was counted yet."""
+    stored = _stored(spark, path, ROLLUP_SCHEMA)
+    rollup = spark.createDataFrame([], ROLLUP_SCHEMA) if stored is None else stored
+    return rollup.select("day", "dimension", "value", "count")
 
 
 def partial_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +93,7 @@ def apply_batch(
     lines: DataFrame,
     dims: Sequence[Dimension],
     enrich: Enrichment,
+    layout: parse.Layout = parse.combined_layout,
 ) -> None:
     """Count one batch of deliveries into the rollup under `state_dir`.
 
@@ -99,8 +105,11 @@ def apply_batch(
     fresh = lines.select(*LINE_KEY, "value").dropDuplicates(LINE_KEY).withColumn("day", L.day_of_source(F.col("source")))
     seen = _stored(spark, seen_path, SEEN_SCHEMA)
     if seen is not None:
-        earlier = seen.where(F.col("batch") < batch)
-        fresh = fresh.join(earlier.select(*LINE_KEY, "day"), [*LINE_KEY, "day"], "left_anti")
+        # Only the batch's own days are read back; a source without a date has the day null.
+        arrived = [r["day"] for r in fresh.select("day").distinct().collect()]
+        same_day = F.col("day").isin([d for d in arrived if d is not None]) | (F.col("day").isNull() & F.lit(None in arrived))
+        earlier = seen.where((F.col("batch") < batch) & same_day)
+        fresh = fresh.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
     # The batch's new lines feed three writes; cut the lineage once.
     fresh = fresh.checkpoint()
     (
@@ -110,7 +119,7 @@ def apply_batch(
         .partitionBy("batch", "day")
         .parquet(seen_path)
     )
-    delta = rollup_counts(fresh.drop("day"), dims, enrich).withColumn("batch", F.lit(batch).cast("bigint"))
+    delta = rollup_counts(fresh.drop("day"), dims, enrich, layout).withColumn("batch", F.lit(batch).cast("bigint"))
     (
         delta.repartition("day")
         .write.mode("overwrite")

@@ -27,14 +27,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is the session's `spark.checkpoint.dir`.  When that is unset (local
-    runs and tests) a folder is chosen and registered as the checkpoint dir.
+    It is the session's `spark.checkpoint.dir`, or else the folder given to
+    `setCheckpointDir`.  In local mode a folder is chosen when neither is set;
+    on a cluster that is an error, since executors could not share it.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "accesslens-checkpoints")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

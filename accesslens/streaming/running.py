@@ -1,19 +1,14 @@
 """Share reports kept current while log lines stream in.
 
-Two designs, for two kinds of dimensions:
-
-* `start_running_report` keeps one running count per (dimension, label) in
-  Structured Streaming state.  Repeated deliveries are dropped with
-  `dropDuplicatesWithinWatermark` on (source, line_no), so the state of seen
-  lines is bounded by the watermark delay; every row is labelled as it
-  arrives (rules and the geo index are static, joined per row); the counts
-  run in complete mode and each micro-batch publishes ranked, apportioned
-  shares and the line accounting.  State grows with the number of
-  categories only.
-* `start_partial_rollups` keeps no streaming state: each micro-batch writes
-  its own raw rollup (see `accesslens.plans.rollups.apply_batch`), and the
-  merged rollup is rebuilt for the days a batch touched.  It suits
-  dimensions with unbounded categories.
+Each micro-batch is counted into a stored daily rollup (see
+`accesslens.plans.rollups.apply_batch`).  The keys of all counted lines are
+stored with it, so a line delivered again counts once however late it comes,
+and a late line is never dropped.  No streaming state grows in memory, and
+countries and agents are looked up once per distinct value in a batch.
+
+* `start_running_report` also publishes ranked, apportioned shares and the line
+  accounting after every batch.
+* `start_partial_rollups` only keeps the rollup current.
 
 Both resume from their checkpoint after a stop without double counting.
 """
@@ -26,52 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslens.functions import address as A
 from accesslens.operators import parse
-from accesslens.operators.counts import LINES_KEY, PARSED, SKIPPED, accounting_from_counts
-from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of, prepare_all
+from accesslens.operators.counts import accounting_from_counts
+from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of
 from accesslens.operators.shares import shares
-from accesslens.plans.rollups import apply_batch
-from accesslens.sources.lines import LINE_KEY
+from accesslens.plans.rollups import apply_batch, read_rollup
 
 LINES_SCHEMA = "source string, line_no bigint, value string, ingested_at timestamp"
 
-# How long a delivered line is remembered to drop its repeated deliveries.
-DEFAULT_REDELIVERY_WINDOW = "7 days"
-
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered log lines arriving as Parquet files in a folder."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered log lines arriving as Parquet files in a folder; by default each batch takes all new files."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
-def running_counts(
-    lines: DataFrame,
-    dims: Sequence[Dimension],
-    enrich: Enrichment,
-    layout: parse.Layout = parse.combined_layout,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-) -> DataFrame:
-    """Streaming (key, value, count) per dimension label, plus the `lines` key."""
-    once = lines.withWatermark("ingested_at", redelivery_window).dropDuplicatesWithinWatermark(LINE_KEY)
-    parsed = prepare_all(parse.parse_lines(once, layout), dims)
-    if any(d.source == "ip" for d in dims):
-        parsed = enrich.add_country(parsed)
-    if any(d.source == "address" for d in dims):
-        parsed = A.with_address(parsed, "ip", "_client")
-    if any(d.source == "agent" for d in dims):
-        parsed = enrich.add_families(parsed)
-    valid = F.col("is_valid")
-    entries = [F.when(valid, F.struct(F.lit(d.key).alias("key"), d.label().cast("string").alias("value"))) for d in dims]
-    entries.append(
-        F.struct(F.lit(LINES_KEY).alias("key"), F.when(valid, F.lit(PARSED)).otherwise(F.lit(SKIPPED)).alias("value"))
-    )
-    exploded = parsed.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    return exploded.groupBy("e.key", "e.value").agg(F.count(F.lit(1)).alias("count"))
+def running_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(key, value, count) over all days of a stored rollup."""
+    rollup = read_rollup(spark, f"{state_dir}/rollup")
+    return rollup.groupBy(F.col("dimension").alias("key"), "value").agg(F.sum("count").alias("count"))
 
 
 def publish(counts: DataFrame, dims: Sequence[Dimension], out_dir: str) -> None:
@@ -97,13 +67,14 @@ def start_running_report(
     layout: parse.Layout = parse.combined_layout,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the running report; shares and accounting appear under `out_dir`."""
-    counts = running_counts(lines, dims, enrich, layout)
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, _id: publish(batch, dims, out_dir))
-    )
+    """Start the running report; shares and accounting appear under `out_dir`, with the rollup they come from."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        apply_batch(spark, f"{out_dir}/state", batch_id, batch, dims, enrich, layout)
+        publish(running_counts(spark, f"{out_dir}/state"), dims, out_dir)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(update)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

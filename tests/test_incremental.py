@@ -70,3 +70,31 @@ def test_stream_restart_equals_batch(spark):
     assert got == want
     acc = running.published_accounting(spark, f"{base}/out").collect()[0]
     assert (acc["total_lines"], acc["parsed_records"], acc["skipped_lines"]) == (36, 33, 3)
+
+
+def test_late_and_undated_lines_count_once(spark):
+    first = _lines(spark).limit(6)
+    rows = [("server/plain.log", 1, LINE.format(ip="10.0.0.1", d=4, m="GET", s=200), "2024-03-04 12:00:00")]
+    undated = spark.createDataFrame(rows, "source string, line_no long, value string, ingested_at string").withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    late = _lines(spark).where("line_no = 8")
+    base = new_work_dir(spark, "test_late")
+    dims = resolve(["method"])
+
+    def deliver(lines, shift):
+        moved = lines.withColumn("ingested_at", F.col("ingested_at") + F.expr(f"INTERVAL {shift} DAYS"))
+        moved.coalesce(1).write.mode("append").parquet(f"{base}/src")
+        running.start_running_report(
+            running.read_line_stream(spark, f"{base}/src"), dims, Enrichment(), f"{base}/out", f"{base}/ck", available_now=True
+        ).awaitTermination()
+        return running.published_accounting(spark, f"{base}/out").first()["total_lines"]
+
+    distinct = first.select("source", "line_no").distinct().count()
+    assert deliver(first.unionByName(undated), 30) == distinct + 1
+    assert deliver(first.unionByName(undated), 60) == distinct + 1  # delivered again a month later
+    assert deliver(late, 0) == distinct + 2  # a month older than the newest line
+
+
+def test_empty_log_gives_an_empty_rollup(spark):
+    state = new_work_dir(spark, "test_empty")
+    apply_batch(spark, state, 1, _lines(spark).where("false"), resolve(["method"]), Enrichment())
+    assert read_rollup(spark, f"{state}/rollup").count() == 0
