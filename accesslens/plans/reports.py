@@ -17,6 +17,8 @@ from accesslens.operators.counts import dimension_counts, labelled_counts, raw_c
 from accesslens.operators.dimensions import BUILTIN, Dimension, heading_of, position_of, resolve
 from accesslens.operators.shares import exact_percentages, fold_top_n, rank_categories, shares
 from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares, single_dimension_sql, folded_dimension_sql
+from accesslens.plans.stored_report import write_report
+from accesslens.session import new_work_dir
 
 ALL_KEYS = ["country", "os", "browser", "method", "status"]
 
@@ -31,10 +33,13 @@ def _json_parsed(t: Tables) -> DataFrame:
 
 
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country, OS and browser shares of the combined-format access logs."""
+    """Country, OS and browser shares of the combined-format access logs.
+
+    Shares, line counts and rejected lines are stored under the shared folder.
+    """
     t = Tables(spark, tables_dir)
-    dims = resolve(None)
-    return report_shares(_log_parsed(t), dims, t.enrichment(dims))
+    out_dir = new_work_dir(spark, "traffic_report")
+    return write_report(t.table(LOG_LINES), out_dir, t.enrichment(resolve(None)))
 
 
 def status_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +50,10 @@ def status_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country, OS, browser, method and status-class shares of the JSON API logs."""
+    """Country, OS, browser, method and status-class shares of the JSON API logs, stored like `traffic_report`."""
     t = Tables(spark, tables_dir)
-    dims = resolve(ALL_KEYS)
-    return report_shares(_json_parsed(t), dims, t.enrichment(dims))
+    out_dir = new_work_dir(spark, "json_traffic_report")
+    return write_report(t.table(JSON_LINES), out_dir, t.enrichment(resolve(ALL_KEYS)), ALL_KEYS, layout=parse.json_layout_lines)
 
 
 def combined_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:

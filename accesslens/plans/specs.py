@@ -30,9 +30,6 @@ from accesslens.session import new_work_dir
 
 FORMATS = ["csv", "json", "text"]
 ALL_KEYS = list(BUILTIN)
-# Saved requests are configuration; refuse a table too large to match
-# against every log file name.
-MAX_SPECS = 100_000
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:
@@ -72,8 +69,9 @@ def glob_regex(glob: Column) -> Column:
 
 def _per_source_counts(t: Tables, dims) -> DataFrame:
     """(source, kind, raw, count) of both log layouts; each file by its extension."""
-    log = parsed_lines(t.table(LOG_LINES).where(F.col("source").endswith(".log")))
-    api = parsed_lines(t.table(JSON_LINES).where(F.col("source").endswith(".json")), parse.json_layout_lines)
+    lines = t.table(LOG_LINES).unionByName(t.table(JSON_LINES))
+    log = parsed_lines(lines.where(F.col("source").endswith(".log")))
+    api = parsed_lines(lines.where(F.col("source").endswith(".json")), parse.json_layout_lines)
     return raw_counts(log, dims, ["source"]).unionByName(raw_counts(api, dims, ["source"]))
 
 
@@ -82,10 +80,7 @@ def spec_counts(t: Tables, valid: DataFrame) -> DataFrame:
     dims = resolve(ALL_KEYS)
     per_source = _per_source_counts(t, dims)
     files = per_source.select("source").distinct()
-    n_specs = valid.limit(MAX_SPECS + 1).count()
-    if n_specs > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} saved requests")
-    globs = F.broadcast(valid.select("spec_id", glob_regex(F.col("source_glob")).alias("_re")))
+    globs = valid.select("spec_id", glob_regex(F.col("source_glob")).alias("_re"))
     matches = files.join(globs, F.rlike(F.col("source"), F.col("_re"))).select("source", "spec_id")
     per_spec = (
         per_source.join(matches, "source")
