@@ -2,7 +2,9 @@
 
 Rules (kind, priority, pattern, family): for each kind ('os', 'browser') the
 first rule by (priority, rule_id) whose regular expression occurs anywhere in
-the User-Agent gives the family; no match gives null.  The rule table is a
+the User-Agent gives the family; no match gives null.  In a family, `$1` stands
+for the text of the pattern's first group (nothing if the group took no part in
+the match), and a rule without a family gives that text alone.  The rule table is a
 small configuration table, so it is read once and compiled into one
 CASE WHEN chain per kind, evaluated in the JVM next to the data.
 
@@ -13,6 +15,7 @@ shuffle and is immune to agent skew.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +23,29 @@ from pyspark.sql import functions as F
 
 KINDS = ("os", "browser")
 
+# Longer rule lists are put into a lambda, which Spark interprets: the JVM code
+# generated for hundreds of patterns would exceed the size limit of a method.
+GENERATED_RULES = 100
+
+
+def family_of_match(user_agent: Column, pattern: str, family: str | None) -> Column:
+    """The family that a matching rule gives, with its first group filled in."""
+    template = "$1" if family is None else family
+    if "$1" not in template:
+        return F.lit(template)
+    group = F.regexp_extract(user_agent, pattern, 1) if re.compile(pattern).groups else F.lit("")
+    before, *after = template.split("$1")
+    parts = [F.lit(before)]
+    for text in after:
+        parts += [group, F.lit(text)]
+    return F.trim(F.concat(*parts))
+
 
 @dataclass(frozen=True)
 class AgentRules:
     """Ordered rules per kind, as (pattern, family) pairs."""
 
-    rules: dict[str, list[tuple[str, str]]]
+    rules: dict[str, list[tuple[str, str | None]]]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "AgentRules":
@@ -40,10 +60,15 @@ class AgentRules:
 
     def family(self, user_agent: Column, kind: str) -> Column:
         """The family of the first matching rule of `kind`, else null."""
+        if len(self.rules.get(kind, [])) > GENERATED_RULES:
+            return F.transform(F.array(user_agent), lambda ua: self._first_match(ua, kind)).getItem(0)
+        return self._first_match(user_agent, kind)
+
+    def _first_match(self, user_agent: Column, kind: str) -> Column:
         expr = None
         for pattern, family in self.rules.get(kind, []):
-            cond = user_agent.rlike(pattern)
-            expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
+            cond, answer = user_agent.rlike(pattern), family_of_match(user_agent, pattern, family)
+            expr = F.when(cond, answer) if expr is None else expr.when(cond, answer)
         if expr is None:
             return F.lit(None).cast("string")
         return expr.otherwise(F.lit(None).cast("string"))

@@ -74,12 +74,13 @@ def combined_layout(lines: DataFrame) -> DataFrame:
     )
 
 
-def json_layout_lines(lines: DataFrame) -> DataFrame:
+def json_layout_lines(lines: DataFrame, extra: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """JSON objects with remote_addr, remote_user, time_local, request, status,
     body_bytes_sent, http_referer and http_user_agent; other keys are ignored.
 
     Missing or null text fields give '' (time_local gives null), identity is
-    '-', and a line that is not one complete JSON object is not valid.
+    '-', and a line that is not one complete JSON object is not valid.  `extra`
+    names further columns, each computed from the parsed object.
     """
     obj = json_layout.parse_object(F.col("value"))
     staged = lines.select("*", obj.alias("_obj"))
@@ -107,6 +108,7 @@ def json_layout_lines(lines: DataFrame) -> DataFrame:
         *[c for c in lines.columns],
         valid.alias("is_valid"),
         *[cols[c].alias(c) for c in REQUEST_COLUMNS],
+        *[column(o).alias(name) for name, column in (extra or {}).items()],
     )
 
 

@@ -115,20 +115,29 @@ def top_n_fixed(counts: DataFrame, top_n: int, other_label: str = OTHER, slices:
     return kept.select(*group, "position", "value", "count", "is_other").unionByName(folded)
 
 
+def apportion(rows: DataFrame, measure: str, group: Sequence[str], out_col: str) -> DataFrame:
+    """Adds `out_col`: each row's share of `measure` in its group, in percent.
+
+    Hundredths are given by largest remainder in whole-number arithmetic, so a
+    group totals exactly 100.00; equal remainders go to the lower `position`.
+    Every share is 0 in a group whose total is 0.
+    """
+    whole = Window.partitionBy(*group)
+    scaled = F.col(measure).cast("decimal(33,0)") * HUNDREDTHS
+    staged = rows.withColumn("_total", F.sum(F.col(measure).cast("decimal(28,0)")).over(whole))
+    staged = staged.withColumn("_total", F.when(F.col("_total") > 0, F.col("_total"))).withColumn("_scaled", scaled)
+    staged = staged.withColumn("_units", F.expr("coalesce(_scaled div _total, 0)")).withColumn("_rem", F.expr("_scaled % _total"))
+    by_rem = Window.partitionBy(*group).orderBy(F.col("_rem").desc(), F.col("position").asc())
+    staged = staged.withColumn("_left", HUNDREDTHS - F.sum("_units").over(whole)).withColumn("_r", F.row_number().over(by_rem))
+    spare = F.when(F.col("_total").isNotNull() & (F.col("_r") <= F.col("_left")), 1).otherwise(0)
+    return staged.select(*rows.columns, ((F.col("_units") + spare) / F.lit(100.0)).alias(out_col))
+
+
 def exact_percentages(rows: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
     """Adds `total` and `percentage`: largest-remainder hundredths per group."""
     group = _group(slices)
-    whole = Window.partitionBy(*group)
-    total = F.sum("count").over(whole)
-    staged = rows.withColumn("total", total.cast("bigint"))
-    safe_total = F.when(F.col("total") > 0, F.col("total"))
-    staged = staged.withColumn("_units", F.coalesce((F.col("count") * HUNDREDTHS / safe_total).cast("bigint"), F.lit(0)))
-    staged = staged.withColumn("_rem", F.coalesce(F.pmod(F.col("count") * HUNDREDTHS, safe_total), F.lit(0)))
-    staged = staged.withColumn("_left", F.when(F.col("total") > 0, F.lit(HUNDREDTHS) - F.sum("_units").over(whole)).otherwise(F.lit(0)))
-    by_rem = Window.partitionBy(*group).orderBy(F.col("_rem").desc(), F.col("position").asc())
-    staged = staged.withColumn("_r", F.row_number().over(by_rem))
-    units = F.col("_units") + F.when(F.col("_r") <= F.col("_left"), 1).otherwise(0)
-    return staged.select(
+    staged = rows.withColumn("total", F.sum("count").over(Window.partitionBy(*group)).cast("bigint"))
+    return apportion(staged, "count", group, "percentage").select(
         *slices,
         F.col("dimension_position").cast("int").alias("dimension_position"),
         "dimension",
@@ -137,7 +146,7 @@ def exact_percentages(rows: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
         F.col("count").cast("bigint").alias("count"),
         "is_other",
         "total",
-        (units / F.lit(100.0)).alias("percentage"),
+        "percentage",
     )
 
 

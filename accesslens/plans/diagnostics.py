@@ -16,6 +16,7 @@ from accesslens.functions import grammar
 from accesslens.functions import labels as L
 from accesslens.operators import geo as G
 from accesslens.operators import parse
+from accesslens.operators.agents import AgentRules
 from accesslens.plans.common import LOG_LINES, REQUESTS_SQL, Tables, parsed_lines
 from accesslens.session import shared_dir
 from accesslens.sources.lines import LINE_KEY
@@ -29,12 +30,11 @@ def _requests(t: Tables) -> DataFrame:
 
 
 def _line_flags(lines: DataFrame) -> DataFrame:
-    """Distinct lines with is_blank and is_valid flags (blank lines never parse)."""
-    distinct = lines.select(*LINE_KEY, "value").dropDuplicates(LINE_KEY)
-    flagged = parse.combined_layout(distinct).select(*LINE_KEY, "is_valid", "value")
+    """Distinct lines with is_blank and is_valid flags (blank lines never parse); only the flags are shuffled."""
+    flagged = parse.combined_layout(lines.select(*LINE_KEY, "value"))
     return flagged.select(
         *LINE_KEY, (~grammar.is_not_blank(F.col("value"))).alias("is_blank"), "is_valid"
-    )
+    ).distinct()
 
 
 def _accounting(flags: DataFrame, *group) -> DataFrame:
@@ -112,6 +112,18 @@ def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def corpus_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct User-Agent labelled by the large rule corpus, with its request count."""
+    t = Tables(spark, tables_dir)
+    classified = AgentRules.from_table(t.table("agent_corpus")).classify(_agent_counts(t))
+    return classified.select(
+        "user_agent",
+        L.os_label(F.col("os_family")).alias("os"),
+        L.unknown_label(F.col("browser_family")).alias("browser"),
+        "requests",
+    )
+
+
 def unmatched_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-Agents that no OS rule or no browser rule matches, with request counts, most frequent first."""
     t = Tables(spark, tables_dir)

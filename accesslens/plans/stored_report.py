@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import parse
@@ -12,6 +12,7 @@ from accesslens.operators.counts import accounting_from_counts, dimension_counts
 from accesslens.operators.dimensions import Enrichment, resolve
 from accesslens.operators.shares import shares
 from accesslens.plans.common import parsed_lines
+from accesslens.sources.lines import scan_log_files
 
 
 def write_report(
@@ -39,3 +40,13 @@ def write_report(
     shares(counts.where(F.col("dimension_position") > 0), top_n, other_label).write.mode("overwrite").parquet(f"{out_dir}/shares")
     parse.rejected_of(parsed).dropDuplicates(["source", "line_no"]).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/shares")
+
+
+def report_folder(spark: SparkSession, folder: str, out_dir: str, enrich: Enrichment, **options) -> DataFrame:
+    """`write_report` over all text files below a folder, with the line counts on every row.
+
+    `options` are those of `write_report`.  The counts are stored even when no line parses.
+    """
+    rows = write_report(scan_log_files(spark, folder), out_dir, enrich, **options)
+    counted = spark.read.parquet(f"{out_dir}/accounting").first()
+    return rows.select(*[F.lit(n).cast("bigint").alias(name) for name, n in counted.asDict().items()], *rows.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -47,11 +47,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
-def _root_prefix(root: str) -> str:
-    """The root as Spark writes it in a file's metadata path."""
-    if "://" in root or root.startswith("file:"):
-        return root.rstrip("/")
-    return "file:" + os.path.abspath(root).rstrip("/")
+def source_of_file(spark: SparkSession, root: str) -> Column:
+    """The path of the file a row was read from, relative to the folder `root`.
+
+    The folder is resolved as Spark resolves it, so a path without a scheme lies
+    in the cluster's default file system.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    prefix = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/") + "/"
+    file_path = F.col("_metadata.file_path")
+    return F.when(file_path.startswith(prefix), F.substr(file_path, F.lit(len(prefix) + 1))).otherwise(file_path)
 
 
 def scan_log_files(spark: SparkSession, root: str, file_glob: str = "*") -> DataFrame:
@@ -67,29 +72,24 @@ def scan_log_files(spark: SparkSession, root: str, file_glob: str = "*") -> Data
     row's number is its split's offset plus its place in the split.  Large
     files therefore stay split across tasks, and no task sees a whole file.
     """
-    prefix = _root_prefix(root)
     rows = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .text(root)
         .select(
-            F.col("_metadata.file_path").alias("file_path"),
+            source_of_file(spark, root).alias("source"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.make_valid_utf8("value").alias("value"),
         )
     )
-    splits = rows.groupBy("file_path", "block_start").agg(
+    splits = rows.groupBy("source", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("split_lines")
     )
-    in_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("source").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("split_lines").over(in_file), F.lit(0)))
-    relative = F.when(
-        F.col("file_path").startswith(prefix + "/"),
-        F.expr(f"substring(file_path, {len(prefix) + 2})"),
-    ).otherwise(F.col("file_path"))
-    return rows.join(splits, ["file_path", "block_start"]).select(
-        relative.alias("source"),
+    return rows.join(splits, ["source", "block_start"]).select(
+        "source",
         (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         F.col("value"),
     )
