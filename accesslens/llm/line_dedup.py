@@ -1,9 +1,10 @@
 """Fuzzy deduplication of lines by MinHash.
 
-A line is the set of its character shingles, one from the start of each word.
-Its signature holds the minima of that set under several hashes, and lines that
-agree on all minima of some band are candidates; the exact Jaccard similarity
-of their sets decides.  Linked lines form components, and the first line of
+A line's signature samples its character shingles at the start of each word and
+all along longer words, so that every character counts.  It holds the sample's
+minima under several hashes.  Lines that agree on all minima of some band are
+candidates; the exact Jaccard similarity of their complete character shingles
+decides.  Linked lines form components, and the first line of
 each component, by document and position, is the one to keep.
 
 Large groups of near-copies never turn into all their pairs.  In each band
@@ -29,8 +30,15 @@ SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 6, 3
 
-# One shingle per word, or per character in scripts written without spaces.
-AT_WORDS = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))(?:[\x21-\x{{24F}}]+|\S)"
+# One shingle per word, or per character in scripts written without spaces.  Past its first
+# shingle, a longer word gives one at each of some characters, and one where none of them comes
+# for a shingle's length: no part is skipped, and words that differ in length fall into step again.
+LATIN, STEPS = r"\x21-\x{24F}", "05aeAE/=-"
+SAMPLED = (
+    rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))"
+    rf"(?:(?<![{LATIN}])[{LATIN}]{{1,{SHINGLE}}}|[{LATIN}][{LATIN}&&[^{STEPS}]]{{0,{SHINGLE - 1}}}|\S)"
+)
+EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def bands(found: DataFrame) -> DataFrame:
     """Band buckets of every distinct line: (band, key_a, key_b)."""
     draw = random.Random(5)
     masks = [draw.getrandbits(32) - (1 << 31) for _ in range(BANDS * ROWS)]
-    shingles = found.select("key_a", "key_b", F.explode(F.regexp_extract_all("line", F.lit(AT_WORDS), F.lit(1))).alias("shingle"))
+    shingles = found.select("key_a", "key_b", F.explode(F.regexp_extract_all("line", F.lit(SAMPLED), F.lit(1))).alias("shingle"))
     hashed = shingles.select("key_a", "key_b", F.hash("shingle").alias("h"))
     minima = hashed.groupBy("key_a", "key_b").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
     buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
@@ -55,10 +63,10 @@ def bands(found: DataFrame) -> DataFrame:
 
 
 def similarity(a: Column, b: Column) -> Column:
-    """Exact Jaccard similarity of two lines' shingle sets."""
+    """Jaccard similarity of two lines' character shingles; a shorter line is one shingle."""
 
     def shingles(line: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(AT_WORDS), F.lit(1)))
+        return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1))))
 
     both = F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b")))
     shared = F.transform(both, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")))
