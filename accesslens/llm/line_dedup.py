@@ -7,11 +7,11 @@ candidates; the exact Jaccard similarity of their complete character shingles
 decides.  Linked lines form components, and the first line of
 each component, by document and position, is the one to keep.
 
-Large groups of near-copies never turn into all their pairs.  In each band
-bucket a line is compared with the bucket's leader.  Lines that resemble no
-leader are compared with two more lines of each of their buckets, picked
-differently in every band.  So the work grows with the lines, not with the
-square of a group, and a line with several near-copies meets many of them.
+Any two candidates that are similar end in one component, without comparing all
+pairs of a large group.  In each band bucket a line is first compared with the
+bucket's leader and two more lines; what is connected by then needs no further
+comparison.  Lines still apart from their leader are compared with every line of
+the bucket that shares one of their rarest shingles, as any similar line must.
 
 Everything is DataFrame expressions.
 """
@@ -62,12 +62,13 @@ def bands(found: DataFrame) -> DataFrame:
     return minima.select("key_a", "key_b", F.explode(F.array(*buckets)).alias("band"))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two lines' character shingles; a shorter line is one shingle."""
+def shingles(line: Column) -> Column:
+    """All character shingles of a line, each once; a shorter line is one shingle."""
+    return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1))))
 
-    def shingles(line: Column) -> Column:
-        return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1))))
 
+def similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two lines' character shingles."""
     both = F.array(F.struct(shingles(a).alias("a"), shingles(b).alias("b")))
     shared = F.transform(both, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("n"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")))
     return F.element_at(F.transform(shared, lambda s: s["n"] / (s["sum"] - s["n"])), 1)
@@ -80,7 +81,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def candidates(found: DataFrame) -> DataFrame:
-    """Distinct lines that share a band bucket with others: (key, leader, others), with two more lines of the bucket."""
+    """Distinct lines that share a band bucket with others: (band, key, leader, others), with two more lines of the bucket."""
     members = documents.stored(bands(found), "line-bands")
     turn = F.xxhash64("band", "key_a")
     leaders = members.groupBy("band").agg(
@@ -98,17 +99,52 @@ def candidates(found: DataFrame) -> DataFrame:
         return F.struct(F.col(f"{name}_a").alias("key_a"), F.col(f"{name}_b").alias("key_b"))
 
     shared = members.join(documents.sent_if_small(leaders), "band")
-    return documents.stored(shared.select(key("key").alias("key"), key("first").alias("leader"), F.array(key("low"), key("high")).alias("others")), "line-candidates")
+    return documents.stored(shared.select("band", key("key").alias("key"), key("first").alias("leader"), F.array(key("low"), key("high")).alias("others")), "line-candidates")
+
+
+def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lines of the buckets that are not yet one component: (band, key, own, odd).
+
+    `groups` has the component of each linked line, `own` here.  `odd` marks
+    lines in another component than their leader.  Leaders are left out, as they
+    have met every line of their bucket.
+    """
+    groups = documents.sent_if_small(groups)
+    placed = shared.where("key <> leader").join(groups.toDF("key", "own"), "key", "left").join(groups.toDF("leader", "lead"), "leader", "left")
+    placed = placed.select("band", "key", F.coalesce("own", "key").alias("own"), (F.coalesce("own", "key") != F.coalesce("lead", "leader")).alias("odd"))
+    placed = documents.stored(placed, "line-components")
+    split = placed.groupBy("band").agg(F.max("odd").alias("any"), F.min("own").alias("low"), F.max("own").alias("high")).where("any AND low < high")
+    return documents.stored(placed.join(split.select("band"), "band"), "lines-apart")
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each line, as many as it takes for similar lines to share one: (key, shingle).
+
+    Of n shingles a similar line has SIMILARITY * n or more, so it can't lack all
+    of the n - SIMILARITY * n + 1 that come first in an order common to all lines.
+    """
+    every = documents.stored(texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("shingle")), "line-shingles")
+    counted = every.join(every.groupBy("shingle").agg(F.count("*").alias("lines")), "shingle")
+    ordered = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("all"))
+    first = F.slice("all", F.lit(1), (F.size("all") - F.ceil(F.size("all") * SIMILARITY - 1e-6) + 1).cast("int"))
+    return ordered.select("key", F.explode(first).alias("s")).where("s.lines > 1").select("key", "s.shingle")
 
 
 def links(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between keys of similar lines; `texts` has (key, line)."""
-    pairs = shared.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    found = documents.stored(similar(pairs, texts), "line-links")
-    linked = found.select(F.col("a").alias("key")).unionAll(found.select(F.col("b").alias("key"))).distinct()
-    alone = shared.join(linked, "key", "left_anti").select("key", F.explode("others").alias("other")).where("key <> other")
-    more = alone.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    return found.unionAll(similar(more, texts))
+    """Links (a, b) between similar lines, enough to connect all candidates that are similar; `texts` has (key, line)."""
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    met = shared.select(F.col("key").alias("a"), F.explode(F.array_append("others", F.col("leader"))).alias("b"))
+    groups = documents.stored(connected_components(similar(pairs(met), texts)), "line-links")
+    rest = apart(shared, groups)
+    rare = documents.stored(rare_shingles(texts.join(rest.select("key").distinct(), "key")), "rare-shingles")
+    rest = rest.join(rare, "key")
+    odd = rest.where("odd").select("band", "shingle", F.col("key").alias("a"), F.col("own").alias("own_a"))
+    others = rest.select("band", "shingle", F.col("key").alias("b"), F.col("own").alias("own_b"))
+    more = pairs(odd.join(others, ["band", "shingle"]).where("own_a <> own_b"))
+    return groups.toDF("a", "b").unionAll(similar(more, texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
