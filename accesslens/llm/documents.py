@@ -92,6 +92,22 @@ def to_arrow(values, kind: str) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, ARROW_TYPES[kind])
 
 
+# Longest word taken as one, and how far its pieces overlap otherwise: one less than the longest n-gram.
+WORD_CHARS, OVERLAP = 60, 4
+
+
+def words(text: str) -> list[str]:
+    """Words between spaces; a longer run, as in scripts written without spaces, comes in consecutive pieces.
+
+    Pieces overlap so that every n-gram of the run lies in one of them.
+    """
+    found = text.split()
+    if len(text) <= WORD_CHARS or max(map(len, found), default=0) <= WORD_CHARS:
+        return found
+    step = WORD_CHARS - OVERLAP
+    return [w[i : i + WORD_CHARS] for w in found for i in range(0, max(len(w) - OVERLAP, 1), step)]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 

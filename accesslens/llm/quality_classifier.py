@@ -36,7 +36,7 @@ CACHED_WORDS = 200_000
 
 def grams(word: str) -> list[int]:
     """Buckets of a word's characters and character pairs, with its ends marked."""
-    w = f"\x02{word[:60]}\x03"
+    w = f"\x02{word}\x03"
     return [zlib.crc32(g.encode()) & (BUCKETS - 1) for g in [*w[1:-1], *(w[i : i + 2] for i in range(len(w) - 1))]]
 
 
@@ -71,7 +71,7 @@ class QualityModel:
         def score(texts: list[str | None]) -> np.ndarray:
             logits = np.full(len(texts), -30.0)
             for i, text in enumerate(texts):
-                if found := (text or "").split():
+                if found := documents.words(text or ""):
                     if len(words) > CACHED_WORDS:
                         words.clear()
                     logits[i] = sum(map(words.__getitem__, found)) / len(found) + self.stutter_weight * stutter(found) + self.bias
@@ -85,7 +85,7 @@ def features(texts: list[str]) -> np.ndarray:
     known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     rows = np.zeros((len(texts), BUCKETS + 1), np.float32)
     for row, text in zip(rows, texts, strict=True):
-        found = text.split()
+        found = documents.words(text)
         used, weights = [], []
         for w in found:
             if w not in known:

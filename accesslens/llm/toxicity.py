@@ -36,7 +36,7 @@ EDGES = re.compile(r"^\W+|\W+$")
 
 def subwords(word: str) -> list[int]:
     """Buckets of a word's character 3- to 5-grams, marked at both ends."""
-    w = f"<{word[:60]}>"
+    w = f"<{word}>"
     grams = [w[i : i + n] for n in (3, 4, 5) for i in range(len(w) - n + 1)] or [w]
     return [zlib.crc32(g.encode()) & (BUCKETS - 1) for g in grams]
 
@@ -55,7 +55,7 @@ class ToxicityModel:
         def score(texts: list[str | None]) -> np.ndarray:
             logits = np.zeros(len(texts))
             for i, text in enumerate(texts):
-                found = (text or "").lower().split()
+                found = documents.words((text or "").lower())
                 if len(words) > CACHED_WORDS:
                     words.clear()
                 logits[i] = best_passage(np.fromiter(map(words.__getitem__, found), np.float64, len(found)))[0]
@@ -100,7 +100,7 @@ def train(sample: list[tuple[str, int]], toxic_share: float, epochs: int = 8, se
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     index: dict[str, int] = {}
-    texts = [np.array([index.setdefault(EDGES.sub("", w), len(index)) for w in text.lower().split()], np.int64) for text, _ in sample]
+    texts = [np.array([index.setdefault(EDGES.sub("", w), len(index)) for w in documents.words(text.lower())], np.int64) for text, _ in sample]
     grams = [np.array(subwords(w)) for w in index]
     sizes = np.array([len(g) for g in grams] or [1])
     flat, starts = np.concatenate(grams), np.concatenate([[0], np.cumsum(sizes)[:-1]])
