@@ -2,7 +2,8 @@
 
 Each source owes the mix a number of words.  Its documents are dealt at random
 into blocks; whole passes over the blocks and a last, partial pass make up the
-quota, cut inside one block between documents.  A splitting tree then
+quota, cut inside one block between documents.  What that block leaves open is
+filled from the source's unused blocks until no document fits.  A splitting tree then
 divides the drawn blocks among output shards: each node halves its shards and
 draws how many blocks of every source go left, without replacement, which is a
 multivariate hypergeometric draw.  So every shard holds its exact number of
@@ -114,6 +115,26 @@ def fill_cut(rows: DataFrame, rounds: int = 8) -> DataFrame:
     return rows
 
 
+def fill_last_pass(rows: DataFrame) -> DataFrame:
+    """Mark as `fits` the documents that fill the words, `cut`, which each source's last pass lacks.
+
+    The blocks are tried in order, each time the first that has a document for
+    what is left, until no document of the source fits.
+    """
+    columns = [*rows.columns, "fits"]
+    rows = documents.stored(rows.withColumn("fits", F.lit(False)), "last-pass")
+    while True:
+        room = rows.groupBy("source_no").agg((F.max("cut") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))).alias("room"))
+        fitting = rows.join(room, "source_no").where("NOT fits AND size > 0 AND size <= room")
+        turns = documents.stored(fitting.groupBy("source_no").agg(F.min("block").alias("at"), F.max("room").alias("room")), "open-blocks")
+        if turns.isEmpty():
+            return rows
+        placed = rows.join(turns, "source_no", "left").withColumn("turn", F.coalesce(~F.col("fits") & (F.col("block") == F.col("at")), F.lit(False)))
+        filled = fill_cut(placed.where("turn").withColumn("lacking", F.col("cut")).withColumn("cut", F.col("room")))
+        filled = filled.drop("cut").withColumnRenamed("lacking", "cut")
+        rows = documents.stored(placed.where("NOT turn").select(*columns).unionAll(filled.select(*columns)), "last-pass")
+
+
 def drawn_documents(docs: DataFrame, shards: int = SHARDS, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """What the mix takes of every document: (doc_id, source, size, source_size, target, draws).
 
@@ -148,12 +169,16 @@ def drawn_documents(docs: DataFrame, shards: int = SHARDS, weights: tuple[int, .
     )
     drawn = documents.stored(drawn, "block-draws")
 
-    found = placed.join(drawn, ["source_no", "block"], "left")
+    # Documents that fill the last pass from later blocks go to the shard of the cut block.
+    cuts = drawn.where("cut IS NOT NULL").select("source_no", F.col("block").alias("cut_block"), "cut", F.element_at("draws", -1).alias("last_draw"))
+    found = placed.join(drawn.drop("cut"), ["source_no", "block"], "left").join(cuts, "source_no", "left")
     columns = ["doc_id", "source", "size", "source_size", "target"]
     nothing = F.expr("CAST(array() AS ARRAY<STRUCT<pass: INT, shard: INT>>)")
-    whole = found.where("cut IS NULL").select(*columns, F.coalesce("draws", nothing).alias("draws"))
-    cut = fill_cut(found.where("cut IS NOT NULL"))
-    cut = cut.select(*columns, F.when(F.col("fits"), F.col("draws")).otherwise(F.filter("draws", lambda d: d["pass"] <= F.col("passes"))).alias("draws"))
+    draws = F.coalesce("draws", nothing)
+    whole = found.where("cut IS NULL OR block < cut_block").select(*columns, draws.alias("draws"))
+    cut = found.where("block >= cut_block").withColumn("draws", F.filter(draws, lambda d: d["pass"] <= F.col("passes")))
+    cut = fill_last_pass(cut.select(*columns, "source_no", "block", "cut", "draws", "last_draw"))
+    cut = cut.select(*columns, F.when(F.col("fits"), F.array_append("draws", F.col("last_draw"))).otherwise(F.col("draws")).alias("draws"))
     return whole.unionAll(cut)
 
 
