@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library expects.  Instants are reported in UTC.
 SESSION_CONF = {
@@ -16,6 +16,9 @@ SESSION_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Folders that `stored` has written and not removed yet.
+_STORED: set[str] = set()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's session settings to an existing session."""
@@ -45,3 +48,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/accesslens/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Later steps start from the files, so a lost executor costs no recomputation
+    of what led to them, and Spark knows the table's real size when it plans joins.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    _STORED.add(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `stored` wrote in this process, once nothing reads it any more."""
+    path = getattr(table, "stored_at", None)
+    if path in _STORED:
+        _STORED.remove(path)
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
