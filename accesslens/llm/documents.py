@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from accesslens import session
+from accesslens.session import stored
+
+__all__ = ["fold_of", "free_name", "in_fold", "labelled_sample", "map_texts", "read", "sent_if_small", "stored", "words"]
 
 # Rows handled together inside one Arrow batch; keeps Python memory flat when texts are long.
 ROWS_AT_ONCE = 1000
@@ -108,17 +110,6 @@ def words(text: str) -> list[str]:
     return [w[i : i + WORD_CHARS] for w in found for i in range(0, max(len(w) - OVERLAP, 1), step)]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back.
-
-    Later steps start from the files, so a lost executor costs no recomputation
-    of what led to them, and Spark knows the table's real size when it plans joins.
-    """
-    path = session.new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Largest stored table that is sent to every executor: some tens of megabytes of keys.
 BROADCAST_ROWS = 500_000
 
