@@ -6,6 +6,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from accesslens.llm import documents
+from accesslens.session import discard
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select("node", F.col("to").alias("component")).unionAll(
                 edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
             )
-        before = state
+        before, done = state, edges
         edges = documents.stored(small_star(large_star(edges)), "links")
+        discard(done)
 
 
 def large_star(edges: DataFrame) -> DataFrame:

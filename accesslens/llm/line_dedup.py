@@ -1,17 +1,17 @@
 """Fuzzy deduplication of lines by MinHash.
 
-A line's signature samples its character shingles at the start of each word and
-all along longer words, so that every character counts.  It holds the sample's
-minima under several hashes.  Lines that agree on all minima of some band are
+A line's signature holds the minima of its character shingles under several hashes.
+Short lines take all their shingles; longer ones sample them at the start of each word
+and all along longer words.  Lines that agree on all minima of some band are
 candidates; the exact Jaccard similarity of their complete character shingles
 decides.  Linked lines form components, and the first line of
 each component, by document and position, is the one to keep.
 
 Any two candidates that are similar end in one component, without comparing all
 pairs of a large group.  In each band bucket a line is first compared with the
-bucket's leader and two more lines; what is connected by then needs no further
-comparison.  Lines still apart from their leader are compared with every line of
-the bucket that shares one of their rarest shingles, as any similar line must.
+bucket's most frequent line; what is connected by then needs no further comparison.
+Lines still apart from it are compared with the rest of the bucket by short sketches,
+which rule out most pairs without their texts and no similar one.
 
 Everything is DataFrame expressions.
 """
@@ -25,10 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from accesslens.llm import documents
 from accesslens.llm.components import connected_components
+from accesslens.session import discard
 
 SHINGLE = 10
 SIMILARITY = 0.8
 BANDS, ROWS = 6, 3
+# Characters up to which a line's signature takes all its shingles.  A little longer lines have both kinds of
+# signature, so that any two similar lines have one kind in common.
+SHORT = 100
+# Most lines of a bucket that are compared with one another by their sketches alone.
+CROWD = 1000
 
 # One shingle per word, or per character in scripts written without spaces.  Past its first
 # shingle, a longer word gives one at each of some characters, and one where none of them comes
@@ -52,14 +58,21 @@ def lines(docs: DataFrame) -> DataFrame:
 
 
 def bands(found: DataFrame) -> DataFrame:
-    """Band buckets of every distinct line: (band, key_a, key_b)."""
+    """Band buckets of every distinct line with its number of copies: (band, key_a, key_b, copies).
+
+    A line of at most SHINGLE characters has no near-copy and so no bucket.
+    """
     draw = random.Random(5)
     masks = [draw.getrandbits(32) - (1 << 31) for _ in range(BANDS * ROWS)]
-    shingles = found.select("key_a", "key_b", F.explode(F.regexp_extract_all("line", F.lit(SAMPLED), F.lit(1))).alias("shingle"))
-    hashed = shingles.select("key_a", "key_b", F.hash("shingle").alias("h"))
-    minima = hashed.groupBy("key_a", "key_b").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
-    buckets = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return minima.select("key_a", "key_b", F.explode(F.array(*buckets)).alias("band"))
+    length = F.length("line")
+    ways = F.when(length <= SHORT, F.array(F.lit(True))).when(length <= SHORT / SIMILARITY, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    sampled = found.where(length > SHINGLE).select("key_a", "key_b", "line", F.explode(ways).alias("whole"))
+    taken = F.when(F.col("whole"), F.regexp_extract_all("line", F.lit(EVERYWHERE), F.lit(1))).otherwise(F.regexp_extract_all("line", F.lit(SAMPLED), F.lit(1)))
+    hashed = sampled.select("key_a", "key_b", "whole", F.posexplode(taken).alias("at", "shingle"))
+    hashed = hashed.select("key_a", "key_b", "whole", (F.col("at") == 0).cast("bigint").alias("first"), F.hash("shingle").alias("h"))
+    minima = hashed.groupBy("key_a", "key_b", "whole").agg(F.sum("first").alias("copies"), *(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
+    buckets = [F.xxhash64(F.lit(b), "whole", *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
+    return minima.select("key_a", "key_b", "copies", F.explode(F.array(*buckets)).alias("band"))
 
 
 def shingles(line: Column) -> Column:
@@ -74,32 +87,60 @@ def similarity(a: Column, b: Column) -> Column:
     return F.element_at(F.transform(shared, lambda s: s["n"] / (s["sum"] - s["n"])), 1)
 
 
+def sketched(texts: DataFrame) -> DataFrame:
+    """Add each line's number of shingles, `n`, and the parities of their hashes over 256 places, `bits`.
+
+    Parities of two lines differ at no more places than there are shingles in only one
+    of them, so many differences rule out that the lines are similar.
+    """
+    hashed = texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
+    bit, word = F.expr("shiftleft(1L, CAST(h & 63 AS INT))"), F.col("h").bitwiseAND(F.lit(192))
+    parities = [F.bit_xor(F.when(word == i * 64, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}") for i in range(4)]
+    return texts.join(hashed.groupBy("key").agg(F.count("*").alias("n"), *parities), "key")
+
+
+def may_be_similar() -> Column:
+    """Whether sizes and parities of two sketched lines, with suffixes _a and _b, allow SIMILARITY."""
+    apart = sum((F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(4)), F.lit(0))
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (apart <= most) & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
+
+
+def side(texts: DataFrame, name: str) -> DataFrame:
+    """Columns of one side of a pair: the key under `name`, all else with it as suffix."""
+    return texts.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in texts.columns if c != "key"))
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line keys whose lines reach SIMILARITY."""
-    left, right = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
-    return pairs.join(left, "a").join(right, "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+    likely = pairs.join(side(texts.drop("line"), "a"), "a").join(side(texts.drop("line"), "b"), "b").where(may_be_similar()).select("a", "b")
+    lines_of = texts.select("key", "line")
+    return likely.join(side(lines_of, "a"), "a").join(side(lines_of, "b"), "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
 
 
 def candidates(found: DataFrame) -> DataFrame:
-    """Distinct lines that share a band bucket with others: (band, key, leader, others), with two more lines of the bucket."""
+    """Distinct lines that share a band bucket with others: (band, key, leader).
+
+    The leader is the line with most copies, as near-copies mostly derive from it.
+    """
     members = documents.stored(bands(found), "line-bands")
-    turn = F.xxhash64("band", "key_a")
+    rank = F.least("copies", F.lit(1 << 20)) * (1 << 40) + F.col("key_a").bitwiseAND(F.lit((1 << 40) - 1))
     leaders = members.groupBy("band").agg(
-        F.min("key_a").alias("first_a"),
-        F.min_by("key_b", "key_a").alias("first_b"),
-        F.max("key_a").alias("last_a"),
-        F.min_by("key_a", turn).alias("low_a"),
-        F.min_by("key_b", turn).alias("low_b"),
-        F.max_by("key_a", turn).alias("high_a"),
-        F.max_by("key_b", turn).alias("high_b"),
+        F.max_by("key_a", rank).alias("leader_a"),
+        F.max_by("key_b", rank).alias("leader_b"),
+        F.min("key_a").alias("low"),
+        F.max("key_a").alias("high"),
     )
-    leaders = documents.stored(leaders.where("first_a < last_a").drop("last_a"), "line-leaders")
+    leaders = documents.stored(leaders.where("low < high").drop("low", "high"), "line-leaders")
 
-    def key(name: str) -> Column:
-        return F.struct(F.col(f"{name}_a").alias("key_a"), F.col(f"{name}_b").alias("key_b"))
+    def key(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("key_a"), F.col(b).alias("key_b"))
 
-    shared = members.join(documents.sent_if_small(leaders), "band")
-    return documents.stored(shared.select("band", key("key").alias("key"), key("first").alias("leader"), F.array(key("low"), key("high")).alias("others")), "line-candidates")
+    shared = members.join(documents.sent_if_small(leaders), "band").select("band", key("key_a", "key_b").alias("key"), key("leader_a", "leader_b").alias("leader"))
+    shared = documents.stored(shared, "line-candidates")
+    discard(members)
+    discard(leaders)
+    return shared
 
 
 def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -130,24 +171,35 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     return ordered.select("key", F.explode(first).alias("s")).where("s.lines > 1").select("key", "s.shingle")
 
 
-def links(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between similar lines, enough to connect all candidates that are similar; `texts` has (key, line)."""
+def links(shared: DataFrame, texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) between similar lines, enough to connect all candidates that are similar; `texts` has (key, line).
+
+    Lines still apart are compared inside their bucket.  In a bucket with more than
+    `crowd` lines, only those that share a rare shingle meet.
+    """
 
     def pairs(rows: DataFrame) -> DataFrame:
         return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    met = shared.select(F.col("key").alias("a"), F.explode(F.array_append("others", F.col("leader"))).alias("b"))
+    texts = documents.stored(sketched(texts), "line-sketches")
+    met = shared.select(F.col("key").alias("a"), F.col("leader").alias("b"))
     groups = documents.stored(connected_components(similar(pairs(met), texts)), "line-links")
     rest = apart(shared, groups)
-    rare = documents.stored(rare_shingles(texts.join(rest.select("key").distinct(), "key")), "rare-shingles")
-    rest = rest.join(rare, "key")
-    odd = rest.where("odd").select("band", "shingle", F.col("key").alias("a"), F.col("own").alias("own_a"))
-    others = rest.select("band", "shingle", F.col("key").alias("b"), F.col("own").alias("own_b"))
-    more = pairs(odd.join(others, ["band", "shingle"]).where("own_a <> own_b"))
+    crowded = documents.stored(rest.groupBy("band").count().where(F.col("count") > crowd).select("band", F.lit(True).alias("crowded")), "crowded-buckets")
+    few = rest.join(crowded, "band", "left_anti").withColumn("shingle", F.lit(0).cast("bigint"))
+    if not crowded.isEmpty():
+        many = documents.stored(rest.join(crowded.select("band"), "band"), "crowded-lines")
+        few = few.unionByName(many.join(rare_shingles(texts.join(many.select("key").distinct(), "key")), "key").select(few.columns))
+    place = ["band", "shingle"]
+    sketches = texts.drop("line")
+    odd = few.where("odd").select(*place, F.col("key").alias("a"), F.col("own").alias("own_a")).join(side(sketches, "a"), "a")
+    others = few.select(*place, F.col("key").alias("b"), F.col("own").alias("own_b")).join(side(sketches, "b"), "b")
+    same = (odd["band"] == others["band"]) & (odd["shingle"] == others["shingle"])
+    more = pairs(odd.join(others, same & (F.col("own_a") != F.col("own_b")) & may_be_similar()).select("a", "b"))
     return groups.toDF("a", "b").unionAll(similar(more, texts))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every non-blank line with the line kept for it: (doc_id, line_no, keep_doc_id, keep_line_no, kept).
 
     A line without a near-copy keeps itself.  Null texts have no lines, and
@@ -160,7 +212,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     marked = found.join(documents.sent_if_small(wanted), key, "left")
     placed = documents.stored(marked.select("doc_id", "line_no", *key, F.when(F.col("wanted"), F.col("line")).alias("line")), "line-places")
     texts = placed.where("line IS NOT NULL").groupBy(*key).agg(F.min("line").alias("line")).select(F.struct(*key).alias("key"), "line")
-    groups = connected_components(links(shared, documents.stored(texts, "line-texts")))
+    groups = connected_components(links(shared, documents.stored(texts, "line-texts"), crowd))
     groups = documents.stored(groups.select("node.*", F.col("component.key_a").alias("group_a"), F.col("component.key_b").alias("group_b")), "line-groups")
 
     group = ["group_a", "group_b"]
@@ -189,7 +241,8 @@ def drop_repeated(docs: DataFrame) -> DataFrame:
     dropped = repeated_lines(docs).where(~F.col("kept")).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col(gone), i))
     text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(documents.stored(dropped, "dropped-lines"), "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    dropped = documents.sent_if_small(documents.stored(dropped, "dropped-lines"))
+    return docs.join(dropped, "doc_id", "left").withColumn("text", text).select(*docs.columns)
 
 
 def line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

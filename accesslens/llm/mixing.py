@@ -185,12 +185,13 @@ def drawn_documents(docs: DataFrame, shards: int = SHARDS, weights: tuple[int, .
 def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The mixed corpus: one row per drawn copy, with the columns of `docs`, dealt to shards and shuffled in each.
 
-    Partition i of the result is shard i.  Rows without an id are left out, as
-    they can't be told apart.
+    Partition i of the result is shard i.  Rows without an id are drawn alike,
+    as rows that share an id are.
     """
-    draws, copy = documents.free_name("draws", docs.columns), documents.free_name("copy", docs.columns)
-    drawn = drawn_documents(docs, shards).where(F.size("draws") > 0).select("doc_id", F.col("draws").alias(draws)).dropDuplicates(["doc_id"])
-    copies = docs.join(drawn, "doc_id").select(*docs.columns, F.explode(draws).alias(copy))
+    draws, copy, key = (documents.free_name(n, docs.columns) for n in ("draws", "copy", "drawn_id"))
+    drawn = drawn_documents(docs, shards).where(F.size("draws") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias(key), F.col("draws").alias(draws))
+    drawn = documents.sent_if_small(documents.stored(drawn, "drawn-documents"))
+    copies = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col(key))).select(*docs.columns, F.explode(draws).alias(copy))
     dealt = copies.repartitionById(shards, F.col(copy)["shard"])
     return dealt.sortWithinPartitions(F.xxhash64(F.lit(SEED), "doc_id", F.col(copy)["pass"])).select(*docs.columns)
 

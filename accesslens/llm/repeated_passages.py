@@ -35,12 +35,10 @@ SIDE = 5
 SLICE_BYTES = 4 << 20
 # Characters of text whose suffixes make one group: some ten megabytes of sampled suffixes.
 GROUP_CHARS = 32 << 20
-# Bytes of found places that are sent to every executor; more than that is joined by a shuffle.
-SENT_BYTES = 64 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
-ROW = "doc_id bigint, version bigint"
-GROUPED = f"bucket int, settled boolean, docs binary, versions binary, places binary, prefixes binary, around binary"
+GROUPED = "bucket int, settled boolean, docs binary, versions binary, places binary, values binary, around binary"
+FOUND = "doc_id bigint, version bigint, places binary, hits binary"
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -133,14 +131,14 @@ def runs(*keys: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts, [*starts, len(keys[0])][1:], strict=True))
 
 
-def grouped_rows(bucket: np.ndarray, settled: bool, docs, versions, places, prefixes, around) -> pa.RecordBatch:
-    """One row per bucket with the packed suffixes of that bucket."""
+def grouped_rows(bucket: np.ndarray, settled: bool, docs, versions, places, values, around) -> pa.RecordBatch:
+    """One row per bucket with the packed places of that bucket and their values: prefixes, or what was found."""
     order = np.argsort(bucket, kind="stable")
     rows = []
     for own in (order[a:b] for a, b in runs(bucket[order])):
-        rows.append((int(bucket[own[0]]), settled, packed(docs[own]), packed(versions[own]), packed(places[own]), prefixes[own].tobytes(), around[own].tobytes()))
+        rows.append((int(bucket[own[0]]), settled, packed(docs[own]), packed(versions[own]), packed(places[own]), values[own].tobytes(), around[own].tobytes()))
     kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
-    names = ["bucket", "settled", "docs", "versions", "places", "prefixes", "around"]
+    names = ["bucket", "settled", "docs", "versions", "places", "values", "around"]
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=names)
 
 
@@ -161,7 +159,6 @@ def by_row(docs: np.ndarray, versions: np.ndarray, places: np.ndarray, hits: np.
     )
 
 
-FOUND = f"{ROW}, places binary, hits binary"
 # Which of the windows around a place repeat, one bit for each number of words before the place.
 EVERY_WINDOW = (1 << (SIDE + 1)) - 1
 
@@ -202,7 +199,7 @@ def whole_windows(window: int, buckets: int) -> Callable:
         for part in slices(batches, 2):
             ids, versions = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             codes, owner = word_codes(part.column(2))
-            found = [np.unique(np.frombuffer(b"".join(p), np.uint32)) for p in part.column(3).to_pylist()]
+            found = [np.unique(np.frombuffer(p, np.uint32)) for p in part.column(3).to_pylist()]
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             place = np.concatenate(found)
             at = place + np.searchsorted(owner, row)
@@ -266,26 +263,38 @@ def deep_nodes(group: tuple[np.ndarray, ...]) -> np.ndarray:
     return result
 
 
-def in_groups(judge: Callable, whole: bool) -> Callable:
-    """Judge the suffixes of one bucket after the other; settled ones pass."""
+def in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[tuple], tuple[np.ndarray, ...]]]:
+    """The rows of one bucket after the other with their documents, versions and places; settled rows come one by one."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+    for (_, settled), group in groupby(rows, key=itemgetter(0, 1)):
+        for part in ([r] for r in group) if settled else [list(group)]:
+            yield settled, part, tuple(unpacked([r[i] for r in part], kind) for i, kind in ((2, np.int64), (3, np.int64), (4, np.uint32)))
+
+
+def in_groups(judge: Callable, whole: bool, buckets: int) -> Callable:
+    """Judge the suffixes of one bucket after the other; settled ones pass.  What is found is dealt by document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        for (_, settled), group in groupby(rows, key=itemgetter(0, 1)):
-            for part in ([r] for r in group) if settled else [list(group)]:
-                docs, versions, places = (unpacked([r[i] for r in part], kind) for i, kind in ((2, np.int64), (3, np.int64), (4, np.uint32)))
-                if settled:
-                    around = np.frombuffer(part[0][6], np.uint32).reshape(len(docs), -1)
-                    hits = np.full(len(docs), EVERY_WINDOW, np.uint8) if not whole else existing_windows(around)
-                else:
-                    prefixes = np.frombuffer(b"".join(r[5] for r in part), np.uint64)
-                    hits = judge((docs, prefixes, np.frombuffer(b"".join(r[6] for r in part), np.uint32).reshape(len(docs), -1)))
-                hit = hits > 0
-                yield by_row(docs[hit], versions[hit], places[hit], hits[hit])
+        for settled, part, (docs, versions, places) in in_buckets(batches):
+            around = np.frombuffer(b"".join(r[6] for r in part), np.uint32).reshape(len(docs), -1)
+            if settled:
+                hits = existing_windows(around) if whole else np.full(len(docs), EVERY_WINDOW, np.uint8)
+            else:
+                hits = judge((docs, np.frombuffer(b"".join(r[5] for r in part), np.uint64), around))
+            hit = np.flatnonzero(hits)
+            if len(hit):
+                to = (mixed((docs[hit] ^ versions[hit]).view(np.uint64)) >> np.uint64(32)).astype(np.int64) % buckets
+                yield grouped_rows(to, False, docs[hit], versions[hit], places[hit], hits[hit], np.zeros((len(hit), 0), np.uint32))
 
     return run
 
 
+def in_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that was found in each document, as one row."""
+    for _, part, row in in_buckets(batches):
+        yield by_row(*row, np.frombuffer(b"".join(r[5] for r in part), np.uint8))
+
+
 def existing_windows(around: np.ndarray) -> np.ndarray:
     """All windows that do not reach over an end of the text."""
     hits = np.zeros(len(around), np.uint8)
@@ -295,18 +304,14 @@ def existing_windows(around: np.ndarray) -> np.ndarray:
     return hits
 
 
-def found_by_row(suffixes: DataFrame, judge: Callable, whole: bool, name: str) -> DataFrame:
+def found_by_row(suffixes: DataFrame, judge: Callable, whole: bool, buckets: int, name: str) -> DataFrame:
     """Deal suffixes into their groups, judge them and collect what was found per document."""
-    dealt = suffixes.repartition("bucket").sortWithinPartitions("bucket", "settled")
-    found = dealt.mapInArrow(in_groups(judge, whole), FOUND)
-    collected = found.groupBy("doc_id", "version").agg(F.collect_list("places").alias("places"), F.collect_list("hits").alias("hits"))
-    return documents.stored(collected, name)
 
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket").sortWithinPartitions("bucket", "settled")
 
-def sent_if_light(found: DataFrame) -> DataFrame:
-    """Mark found places for broadcast if they are few megabytes; otherwise Spark shuffles both sides."""
-    size = F.aggregate("places", F.lit(0).cast("bigint"), lambda n, part: n + F.length(part) * 2 + 50)
-    return F.broadcast(found) if (found.agg(F.sum(size)).first()[0] or 0) <= SENT_BYTES else found
+    found = dealt(suffixes).mapInArrow(in_groups(judge, whole, buckets), GROUPED)
+    return documents.stored(dealt(found).mapInArrow(in_documents, FOUND), name)
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -317,17 +322,18 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS
-    first = found_by_row(texts.mapInArrow(short_prefixes(window, buckets), GROUPED), repeated_in, False, "repeated-prefixes")
-    marked = texts.join(sent_if_light(first.drop("hits")), ["doc_id", "version"])
-    return found_by_row(marked.mapInArrow(whole_windows(window, buckets), GROUPED), deep_nodes, True, "repeated-windows")
+    first = found_by_row(texts.mapInArrow(short_prefixes(window, buckets), GROUPED), repeated_in, False, buckets, "repeated-prefixes")
+    # Both sides are shuffled at any size: what is found grows with the corpus.
+    marked = texts.join(first.drop("hits").hint("merge"), ["doc_id", "version"])
+    return found_by_row(marked.mapInArrow(whole_windows(window, buckets), GROUPED), deep_nodes, True, buckets, "repeated-windows")
 
 
-def kept_words(text: bytes | None, places: list[bytes] | None, hits: list[bytes] | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
+def kept_words(text: bytes | None, places: bytes | None, hits: bytes | None, window: int = WINDOW) -> tuple[int, list[bytes]]:
     """Number of words of a text and those that no repeated window covers."""
     words = (text or b"").split()
     if not places:
         return len(words), words
-    at, found = np.frombuffer(b"".join(places), np.uint32).astype(np.int64), np.frombuffer(b"".join(hits), np.uint8)
+    at, found = np.frombuffer(places, np.uint32).astype(np.int64), np.frombuffer(hits, np.uint8)
     change = np.zeros(len(words) + 1, np.int64)
     for n in range(SIDE + 1):
         starts = at[(found >> n) & 1 == 1] - n
@@ -344,7 +350,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Rows without an id stay whole, and nothing is removed on their account.  Rows
     that share an id are no reason to remove from each other.
     """
-    found = sent_if_light(repeated_windows(docs, window)).withColumnRenamed("doc_id", "id")
+    found = repeated_windows(docs, window).withColumnRenamed("doc_id", "id").hint("merge")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version_"), F.col("text").cast("binary").alias("text"))
     joined = texts.join(found, (F.col("doc_id").cast("bigint") == F.col("id")) & (F.col("version_") == F.col("version")), "left").select("doc_id", "text", "places", "hits")
 

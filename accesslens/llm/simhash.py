@@ -155,6 +155,7 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     Rows that share an id count as one document.  Rows without an id stay.
     """
     repeats = near_duplicates(docs, shingle_words, max_bits).where("doc_id > component_id").select("doc_id")
+    repeats = documents.sent_if_small(documents.stored(repeats.distinct(), "near-duplicates"))
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

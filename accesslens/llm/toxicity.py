@@ -178,7 +178,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score stays under the threshold, with their columns unchanged."""
+    """The documents whose score stays under the threshold, with their columns unchanged.
+
+    A text without words is never toxic, whatever share of the labels is.
+    """
     name = documents.free_name("toxicity", docs.columns)
     scored = score(docs, fit(docs, labels), docs.columns, name)
-    return scored.where(F.col(name) < THRESHOLD).select(*docs.columns)
+    wordless = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return scored.where((F.col(name) < THRESHOLD) | wordless).select(*docs.columns)

@@ -49,7 +49,6 @@ def made_up(seed: int, count: int) -> list[tuple[int | None, str | None]]:
 @pytest.mark.parametrize(("seed", "window"), [(1, 13), (2, 13), (3, 9), (4, 20)])
 def test_matches_search_over_all_windows(spark, monkeypatch, seed, window):
     monkeypatch.setattr(repeated_passages, "GROUP_CHARS", 2000)
-    monkeypatch.setattr(repeated_passages, "SENT_BYTES", 0 if seed == 2 else 1 << 20)
     rows = made_up(seed, 150)
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA).repartition(3)
     found = repeated_passages.without_repeats(docs, window).collect()
