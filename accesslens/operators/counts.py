@@ -33,7 +33,8 @@ LINES_KEY = "lines"
 PARSED = "parsed"
 SKIPPED = "skipped"
 
-COUNT_COLUMNS = ["dimension_position", "dimension", "value", "count"]
+# Kind of the raw entries that hold the lines which do not parse.
+REJECTED = "rejected"
 
 
 def raw_counts(
@@ -42,9 +43,14 @@ def raw_counts(
     slices: Sequence[str] = (),
     with_lines: bool = True,
     where: Column | None = None,
+    with_rejected: bool = False,
 ) -> DataFrame:
     """Counts per (slices, kind, raw) from parsed lines, each (source, line_no) once.
 
+    With `with_rejected`, lines that do not parse are entries of their own with
+    their text as `raw` and a column `line` that has their source and line_no, so
+    one pass over the lines serves counts and rejected lines alike.
+
     Each line is first reduced to the few values the dimensions read (its
     validity, client address, User-Agent and directly computed labels) and
     de-duplicated on the line key with a hash aggregation; repeated
@@ -66,6 +72,8 @@ def raw_counts(
     for i, d in enumerate(direct):
         cols[f"_l{i}"] = F.when(valid, d.label().cast("string"))
     keys = [c for c in LINE_KEY if c in staged.columns]
+    if with_rejected:
+        cols["_text"] = F.when(~F.col("is_valid"), F.col("value"))
     once = staged.select(*slices, *keys, *[c.alias(n) for n, c in cols.items()]).distinct()
     entries = []
     if "_ip" in cols:
@@ -82,8 +90,15 @@ def raw_counts(
                 F.when(F.col("_valid"), F.lit(PARSED)).otherwise(F.lit(SKIPPED)).alias("raw"),
             )
         )
+    group = [*slices, "kind", "raw"]
+    if with_rejected:
+        nowhere = F.when(F.lit(False), F.struct(*keys))
+        entries = [e.withField("line", nowhere) for e in entries]
+        rejected = F.struct(F.lit(REJECTED).alias("kind"), F.col("_text").alias("raw"), F.struct(*keys).alias("line"))
+        entries.append(F.when(F.col("_text").isNotNull(), rejected))
+        group.append("line")
     exploded = once.select(*slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    return exploded.select(*slices, "e.kind", "e.raw").groupBy(*slices, "kind", "raw").agg(F.count(F.lit(1)).alias("count"))
+    return exploded.select(*slices, "e.*").groupBy(*group).agg(F.count(F.lit(1)).alias("count"))
 
 
 def labelled_counts(raw: DataFrame, dims: Sequence[Dimension], enrich: Enrichment, slices: Sequence[str] = ()) -> DataFrame:
@@ -129,10 +144,12 @@ def dimension_counts(
     With `with_lines`, rows of key `lines` (values parsed and skipped, with
     dimension_position 0) carry the line accounting of the same pass.
     """
-    raw = raw_counts(parsed, dims, slices, with_lines=True, where=where)
-    counted = labelled_counts(raw, dims, enrich, slices)
-    if not with_lines:
-        counted = counted.where(F.col("key") != LINES_KEY)
+    counts = placed_counts(labelled_counts(raw_counts(parsed, dims, slices, with_lines=True, where=where), dims, enrich, slices), dims, slices)
+    return counts if with_lines else counts.where(F.col("dimension") != LINES_KEY)
+
+
+def placed_counts(counted: DataFrame, dims: Sequence[Dimension], slices: Sequence[str] = ()) -> DataFrame:
+    """Labelled counts with the position and heading of their dimension."""
     key = F.col("key")
     return counted.select(
         *slices,
@@ -175,11 +192,12 @@ def accounting_from_counts(counts: DataFrame, slices: Sequence[str] = ()) -> Dat
 
 
 __all__ = [
-    "COUNT_COLUMNS",
     "LINES_KEY",
+    "REJECTED",
     "accounting_from_counts",
     "dimension_counts",
     "labelled_counts",
     "line_accounting",
+    "placed_counts",
     "raw_counts",
 ]

@@ -28,17 +28,6 @@ from pyspark.sql.window import Window
 
 from accesslens.functions.labels import OTHER
 
-SHARE_COLUMNS = [
-    "dimension_position",
-    "dimension",
-    "position",
-    "value",
-    "count",
-    "is_other",
-    "total",
-    "percentage",
-]
-
 HUNDREDTHS = 10000
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -19,8 +20,8 @@ from accesslens.sources.lines import LINE_KEY, read_table, spread_lines
 LOG_LINES = "log_lines"
 JSON_LINES = "json_lines"
 
-# Built geo indexes per (application, tables folder): the index depends only
-# on the fixed network table, so jobs of one session share it.
+# Built geo indexes per application and state of the network table, so that jobs
+# of one session share an index until the table is rewritten.
 _GEO_INDEXES: dict[tuple[str, str], GeoIndex] = {}
 
 
@@ -38,8 +39,17 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def fingerprint(self, *names: str) -> str:
+        """A name for the present contents of tables: it changes when one of them is rewritten."""
+        found = [self.tables_dir]
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.tables_dir}/{name}.parquet")
+            files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            found += [name, files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()]
+        return hashlib.sha256(repr(found).encode()).hexdigest()[:32]
+
     def geo(self) -> GeoIndex:
-        key = (self.spark.sparkContext.applicationId, self.tables_dir)
+        key = (self.spark.sparkContext.applicationId, self.fingerprint("geo_networks"))
         if key not in _GEO_INDEXES:
             _GEO_INDEXES[key] = GeoIndex.build(self.table("geo_networks").select("network", "country"))
         return _GEO_INDEXES[key]

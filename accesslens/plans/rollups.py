@@ -8,13 +8,13 @@ rank, fold and apportion only after merging.
 
 Incremental upkeep works in batches of deliveries.  Each batch stores
 
-* the keys of the lines it counted (`seen/batch=B/day=D`), so a line
-  delivered again in a later batch is not counted twice, and
+* which lines it counted, as ranges of line numbers per source
+  (`seen/batch=B/day=D`), so a line delivered again in a later batch is not
+  counted twice; what is stored grows with gaps in the deliveries, not with lines;
 * its own counts (`deltas/batch=B/day=D`).
 
-The rollup (`rollup/day=D`) of every day a batch touched is then rebuilt
-from that day's deltas.  Each write replaces exactly its own partitions, so
-rerunning a batch after a stop gives the same tables; nothing is appended.
+The rollup of every day a batch touched is then rebuilt from that day's deltas
+and replaced in the store of current days (see `rollup_store`).
 """
 
 from __future__ import annotations
@@ -23,20 +23,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.window import Window
 
 from accesslens.functions import labels as L
 from accesslens.operators import parse
-from accesslens.operators.counts import labelled_counts, raw_counts
-from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of, resolve
+from accesslens.operators.counts import labelled_counts, placed_counts, raw_counts
+from accesslens.operators.dimensions import Dimension, Enrichment, resolve
 from accesslens.operators.shares import shares
 from accesslens.plans.common import LOG_LINES, Tables
-from accesslens.session import new_work_dir
+from accesslens.plans.rollup_store import ROLLUP_SCHEMA, current_days, read_days, stored_table, write_days
+from accesslens.session import new_work_dir, shared_dir
 from accesslens.sources.lines import LINE_KEY
 
 ROLLUP_KEYS = ["country", "os", "browser", "method", "status"]
-ROLLUP_SCHEMA = "dimension string, value string, count bigint, day date"
-SEEN_SCHEMA = "source string, line_no bigint, batch bigint, day date"
+SEEN_SCHEMA = "source string, block bigint, first bigint, last bigint, batch bigint, day date"
+# Line numbers are compared inside blocks of this size, so that no source is one join key.
+BLOCK_LINES = 10_000
 
 
 def rollup_counts(
@@ -49,41 +51,48 @@ def rollup_counts(
     return counted.select("day", F.col("key").alias("dimension"), "value", F.col("count").cast("bigint").alias("count"))
 
 
-def write_rollup(counts: DataFrame, path: str) -> None:
-    """Store rollup rows partitioned by day; only the days present are replaced."""
-    (
-        counts.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def build_rollup(t: Tables) -> str:
+    """Path of the access logs' rollup; it is built where none is stored for the tables as they are now."""
+    inputs = t.fingerprint(LOG_LINES, "geo_networks", "agent_rules")
+    path = f"{shared_dir(t.spark)}/accesslens/daily-rollup/{inputs}"
+    if not current_days(t.spark, path)[1]:
+        dims = resolve(ROLLUP_KEYS)
+        write_days(rollup_counts(t.table(LOG_LINES), dims, t.enrichment(dims)), path, only=True)
+    return path
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rollup; no rows when nothing was counted yet."""
-    stored = _stored(spark, path, ROLLUP_SCHEMA)
-    rollup = spark.createDataFrame([], ROLLUP_SCHEMA) if stored is None else stored
-    return rollup.select("day", "dimension", "value", "count")
+def partial_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored per-day rollup of the access logs."""
+    return read_days(spark, build_rollup(Tables(spark, tables_dir)))
 
 
-def partial_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the per-day rollup of the access logs and return the stored rows."""
-    t = Tables(spark, tables_dir)
-    dims = resolve(ROLLUP_KEYS)
-    path = f"{new_work_dir(spark, 'partial_counts')}/rollup"
-    write_rollup(rollup_counts(t.table(LOG_LINES), dims, t.enrichment(dims)), path)
-    return read_rollup(spark, path)
+def uncounted(lines: DataFrame, state_dir: str, batch: int) -> DataFrame:
+    """The lines that no earlier batch has counted, with their day and block."""
+    block = F.floor(F.col("line_no") / BLOCK_LINES).cast("bigint")
+    keyed = lines.select(*LINE_KEY, "value", L.day_of_source(F.col("source")).alias("day"), block.alias("block"))
+    seen = stored_table(lines.sparkSession, f"{state_dir}/seen", SEEN_SCHEMA)
+    if seen is None:
+        return keyed
+    # Only the batch's own days are read back; a source without a date has the day null.
+    arrived = [r["day"] for r in keyed.select("day").distinct().collect()]
+    same_day = F.col("day").isin([d for d in arrived if d is not None]) | (F.col("day").isNull() & F.lit(None in arrived))
+    ranges = seen.where((F.col("batch") < batch) & same_day).select(F.col("source").alias("_source"), F.col("block").alias("_block"), "first", "last")
+    covers = (F.col("source") == F.col("_source")) & (F.col("block") == F.col("_block")) & F.col("line_no").between(F.col("first"), F.col("last"))
+    return keyed.join(ranges, covers, "left_anti")
+
 
+def line_ranges(keyed: DataFrame) -> DataFrame:
+    """Runs of consecutive line numbers: (source, block, first, last, day), cut at block borders."""
+    in_block = Window.partitionBy("source", "block").orderBy("line_no")
+    lines = keyed.select("source", "block", "day", "line_no").distinct()
+    runs = lines.withColumn("run", F.col("line_no") - F.row_number().over(in_block))
+    return runs.groupBy("source", "block", "day", "run").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).drop("run")
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing was stored there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolves the path now
-        return df
-    except AnalysisException:
-        return None
+
+def _replace_parts(rows: DataFrame, batch: int, path: str) -> None:
+    """Store what one batch adds, by batch and day; a rerun of the batch replaces it."""
+    parts = rows.withColumn("batch", F.lit(batch).cast("bigint")).repartition("day")
+    parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(path)
 
 
 def apply_batch(
@@ -100,41 +109,19 @@ def apply_batch(
     Lines already counted by an earlier batch are skipped; the days the
     remaining lines belong to are rebuilt from their deltas.  Rerunning the
     same batch replaces its own outputs, so a stop at any point is safe.
+    No text of the lines is stored.
     """
-    seen_path, deltas_path, rollup_path = f"{state_dir}/seen", f"{state_dir}/deltas", f"{state_dir}/rollup"
-    fresh = lines.select(*LINE_KEY, "value").dropDuplicates(LINE_KEY).withColumn("day", L.day_of_source(F.col("source")))
-    seen = _stored(spark, seen_path, SEEN_SCHEMA)
-    if seen is not None:
-        # Only the batch's own days are read back; a source without a date has the day null.
-        arrived = [r["day"] for r in fresh.select("day").distinct().collect()]
-        same_day = F.col("day").isin([d for d in arrived if d is not None]) | (F.col("day").isNull() & F.lit(None in arrived))
-        earlier = seen.where((F.col("batch") < batch) & same_day)
-        fresh = fresh.join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
-    # The batch's new lines feed three writes; cut the lineage once.
-    fresh = fresh.checkpoint()
-    (
-        fresh.select(*LINE_KEY, F.lit(batch).cast("bigint").alias("batch"), "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "day")
-        .parquet(seen_path)
-    )
-    delta = rollup_counts(fresh.drop("day"), dims, enrich, layout).withColumn("batch", F.lit(batch).cast("bigint"))
-    (
-        delta.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "day")
-        .parquet(deltas_path)
-    )
-    days = [r["day"] for r in fresh.select("day").distinct().collect()]
+    fresh = uncounted(lines, state_dir, batch)
+    _replace_parts(line_ranges(fresh), batch, f"{state_dir}/seen")
+    _replace_parts(rollup_counts(fresh.select(*LINE_KEY, "value"), dims, enrich, layout), batch, f"{state_dir}/deltas")
+    seen = stored_table(spark, f"{state_dir}/seen", SEEN_SCHEMA)
+    days = [] if seen is None else [r["day"] for r in seen.where(F.col("batch") == batch).select("day").distinct().collect()]
     if not days:
         return
-    all_deltas = spark.read.schema(ROLLUP_SCHEMA + ", batch bigint").parquet(deltas_path)
-    known = [d for d in days if d is not None]
-    touched = all_deltas.where(F.col("day").isin(known) | (F.col("day").isNull() & F.lit(None in days)))
+    deltas = spark.read.schema(ROLLUP_SCHEMA + ", batch bigint").parquet(f"{state_dir}/deltas")
+    touched = deltas.where(F.col("day").isin([d for d in days if d is not None]) | (F.col("day").isNull() & F.lit(None in days)))
     merged = touched.groupBy("day", "dimension", "value").agg(F.sum("count").cast("bigint").alias("count"))
-    write_rollup(merged.where(F.col("count") > 0), rollup_path)
+    write_days(merged.where(F.col("count") > 0), f"{state_dir}/rollup", rewritten=days)
 
 
 def rollup_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-18 00:00:00") -> DataFrame:
@@ -147,31 +134,17 @@ def rollup_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-1
     at = F.to_timestamp(F.lit(cutoff))
     apply_batch(spark, state_dir, 1, lines.where(F.col("ingested_at") < at), dims, enrich)
     apply_batch(spark, state_dir, 2, lines.where(F.col("ingested_at") >= at), dims, enrich)
-    return read_rollup(spark, f"{state_dir}/rollup")
-
+    return read_days(spark, f"{state_dir}/rollup")
 
-def merged_report(
-    rollup: DataFrame, dims: Sequence[Dimension], first_day: str, last_day: str, top_n: int | None = 3, other_label: str = "Other"
-) -> DataFrame:
-    """Shares of the days first_day..last_day of a stored rollup.
 
-    The day filter prunes partitions, so only the days in range are read.
-    """
-    keys = [d.key for d in dims]
-    in_range = rollup.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    summed = in_range.where(F.col("dimension").isin(*keys)).groupBy("dimension", "value").agg(
-        F.sum("count").cast("bigint").alias("count")
-    )
-    counts = summed.select(
-        position_of(dims, F.col("dimension")).alias("dimension_position"),
-        heading_of(dims, F.col("dimension")).alias("dimension"),
-        "value",
-        "count",
-    )
-    return shares(counts, top_n, other_label)
+def merged_report(rollup: DataFrame, dims: Sequence[Dimension], top_n: int | None = 3, other_label: str = "Other") -> DataFrame:
+    """Shares over all days of a rollup."""
+    wanted = rollup.where(F.col("dimension").isin([d.key for d in dims]))
+    counts = wanted.groupBy(F.col("dimension").alias("key"), "value").agg(F.sum("count").alias("count"))
+    return shares(placed_counts(counts, dims), top_n, other_label)
 
 
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report of 2024-03-11 to 2024-03-17, merged from the stored daily rollup."""
-    rollup = partial_counts_job(spark, tables_dir)
-    return merged_report(rollup, resolve(ROLLUP_KEYS), "2024-03-11", "2024-03-17", 3, "Other")
+    """The report of 2024-03-11 to 2024-03-17, merged from the stored daily rollup; only these days are read."""
+    path = build_rollup(Tables(spark, tables_dir))
+    return merged_report(read_days(spark, path, "2024-03-11", "2024-03-17"), resolve(ROLLUP_KEYS), 3, "Other")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import parse
-from accesslens.operators.counts import accounting_from_counts, dimension_counts
+from accesslens.operators.counts import REJECTED, accounting_from_counts, labelled_counts, placed_counts, raw_counts
 from accesslens.operators.dimensions import Enrichment, resolve
 from accesslens.operators.shares import shares
 from accesslens.plans.common import parsed_lines
+from accesslens.session import discard, stored
 from accesslens.sources.lines import scan_log_files
 
 
@@ -30,15 +31,21 @@ def write_report(
     `shares`, `accounting` (total, parsed and skipped lines) and `rejected`
     (the non-blank lines that do not parse).  `counts` holds the raw counts
     that shares and accounting are both derived from.
+
+    The lines are read and parsed once: counts per address, agent and label, and
+    the rejected lines, leave that pass as one table, which all outputs start from.
     """
     spark = lines.sparkSession
     dims = resolve(None if keys is None else list(keys))
     parsed = parsed_lines(lines, layout, dedupe=False)
-    dimension_counts(parsed, dims, enrich, with_lines=True).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    raw = stored(raw_counts(parsed, dims, with_rejected=True), "report-counts")
+    rejected = F.col("kind") == REJECTED
+    placed_counts(labelled_counts(raw.where(~rejected), dims, enrich), dims).write.mode("overwrite").parquet(f"{out_dir}/counts")
     counts = spark.read.parquet(f"{out_dir}/counts")
     accounting_from_counts(counts).write.mode("overwrite").parquet(f"{out_dir}/accounting")
     shares(counts.where(F.col("dimension_position") > 0), top_n, other_label).write.mode("overwrite").parquet(f"{out_dir}/shares")
-    parse.rejected_of(parsed).dropDuplicates(["source", "line_no"]).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    raw.where(rejected).select("line.*", F.col("raw").alias("value")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    discard(raw)
     return spark.read.parquet(f"{out_dir}/shares")
 
 

@@ -1,7 +1,7 @@
 """Share reports kept current while log lines stream in.
 
 Each micro-batch is counted into a stored daily rollup (see
-`accesslens.plans.rollups.apply_batch`).  The keys of all counted lines are
+`accesslens.plans.rollups.apply_batch`).  The ranges of counted lines are
 stored with it, so a line delivered again counts once however late it comes,
 and a late line is never dropped.  No streaming state grows in memory, and
 countries and agents are looked up once per distinct value in a batch.
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.operators import parse
-from accesslens.operators.counts import accounting_from_counts
-from accesslens.operators.dimensions import Dimension, Enrichment, heading_of, position_of
+from accesslens.operators.counts import accounting_from_counts, placed_counts
+from accesslens.operators.dimensions import Dimension, Enrichment
 from accesslens.operators.shares import shares
-from accesslens.plans.rollups import apply_batch, read_rollup
+from accesslens.plans.rollup_store import read_days
+from accesslens.plans.rollups import apply_batch
 
 LINES_SCHEMA = "source string, line_no bigint, value string, ingested_at timestamp"
 
@@ -40,19 +41,13 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 def running_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """(key, value, count) over all days of a stored rollup."""
-    rollup = read_rollup(spark, f"{state_dir}/rollup")
+    rollup = read_days(spark, f"{state_dir}/rollup")
     return rollup.groupBy(F.col("dimension").alias("key"), "value").agg(F.sum("count").alias("count"))
 
 
 def publish(counts: DataFrame, dims: Sequence[Dimension], out_dir: str) -> None:
     """Write the shares and line accounting of the counts so far (replacing the last)."""
-    key = F.col("key")
-    rows = counts.select(
-        F.coalesce(position_of(dims, key), F.lit(0)).alias("dimension_position"),
-        F.coalesce(heading_of(dims, key), key).alias("dimension"),
-        "value",
-        F.col("count").cast("bigint").alias("count"),
-    ).cache()
+    rows = placed_counts(counts, dims).cache()
     shares(rows.where("dimension_position > 0")).write.mode("overwrite").parquet(f"{out_dir}/shares")
     accounting_from_counts(rows).write.mode("overwrite").parquet(f"{out_dir}/accounting")
     rows.unpersist()
