@@ -54,7 +54,8 @@ def raw_counts(
     Each line is first reduced to the few values the dimensions read (its
     validity, client address, User-Agent and directly computed labels) and
     de-duplicated on the line key with a hash aggregation; repeated
-    deliveries carry the same text, so they reduce to the same row.
+    deliveries carry the same text, so they reduce to the same row.  Lines
+    without a number can't be told apart, so each of them counts.
 
     Only requests for which `where` holds are counted, and a request whose
     direct label is null is left out of that dimension.  Both conditions are
@@ -74,7 +75,9 @@ def raw_counts(
     keys = [c for c in LINE_KEY if c in staged.columns]
     if with_rejected:
         cols["_text"] = F.when(~F.col("is_valid"), F.col("value"))
-    once = staged.select(*slices, *keys, *[c.alias(n) for n, c in cols.items()]).distinct()
+    once = staged.select(*slices, *keys, *[c.alias(n) for n, c in cols.items()])
+    if keys == LINE_KEY:
+        once = once.distinct()
     entries = []
     if "_ip" in cols:
         entries.append(F.when(F.col("_valid"), F.struct(F.lit("ip").alias("kind"), F.col("_ip").alias("raw"))))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from accesslens.functions import address as A
 from accesslens.functions import labels as L
 from accesslens.operators.agents import AgentLookup, AgentRules
+from accesslens.operators.clients import ClientCountries
 from accesslens.operators.geo import GeoIndex
 
 DEFAULT_KEYS = ("country", "os", "browser")
@@ -69,14 +70,17 @@ BUILTIN: dict[str, Dimension] = {
 
 @dataclass
 class Enrichment:
-    """Lookup data that `ip` and `agent` dimensions need."""
+    """Lookup data that `ip` and `agent` dimensions need.
 
-    geo: GeoIndex | None = None
+    Countries come from geo networks or from the user's own list of clients.
+    """
+
+    geo: GeoIndex | ClientCountries | None = None
     agents: AgentRules | AgentLookup | None = None
 
     def add_country(self, df: DataFrame, ip_col: str = "ip") -> DataFrame:
         if self.geo is None:
-            raise ValueError("the country dimension needs geo networks")
+            raise ValueError("the country dimension needs geo networks or a client list")
         return self.geo.lookup(df, ip_col, "country")
 
     def add_families(self, df: DataFrame, ua_col: str = "user_agent") -> DataFrame:

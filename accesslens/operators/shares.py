@@ -16,6 +16,8 @@ requests.
 With a fixed integer N the top rows are selected with a window group limit
 (a per-task top-N before the shuffle) and the folded row is total minus the
 kept rows, so a dimension with millions of categories never sorts in one task.
+Where all categories of such a dimension are wanted, `rank_many_categories` and
+`many_exact_percentages` put them in order in many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from accesslens.functions.labels import OTHER
+from accesslens.operators.ordering import numbered
+from accesslens.session import stored
 
 HUNDREDTHS = 10000
 
@@ -139,6 +143,46 @@ def exact_percentages(rows: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _beside(rows: DataFrame, per_group: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each row with the values of its group, of which there are few."""
+    side = per_group.select(*(F.col(g).alias(f"_of_{i}") for i, g in enumerate(group)), *(c for c in per_group.columns if c not in group))
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{i}")) for i, g in enumerate(group)]
+    return rows.join(side, same).drop(*(f"_of_{i}" for i in range(len(group))))
+
+
+def rank_many_categories(counts: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
+    """`rank_categories` for dimensions of any size: many tasks share one dimension's order."""
+    return numbered(counts, [F.col("count").desc(), F.col("value").asc()], "position", "category-order", _group(slices))
+
+
+def many_exact_percentages(rows: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
+    """`exact_percentages` for dimensions of any size.
+
+    Sums are taken per group, and the rows that get one hundredth more are found
+    by their place among the remainders, which many tasks put in order.
+    """
+    group = _group(slices)
+    rows = stored(rows, "ranked-categories")
+    totals = rows.groupBy(*group).agg(F.sum("count").cast("bigint").alias("total"))
+    scaled, total = F.col("count").cast("decimal(33,0)") * HUNDREDTHS, F.when(F.col("total") > 0, F.col("total"))
+    staged = _beside(rows, totals, group).withColumn("_scaled", scaled).withColumn("_total", total)
+    staged = staged.withColumn("_units", F.expr("coalesce(_scaled div _total, 0)")).withColumn("_rem", F.expr("_scaled % _total")).drop("_scaled")
+    spare = staged.groupBy(*group).agg((HUNDREDTHS - F.sum("_units")).alias("_left"))
+    placed = numbered(staged, [F.col("_rem").desc(), F.col("position").asc()], "_place", "remainder-order", group)
+    more = F.when(F.col("_total").isNotNull() & (F.col("_place") <= F.col("_left")), 1).otherwise(0)
+    return _beside(placed, spare, group).select(
+        *slices,
+        F.col("dimension_position").cast("int").alias("dimension_position"),
+        "dimension",
+        "position",
+        "value",
+        "count",
+        "is_other",
+        "total",
+        ((F.col("_units") + more) / F.lit(100.0)).alias("percentage"),
+    )
+
+
 def shares(counts: DataFrame, top_n: int | Column | None = None, other_label: str | Column = OTHER, slices: Sequence[str] = ()) -> DataFrame:
     """Counted categories to ranked, folded, apportioned shares."""
     if isinstance(top_n, int):

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import labels as L
 from accesslens.operators import parse
-from accesslens.plans.common import LOG_LINES, Tables, parsed_lines
+from accesslens.operators.clients import ClientCountries
+from accesslens.operators.dimensions import Enrichment, resolve
+from accesslens.plans.common import LOG_LINES, Tables, parsed_lines, report_shares
 from accesslens.sources.lines import LINE_KEY
 
 PATHS_PER_HOST = 10
@@ -32,5 +34,11 @@ def custom_country_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's country from an exact list of clients; null when the client is not listed."""
     t = Tables(spark, tables_dir)
     requests = parse.requests_of(parsed_lines(t.table(LOG_LINES))).select(*LINE_KEY, "ip")
-    listed = t.table("client_countries").select(F.col("client").alias("ip"), "country")
-    return requests.join(listed, "ip", "left").select(*LINE_KEY, "ip", "country")
+    return ClientCountries(t.table("client_countries")).lookup(requests).select(*LINE_KEY, "ip", "country")
+
+
+def custom_country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country, OS and browser shares with countries from the user's own list of clients."""
+    t = Tables(spark, tables_dir)
+    enrich = Enrichment(ClientCountries(t.table("client_countries")), t.rules())
+    return report_shares(parsed_lines(t.table(LOG_LINES), dedupe=False), resolve(None), enrich)

@@ -15,7 +15,7 @@ from accesslens.functions import labels as L
 from accesslens.operators import parse
 from accesslens.operators.counts import dimension_counts, labelled_counts, raw_counts
 from accesslens.operators.dimensions import BUILTIN, Dimension, heading_of, position_of, resolve
-from accesslens.operators.shares import exact_percentages, fold_top_n, rank_categories, shares
+from accesslens.operators.shares import many_exact_percentages, rank_many_categories, shares, top_n_fixed
 from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines, report_shares, single_dimension_sql, folded_dimension_sql
 from accesslens.plans.stored_report import write_report
 from accesslens.session import new_work_dir
@@ -87,23 +87,22 @@ def dimension_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_categories_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dimensions' categories with their rank."""
-    return rank_categories(dimension_counts_report(spark, tables_dir)).select(
+    return rank_many_categories(dimension_counts_report(spark, tables_dir)).select(
         "dimension_position", "dimension", "value", "count", "position"
     )
 
 
 def top_n_other_report(spark: SparkSession, tables_dir: str, top_n: int = 3, other_label: str = "Other") -> DataFrame:
     """The five dimensions folded to their top N categories plus Other."""
-    ranked = rank_categories(dimension_counts_report(spark, tables_dir))
-    return fold_top_n(ranked, top_n, other_label).select(
+    return top_n_fixed(dimension_counts_report(spark, tables_dir), top_n, other_label).select(
         "dimension_position", "dimension", "position", "value", "count", "is_other"
     )
 
 
 def exact_percentages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dimensions, unfolded, with exact two-decimal shares."""
-    ranked = rank_categories(dimension_counts_report(spark, tables_dir))
-    return exact_percentages(ranked.withColumn("is_other", F.lit(False)))
+    ranked = rank_many_categories(dimension_counts_report(spark, tables_dir))
+    return many_exact_percentages(ranked.withColumn("is_other", F.lit(False)))
 
 
 # ---------------------------------------------------------------- one-dimension breakdowns

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions import labels as L
@@ -12,6 +12,11 @@ from accesslens.plans.common import LOG_LINES, Tables, parsed_lines
 PAUSE_SECONDS = 1800
 
 
+def client_of_request() -> Column:
+    """Digest of a request's address and User-Agent."""
+    return F.unhex(F.sha2(F.concat_ws(" ", "ip", "user_agent"), 256))
+
+
 def visits_of(requests: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     """(client, first, last, requests) per visit; first and last are Unix seconds.
 
@@ -24,8 +29,7 @@ def visits_of(requests: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     a third of the traffic then adds one row per slot and task, not one per request.
     """
     at = F.unix_seconds("timestamp")
-    client = F.unhex(F.sha2(F.concat_ws(" ", "ip", "user_agent"), 256))
-    timed = requests.where(F.col("timestamp").isNotNull()).select(client.alias("client"), at.alias("at"))
+    timed = requests.where(F.col("timestamp").isNotNull()).select(client_of_request().alias("client"), at.alias("at"))
     slots = timed.groupBy("client", F.floor(F.col("at") / pause).alias("slot")).agg(
         F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("requests")
     )
@@ -55,3 +59,15 @@ def daily_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("single_visits").alias("single_visits"),
         F.sum("seconds").alias("seconds"),
     )
+
+
+def returning_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the clients first seen in a week come back in each later one; weeks start on Monday."""
+    requests = parse.requests_of(parsed_lines(Tables(spark, tables_dir).table(LOG_LINES)))
+    week = F.trunc(L.utc_date(F.col("timestamp")), "week")
+    seen = requests.where(F.col("timestamp").isNotNull()).select(client_of_request().alias("client"), week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("client"))
+    active = seen.withColumn("first_week", first).groupBy("first_week", "week").agg(F.count("*").alias("active_clients"))
+    new = F.max(F.when(F.col("week") == F.col("first_week"), F.col("active_clients"))).over(Window.partitionBy("first_week"))
+    counted = active.withColumn("new_clients", new)
+    return counted.select("first_week", "week", "new_clients", "active_clients", (F.col("active_clients") / F.col("new_clients")).alias("return_rate"))

@@ -45,10 +45,10 @@ def running_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return rollup.groupBy(F.col("dimension").alias("key"), "value").agg(F.sum("count").alias("count"))
 
 
-def publish(counts: DataFrame, dims: Sequence[Dimension], out_dir: str) -> None:
+def publish(counts: DataFrame, dims: Sequence[Dimension], out_dir: str, top_n: int | None = None, other_label: str = "Other") -> None:
     """Write the shares and line accounting of the counts so far (replacing the last)."""
     rows = placed_counts(counts, dims).cache()
-    shares(rows.where("dimension_position > 0")).write.mode("overwrite").parquet(f"{out_dir}/shares")
+    shares(rows.where("dimension_position > 0"), top_n, other_label).write.mode("overwrite").parquet(f"{out_dir}/shares")
     accounting_from_counts(rows).write.mode("overwrite").parquet(f"{out_dir}/accounting")
     rows.unpersist()
 
