@@ -33,6 +33,8 @@ BANDS, ROWS = 6, 3
 # Characters up to which a line's signature takes all its shingles.  A little longer lines have both kinds of
 # signature, so that any two similar lines have one kind in common.
 SHORT = 100
+# 64-bit words of a line's sketch.
+WORDS = 16
 # Most lines of a bucket that are compared with one another by their sketches alone.
 CROWD = 1000
 
@@ -88,20 +90,20 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def sketched(texts: DataFrame) -> DataFrame:
-    """Add each line's number of shingles, `n`, and the parities of their hashes over 256 places, `bits`.
+    """Add each line's number of shingles, `n`, and the parities of their hashes over 1024 places, `bits`.
 
     Parities of two lines differ at no more places than there are shingles in only one
     of them, so many differences rule out that the lines are similar.
     """
     hashed = texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
-    bit, word = F.expr("shiftleft(1L, CAST(h & 63 AS INT))"), F.col("h").bitwiseAND(F.lit(192))
-    parities = [F.bit_xor(F.when(word == i * 64, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}") for i in range(4)]
+    bit, word = F.expr("shiftleft(1L, CAST(h & 63 AS INT))"), F.col("h").bitwiseAND(F.lit((WORDS - 1) * 64))
+    parities = [F.bit_xor(F.when(word == i * 64, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}") for i in range(WORDS)]
     return texts.join(hashed.groupBy("key").agg(F.count("*").alias("n"), *parities), "key")
 
 
 def may_be_similar() -> Column:
     """Whether sizes and parities of two sketched lines, with suffixes _a and _b, allow SIMILARITY."""
-    apart = sum((F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(4)), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(WORDS)), F.lit(0))
     most = (F.col("n_a") + F.col("n_b")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
     return (apart <= most) & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
 
@@ -155,7 +157,9 @@ def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     placed = placed.select("band", "key", F.coalesce("own", "key").alias("own"), (F.coalesce("own", "key") != F.coalesce("lead", "leader")).alias("odd"))
     placed = documents.stored(placed, "line-components")
     split = placed.groupBy("band").agg(F.max("odd").alias("any"), F.min("own").alias("low"), F.max("own").alias("high")).where("any AND low < high")
-    return documents.stored(placed.join(split.select("band"), "band"), "lines-apart")
+    left = documents.stored(placed.join(split.select("band"), "band"), "lines-apart")
+    discard(placed)
+    return left
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
