@@ -167,35 +167,6 @@ def network_of(family: Column, key: Column, length: Column) -> Column:
     return _mask(family, key, length)
 
 
-def _stepped(family, key, step: int) -> str | None:
-    if family is None or key is None or pd.isna(family):
-        return None
-    value = int(key, 16) + step
-    if value < 0 or value >= 1 << _BITS[int(family)]:
-        return None
-    return _hex(int(family), value)
-
-
-@pandas_udf(StringType())
-def _successor(family: pd.Series, key: pd.Series) -> pd.Series:
-    return pd.Series([_stepped(f, k, 1) for f, k in zip(family, key)], dtype="object")
-
-
-@pandas_udf(StringType())
-def _predecessor(family: pd.Series, key: pd.Series) -> pd.Series:
-    return pd.Series([_stepped(f, k, -1) for f, k in zip(family, key)], dtype="object")
-
-
-def successor(family: Column, key: Column) -> Column:
-    """key + 1 in its family; null after the last address."""
-    return _successor(family, key)
-
-
-def predecessor(family: Column, key: Column) -> Column:
-    """key - 1 in its family; null before the first address."""
-    return _predecessor(family, key)
-
-
 def _text(family, key) -> str | None:
     if family is None or key is None or pd.isna(family):
         return None

@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.dimensions import Dimension
 
-REPORT_SCHEMA = (
-    "source string, total_lines bigint, parsed_records bigint, skipped_lines bigint, "
-    "dimensions array<struct<name:string,total:bigint,"
-    "shares:array<struct<value:string,count:bigint,percentage:double>>>>"
-)
-
 
 def nested_report(
     accounting: DataFrame,

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions import address as A
 from accesslens.functions import labels as L
 from accesslens.operators import parse
 from accesslens.operators.counts import dimension_counts, labelled_counts, raw_counts
