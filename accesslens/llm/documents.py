@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql.types import StructField, StructType
 
 from accesslens.session import stored
 
-__all__ = ["fold_of", "free_name", "in_fold", "labelled_sample", "map_texts", "read", "sent_if_small", "stored", "words"]
+__all__ = ["fold_of", "free_name", "in_fold", "labelled_sample", "map_texts", "read", "sample_texts", "sent_if_small", "stored", "words"]
 
 # Rows handled together inside one Arrow batch; keeps Python memory flat when texts are long.
 ROWS_AT_ONCE = 1000
@@ -48,10 +49,12 @@ def map_texts(
 
     `start` runs once per task and returns a function from a list of values
     (null as None) to the new columns in `schema` order.  Only the columns in
-    `keep` are carried along, so nothing else is read or can clash.
+    `keep` are carried along; a new column whose name is among them gets
+    underscores added.
     """
     kept = docs.select(*keep).schema
     added = docs.sparkSession.createDataFrame([], schema).schema
+    names = [free_name(name, keep) for name in added.names]
     value_column = free_name("value", keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +65,11 @@ def map_texts(
                 columns = function(from_arrow(batch.column(len(keep))))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(keep)], *(to_arrow(columns[f.name], f.dataType.simpleString()) for f in added)],
-                    names=[*keep, *added.names],
+                    names=[*keep, *names],
                 )
 
-    fields = [*kept.fields, *added.fields]
-    return docs.select(*keep, (F.col(value) if isinstance(value, str) else value).alias(value_column)).mapInArrow(run, type(kept)(fields))
+    renamed = [StructField(name, f.dataType) for name, f in zip(names, added, strict=True)]
+    return docs.select(*keep, (F.col(value) if isinstance(value, str) else value).alias(value_column)).mapInArrow(run, StructType([*kept.fields, *renamed]))
 
 
 ARROW_TYPES = {
@@ -119,16 +122,28 @@ def sent_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
+def sample_texts(docs: DataFrame, chosen: DataFrame, group: str, max_chars: int) -> list[Row]:
+    """Whole texts (doc_id, text, group) of chosen documents (doc_id, group), within `max_chars` characters per group.
+
+    This bounds the text that reaches the driver.  Where a group has more, its
+    shorter texts are taken; it always keeps at least one.  Empty texts are left out.
+    """
+    sized = docs.select("doc_id", "text", F.length("text").alias("size")).where("size > 0")
+    sizes = sized.select("doc_id", "size").join(F.broadcast(chosen), "doc_id").groupBy(group, "doc_id", "size").agg((F.col("size") * F.count("*")).alias("chars"))
+    shortest_first = Window.partitionBy(group).orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = sizes.withColumn("so_far", F.sum("chars").over(shortest_first))
+    fitting = so_far.where((F.col("so_far") <= max_chars) | (F.col("so_far") == F.col("chars"))).select("doc_id", "size", group)
+    rows = sized.join(F.broadcast(fitting), ["doc_id", "size"]).select("doc_id", "text", group).collect()
+    return sorted(rows, key=lambda r: (r.doc_id, r.text))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, per_class: int, max_chars: int) -> list[tuple[str, int]]:
     """A bounded training sample: at most `per_class` texts with label 1 and as many with 0.
 
     Rows are chosen by a hash of their id among those that `allowed` admits.
-    Texts over `max_chars` characters are left out of training (never out of
-    scoring), so the driver holds a bounded amount of text.
+    The texts of a class hold at most `max_chars` characters together.
     """
     order = F.xxhash64("doc_id")
     usable = labels.where(F.col("doc_id").isNotNull() & allowed)
     chosen = [usable.where(F.col(label) == y).select("doc_id", F.lit(y).alias("y")).orderBy(order, "doc_id").limit(per_class) for y in (0, 1)]
-    short = docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-    rows = short.join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").select("doc_id", "text", "y").collect()
-    return [(r.text, r.y) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+    return [(r.text, r.y) for r in sample_texts(docs, chosen[0].unionAll(chosen[1]).distinct(), "y", max_chars)]

@@ -5,38 +5,48 @@ cut greedily into the longest phrases that occur in that text; the language
 that needs the fewest phrases per character wins (Ziv and Merhav, 1993).
 
 Only letters and spaces count; digits, marks and line breaks are passed over,
-since they say nothing about the language.
+since they say nothing about the language.  Text is read as UTF-8 bytes, so every
+script has a small alphabet.
 
 The automata are small transition tables, so a task parses thousands of text
-blocks at once with array look-ups, one character position at a time.
+blocks at once with array look-ups, one byte position at a time.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from accesslens.llm import documents
 
-# Characters of labelled text indexed per language, and rows they may come from.
-TRAINING_CHARS = 16_000
+# Bytes of labelled text indexed per language and in all, rows they may come from, and characters of these rows.
+TRAINING_BYTES = 16_000
+ALL_TRAINING_BYTES = 3_200_000
 TRAINING_ROWS = 60
-TRAINING_ROW_CHARS = 20_000
-MAX_LANGUAGES = 200
-# Most frequent letters told apart; all others end a phrase.
-ALPHABET = 60
-# Texts are parsed in blocks of this many characters, a phrase ending with its block.
+TRAINING_ROW_CHARS = 1_000_000
+# Texts are parsed in blocks of this many bytes, a phrase ending with its block.
 BLOCK = 256
 BLOCKS_AT_ONCE = 20_000
-LETTER = re.compile(r"[^\W\d_]")
-NOT_TEXT = re.compile(r"[^\w ]|[\d_]")
 UNKNOWN = "und"
 
 
+@lru_cache(1)
+def counted_characters() -> np.ndarray:
+    """Which code points count: letters and the space."""
+    return np.fromiter((chr(c).isalpha() or c == 32 for c in range(0x110000)), bool, 0x110000)
+
+
+def letters_of(text: str | None) -> bytes:
+    """Lower-case letters and spaces of a text in UTF-8; nothing if it has no letter."""
+    points = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
+    found = points[counted_characters()[points]].tobytes().decode("utf-32-le").encode()
+    return b"" if found.isspace() else found
+
+
 def suffix_automaton(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     """Transitions of the suffix automaton, one row per state; -1 where no substring goes on."""
     follow: list[dict[int, int]] = [{}]
@@ -70,39 +80,42 @@ def suffix_automaton(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     return table
 
 
-def parsing_table(symbols: np.ndarray, alphabet: int) -> np.ndarray:
+def parsing_table(sample: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     """Next state per state and symbol, with `~next` where a phrase ends before the symbol.
 
-    Symbol `alphabet` stands for any other letter and always ends a
-    phrase; symbol `alphabet + 1` is padding and changes nothing.
+    Also the symbol of each byte, and the number of symbols.  The last but one
+    stands for any byte that the sample lacks and always ends a phrase; the last
+    is padding, byte 0, and changes nothing.
     """
-    table = suffix_automaton(symbols, alphabet)
+    known = np.unique(np.frombuffer(sample, np.uint8))
+    symbol_of = np.full(256, len(known), np.uint8)
+    symbol_of[known] = np.arange(len(known))
+    symbol_of[0] = len(known) + 1
+    table = suffix_automaton(symbol_of[np.frombuffer(sample, np.uint8)], len(known))
     restart = np.maximum(table[0], 0)
     moves = np.where(table >= 0, table, ~restart[None, :])
     states = np.arange(len(table), dtype=np.int32)
-    return np.column_stack([moves, np.full(len(table), ~0, np.int32), states]).astype(np.int32)
+    whole = np.column_stack([moves, np.full(len(table), ~0, np.int32), states]).astype(np.int32)
+    return whole.ravel(), symbol_of, len(known) + 2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    languages: list[str]
-    alphabet: str
-    samples: list[np.ndarray]
+    """Labelled text of each language, as `letters_of` gives it."""
+
+    samples: dict[str, bytes]
 
     def predictor(self):
         """A function from a list of texts to (language, score) lists."""
-        width = len(self.alphabet) + 2
-        tables = [parsing_table(s, width - 2).ravel() for s in self.samples]
-        letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
-        to_symbol = np.where(letters, width - 2, width - 1).astype(np.uint8)
-        to_symbol[[ord(c) for c in self.alphabet]] = np.arange(width - 2)
+        languages = list(self.samples)
+        tables = [parsing_table(s) for s in self.samples.values()]
 
         def phrases(blocks: np.ndarray) -> np.ndarray:
-            """Phrases of each block (a column of symbols) in each language."""
+            """Phrases of each block (a column of bytes) in each language."""
             counts = np.ones((len(tables), blocks.shape[1]), np.int32)
-            for table, count in zip(tables, counts, strict=True):
+            for (table, symbol_of, width), count in zip(tables, counts, strict=True):
                 state = np.zeros(blocks.shape[1], np.int32)
-                for symbols in blocks:
+                for symbols in symbol_of[blocks]:
                     state = table[state * width + symbols]
                     ended = state >> 31  # -1 where a phrase ended
                     state ^= ended
@@ -110,30 +123,28 @@ class LanguageModel:
             return counts
 
         def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
-            lengths = np.array([len(t or "") for t in texts])
+            counted = [letters_of(t) for t in texts]
+            lengths = np.array([len(c) for c in counted], np.int64)
             blocks = -(-lengths // BLOCK)
             starts = np.concatenate([[0], np.cumsum(blocks)])
             total = np.zeros((len(tables), len(texts)))
             owner = np.repeat(np.arange(len(texts)), blocks)
-            padded = np.full(starts[-1] * BLOCK, width - 1, np.uint8)
-            for text, at, n in zip(texts, starts, lengths, strict=False):
-                if n:
-                    points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)[:n]
-                    padded[at * BLOCK : at * BLOCK + len(points)] = to_symbol[points]
+            padded = np.zeros(starts[-1] * BLOCK, np.uint8)
+            for own, at in zip(counted, starts, strict=False):
+                padded[at * BLOCK : at * BLOCK + len(own)] = np.frombuffer(own, np.uint8)
             padded = padded.reshape(-1, BLOCK)
             for at in range(0, len(padded), BLOCKS_AT_ONCE):
                 found = phrases(np.ascontiguousarray(padded[at : at + BLOCKS_AT_ONCE].T))
                 for sums, own in zip(total, found, strict=True):
                     np.add.at(sums, owner[at : at + BLOCKS_AT_ONCE], own)
-            rate = total / np.maximum(lengths, 1)
             named, scores = [], []
-            for text, own in zip(texts, rate.T, strict=True):
-                if not tables or not LETTER.search(text or ""):
+            for letters, own in zip(counted, total.T, strict=True):
+                if not tables or not letters:
                     named.append(UNKNOWN)
                     scores.append(0.0)
                 else:
                     best = int(own.argmin())
-                    named.append(self.languages[best])
+                    named.append(languages[best])
                     others = np.delete(own, best)
                     scores.append(float(1 - own[best] / others.min()) if len(others) else 1.0)
             return named, scores
@@ -142,34 +153,21 @@ class LanguageModel:
 
 
 def train(texts: dict[str, list[str]]) -> LanguageModel:
-    """Index up to TRAINING_CHARS characters of each language, from the given texts in turn."""
-    joined = {name: NOT_TEXT.sub("", " ".join(rows).lower())[:TRAINING_CHARS] for name, rows in sorted(texts.items())}
-    points = np.frombuffer("".join(joined.values()).encode("utf-32-le"), np.uint32)
-    found, counts = np.unique(points, return_counts=True)
-    alphabet = "".join(chr(c) for c in sorted(found[np.argsort(-counts, kind="stable")][:ALPHABET]))
-    place = {c: i for i, c in enumerate(alphabet)}
-    samples = [np.array([place[c] for c in text if c in place], np.int32) for text in joined.values()]
-    return LanguageModel(list(joined), alphabet, samples)
+    """Index up to TRAINING_BYTES of each language; less of each when they are many, so that a task holds them all."""
+    share = min(TRAINING_BYTES, ALL_TRAINING_BYTES // max(len(texts), 1))
+    joined = {name: b" ".join(filter(None, map(letters_of, rows)))[:share] for name, rows in sorted(texts.items())}
+    return LanguageModel({name: sample for name, sample in joined.items() if sample})
 
 
 def fit(docs: DataFrame, folds: int = 4, held_out_fold: int = 2) -> LanguageModel:
-    """Train on a bounded sample of labelled documents per language, outside the held-out fold."""
-    usable = docs.where(
-        F.col("lang").isNotNull()
-        & (documents.fold_of(F.col("doc_id"), folds) != held_out_fold)
-        & F.length("text").between(200, TRAINING_ROW_CHARS)
-    )
-    languages = [r.lang for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    ids = usable.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """Train on a bounded sample of labelled documents of every language, outside the held-out fold."""
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & (documents.fold_of(F.col("doc_id"), folds) != held_out_fold))
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = usable.select("doc_id", "lang", F.row_number().over(by_hash).alias("place"))
+    chosen = ranked.where(F.col("place") <= TRAINING_ROWS).select("doc_id", "lang").distinct()
     texts: dict[str, list[str]] = {}
-    if languages:
-        chosen = None
-        for name in languages:
-            own = ids.where(F.col("lang") == name).limit(TRAINING_ROWS)
-            chosen = own if chosen is None else chosen.unionAll(own)
-        rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-        for r in sorted(rows, key=lambda r: (r.lang, r.doc_id)):
-            texts.setdefault(r.lang, []).append(r.text)
+    for r in documents.sample_texts(docs.select("doc_id", "text"), chosen, "lang", TRAINING_ROW_CHARS):
+        texts.setdefault(r.lang, []).append(r.text)
     return train(texts)
 
 

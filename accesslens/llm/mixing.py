@@ -12,7 +12,7 @@ only block counts, never documents, pass through the tree.  Inside a shard
 documents are shuffled by a hash.
 
 Everything is DataFrame expressions.  Choices follow from hashes of the ids,
-so reruns agree.  Sources are expected to number thousands, not millions.
+so reruns agree.  Sources may number a hundred thousand, not millions.
 """
 
 from __future__ import annotations
@@ -26,26 +26,34 @@ from accesslens.llm import documents
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
+# Fewest output shards, and words in each before there are more.
 SHARDS = 64
+SHARD_WORDS = 250_000_000
 BLOCK_WORDS = 50_000
 MAX_BLOCKS = 4096
 SEED = 20_11
+PIECE = 250
 
 # How many blocks of each source in `quotas` go to the left half of a node: one block after
 # the other goes left with probability (open places on the left) / (blocks still waiting).
+# Sources are taken in pieces, since adding to an array copies it.
 LEFT_QUOTAS = f"""
-aggregate(
-  quotas,
-  named_struct('open', room, 'waiting', total, 'taken', CAST(array() AS ARRAY<BIGINT>)),
-  (node, quota) -> aggregate(
-    array_repeat(0, CAST(quota AS INT)),
-    named_struct('open', node.open, 'waiting', node.waiting, 'taken', 0L),
-    (draw, _) -> named_struct(
-      'open', draw.open - IF(pmod(xxhash64({SEED}, shard, width, draw.waiting), draw.waiting) < draw.open, 1L, 0L),
-      'waiting', draw.waiting - 1L,
-      'taken', draw.taken + IF(pmod(xxhash64({SEED}, shard, width, draw.waiting), draw.waiting) < draw.open, 1L, 0L)),
-    draw -> named_struct('open', draw.open, 'waiting', draw.waiting, 'taken', array_append(node.taken, draw.taken))),
-  node -> node.taken)
+flatten(aggregate(
+  transform(sequence(0, size(quotas) div {PIECE}), i -> slice(quotas, i * {PIECE} + 1, {PIECE})),
+  named_struct('open', room, 'waiting', total, 'pieces', CAST(array() AS ARRAY<ARRAY<BIGINT>>)),
+  (nodes, piece) -> aggregate(
+    piece,
+    named_struct('open', nodes.open, 'waiting', nodes.waiting, 'taken', CAST(array() AS ARRAY<BIGINT>)),
+    (node, quota) -> aggregate(
+      array_repeat(0, CAST(quota AS INT)),
+      named_struct('open', node.open, 'waiting', node.waiting, 'taken', 0L),
+      (draw, _) -> named_struct(
+        'open', draw.open - IF(pmod(xxhash64({SEED}, shard, width, draw.waiting), draw.waiting) < draw.open, 1L, 0L),
+        'waiting', draw.waiting - 1L,
+        'taken', draw.taken + IF(pmod(xxhash64({SEED}, shard, width, draw.waiting), draw.waiting) < draw.open, 1L, 0L)),
+      draw -> named_struct('open', draw.open, 'waiting', draw.waiting, 'taken', array_append(node.taken, draw.taken))),
+    node -> named_struct('open', node.open, 'waiting', node.waiting, 'pieces', array_append(nodes.pieces, node.taken))),
+  nodes -> nodes.pieces))
 """
 
 
@@ -73,10 +81,10 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_pas
         .withColumn("ceiling", F.lit(float(max_passes)) * F.col("source_size"))
     )
     order = Window.orderBy(F.col("ceiling") / F.col("weight"), "source_no")
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = Window.partitionBy()
+    before, whole = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     words_left = F.sum("source_size").over(whole) - F.coalesce(F.sum("ceiling").over(before), F.lit(0.0))
-    levelled = named.withColumn("level", words_left / F.sum("weight").over(after))
+    weights_left = F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
+    levelled = named.withColumn("level", words_left / weights_left)
     target = F.least("ceiling", F.col("weight") * F.max("level").over(whole))
     return levelled.select("source", "source_no", "source_size", target.alias("target"))
 
@@ -135,16 +143,22 @@ def fill_last_pass(rows: DataFrame) -> DataFrame:
         rows = documents.stored(placed.where("NOT turn").select(*columns).unionAll(filled.select(*columns)), "last-pass")
 
 
-def drawn_documents(docs: DataFrame, shards: int = SHARDS, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+def shards_for(words: int) -> int:
+    """Shards for a corpus of so many words: a power of two that grows with it."""
+    return max(SHARDS, 1 << (words // SHARD_WORDS).bit_length())
+
+
+def drawn_documents(docs: DataFrame, shards: int | None = None, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """What the mix takes of every document: (doc_id, source, size, source_size, target, draws).
 
     `draws` lists (pass, shard) once per copy in the mix and is empty for
-    documents left out.  A document's size is its number of words; a null text
+    documents left out.  Without `shards`, their number follows from the words.  A document's size is its number of words; a null text
     has none.  Rows that share an id are drawn alike or, at the cut, one by one.
     """
     sized = documents.stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    shards = shards or shards_for(sized.agg(F.sum("size")).first()[0] or 0)
     sources = source_targets(sized, weights, max_passes)
-    blocks = F.greatest(F.lit(1), F.least(F.lit(MAX_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS)))
+    blocks = F.greatest(F.lit(1), F.least(F.lit(max(MAX_BLOCKS, 4 * shards)), F.ceil(F.col("source_size") / BLOCK_WORDS)))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.withColumn("n_blocks", blocks).withColumn("passes", passes.cast("int"))
     sources = documents.stored(sources.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")).withColumnRenamed("source", "name"), "source-targets")
@@ -182,7 +196,7 @@ def drawn_documents(docs: DataFrame, shards: int = SHARDS, weights: tuple[int, .
     return whole.unionAll(cut)
 
 
-def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None) -> DataFrame:
     """The mixed corpus: one row per drawn copy, with the columns of `docs`, dealt to shards and shuffled in each.
 
     Partition i of the result is shard i.  Rows without an id are drawn alike,
@@ -190,7 +204,10 @@ def mix(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     draws, copy, key = (documents.free_name(n, docs.columns) for n in ("draws", "copy", "drawn_id"))
     drawn = drawn_documents(docs, shards).where(F.size("draws") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias(key), F.col("draws").alias(draws))
-    drawn = documents.sent_if_small(documents.stored(drawn, "drawn-documents"))
+    drawn = documents.stored(drawn, "drawn-documents")
+    last = drawn.select(F.explode(F.col(draws)["shard"]).alias("shard")).agg(F.max("shard")).first()[0]
+    shards = 1 if last is None else last + 1
+    drawn = documents.sent_if_small(drawn)
     copies = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col(key))).select(*docs.columns, F.explode(draws).alias(copy))
     dealt = copies.repartitionById(shards, F.col(copy)["shard"])
     return dealt.sortWithinPartitions(F.xxhash64(F.lit(SEED), "doc_id", F.col(copy)["pass"])).select(*docs.columns)

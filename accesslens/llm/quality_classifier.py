@@ -29,7 +29,8 @@ BUCKETS = 1 << 11
 N_GRAM_SCALE = 12.0
 POSITIVES = 1500
 UNLABELLED = 3000
-SAMPLE_MAX_CHARS = 10_000
+# Characters of all trusted texts together, and of all unlabelled ones.
+SAMPLE_CHARS = 20_000_000
 THRESHOLD = 0.3
 CACHED_WORDS = 200_000
 
@@ -167,13 +168,10 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int =
     """Train on a bounded sample: trusted positives outside the held-out fold, and documents as they come."""
     trusted = labels.where((F.col("quality") == 1) & (documents.fold_of(F.col("doc_id"), folds) != held_out_fold))
     order = F.xxhash64("doc_id")
-    short = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_MAX_CHARS))
-    chosen = trusted.select("doc_id").orderBy(order, "doc_id").limit(POSITIVES)
-    positives = short.join(F.broadcast(chosen), "doc_id").collect()
-    ids = docs.select("doc_id").orderBy(order, "doc_id").limit(UNLABELLED)
-    unlabelled = short.join(F.broadcast(ids), "doc_id").collect()
-    texts = [[r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text))] for rows in (positives, unlabelled)]
-    return train(*texts)
+    chosen = trusted.select("doc_id", F.lit(1).alias("trusted")).orderBy(order, "doc_id").limit(POSITIVES)
+    as_they_come = docs.where("doc_id IS NOT NULL").select("doc_id", F.lit(0).alias("trusted")).orderBy(order, "doc_id").limit(UNLABELLED)
+    rows = documents.sample_texts(docs, chosen.unionAll(as_they_come).distinct(), "trusted", SAMPLE_CHARS)
+    return train([r.text for r in rows if r.trusted], [r.text for r in rows if not r.trusted])
 
 
 def score(docs: DataFrame, model: QualityModel, keep: list[str], name: str = "score") -> DataFrame:

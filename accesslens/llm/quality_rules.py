@@ -31,7 +31,8 @@ BINS = 32
 LEARNING_RATE = 0.2
 MIN_LEAF = 5
 SAMPLE_PER_CLASS = 2000
-SAMPLE_MAX_CHARS = 20_000
+# Characters of all training texts of a class together.
+SAMPLE_CHARS = 20_000_000
 # Documents whose probability of being good lies under this are dropped.
 THRESHOLD = 0.3
 
@@ -185,7 +186,7 @@ def flatten(roots: list[int], nodes: list[list[float]], base: float) -> Trees:
 def fit(docs: DataFrame, labels: DataFrame) -> Trees:
     """Train on a bounded sample of labelled documents."""
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    sample = documents.labelled_sample(docs, labels, "quality", F.lit(True), SAMPLE_PER_CLASS, SAMPLE_MAX_CHARS)
+    sample = documents.labelled_sample(docs, labels, "quality", F.lit(True), SAMPLE_PER_CLASS, SAMPLE_CHARS)
     counts = np.array([statistics(text) for text, _ in sample] or np.zeros((0, len(STATISTICS))), np.int64)
     return train(features(counts), np.array([y for _, y in sample]), 0.5 if share is None else share)
 

@@ -1,6 +1,6 @@
 """Secrets in text: known formats by pattern, unknown ones by how random they look.
 
-Long tokens that mix letters and digits go through a battery of tests for
+Long tokens with letters in them go through a battery of tests for
 randomness, against the alphabet of their apparent encoding: uniform use of
 the alphabet (chi-squared), runs of its upper and lower half, and correlation
 of neighbours.  Machine-made keys pass; file names, identifiers and numbers
@@ -8,8 +8,9 @@ written in words don't.
 
 A token is dismissed when randomness is rejected for it.  The Benjamini-
 Hochberg procedure sets the limit over the whole corpus, for each class of
-length on its own because short tokens are harder to reject: of the tokens
-dismissed, only a small known share is expected to be truly random.
+length on its own because short tokens are harder to reject, and for tokens
+without a digit apart, most of which are names: of the tokens dismissed, only
+a small known share is expected to be truly random.
 
 Everything is DataFrame expressions.  Spans count code points, end exclusive.
 """
@@ -44,6 +45,15 @@ LONGEST_CLASS = 12
 STEPS, LOWEST = 20, 300
 
 SPAN = "STRUCT<start: INT, end: INT, token: STRING>"
+# Matches placed at a time: adding to an array copies it, so long lists are built in pieces.
+PIECE = 200
+# Two letters or digits, one of them a letter; rulers and plain numbers have none.
+NAMELIKE = "[A-Za-z].*[0-9A-Za-z]|[0-9].*[A-Za-z]"
+
+
+def in_pieces(items: Column) -> Column:
+    """An array cut into arrays of PIECE items."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / PIECE).cast("int")), lambda i: F.slice(items, i * PIECE + 1, F.lit(PIECE)))
 
 
 def matches(text: Column, pattern: str, possible: Column) -> Column:
@@ -54,7 +64,8 @@ def matches(text: Column, pattern: str, possible: Column) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS ARRAY<{SPAN}>)").alias("spans"))
+    none = F.expr(f"CAST(array() AS ARRAY<{SPAN}>)")
+    start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS ARRAY<ARRAY<{SPAN}>>)").alias("pieces"))
 
     def add(state: Column, item: Column) -> Column:
         begin = state["at"] + item["gap"]
@@ -62,8 +73,17 @@ def matches(text: Column, pattern: str, possible: Column) -> Column:
         return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(begin.alias("start"), end.alias("end"), item["token"].alias("token"))).alias("spans"))
 
     pairs = F.filter(F.arrays_zip(between.alias("gap"), found.alias("token")), lambda p: p["token"].isNotNull())
-    spans = F.aggregate(pairs, start, add, lambda s: s["spans"])
-    return F.when(possible & text.rlike(pattern), spans).otherwise(F.expr(f"CAST(array() AS ARRAY<{SPAN}>)"))
+
+    def add_piece(state: Column, piece: Column) -> Column:
+        return F.aggregate(
+            piece,
+            F.struct(state["at"].alias("at"), none.alias("spans")),
+            add,
+            lambda s: F.struct(s["at"].alias("at"), F.array_append(state["pieces"], s["spans"]).alias("pieces")),
+        )
+
+    spans = F.flatten(F.aggregate(in_pieces(pairs), start, add_piece, lambda s: s["pieces"]))
+    return F.when(possible & text.rlike(pattern), spans).otherwise(none)
 
 
 def tail(z: Column) -> Column:
@@ -99,6 +119,21 @@ def randomness(token: Column) -> Column:
     return F.element_at(F.transform(F.array(F.struct(body.alias("body"), alphabet.alias("alphabet"))), tests), 1)
 
 
+def overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def apart_from(tokens: Column, spans: Column) -> Column:
+    """The tokens that overlap none of the spans.  Tokens are in order, so each piece of them meets only the spans near it."""
+
+    def with_near(piece: Column) -> Column:
+        reach = F.struct(F.get(piece, F.lit(0))["start"].alias("start"), F.get(piece, F.size(piece) - 1)["end"].alias("end"))
+        return F.struct(piece.alias("tokens"), F.filter(spans, lambda s: overlap(s, reach)).alias("near"))
+
+    pieces = F.transform(in_pieces(tokens), with_near)
+    return F.flatten(F.transform(pieces, lambda p: F.filter(p["tokens"], lambda t: ~F.exists(p["near"], lambda s: overlap(s, t)))))
+
+
 def labelled(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["end"].alias("end")))
 
@@ -107,7 +142,7 @@ def dismissal_limits(candidates: DataFrame) -> dict[int, float]:
     """Per length class the p-value up to which randomness is rejected (Benjamini-Hochberg).
 
     Only counts per class and p-value step reach the driver: at most
-    LONGEST_CLASS times LOWEST rows, whatever the corpus.
+    2 * LONGEST_CLASS times LOWEST rows, whatever the corpus.
     """
     step = F.least(F.lit(LOWEST), F.floor(-F.log10(F.greatest("p", F.lit(1e-300))) * STEPS)).cast("int")
     counts = candidates.groupBy("size_class", step.alias("step")).count().collect()
@@ -137,7 +172,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         matches(text, ASSIGN, separator).alias("assign"),
         matches(text, ACCESS, F.contains(text, F.lit("AKIA"))).alias("access"),
         matches(text, HEX, F.lit(True)).alias("hex"),
-        F.filter(matches(text, TOKEN, F.lit(True)), lambda s: s["token"].rlike("[0-9]") & s["token"].rlike("[A-Za-z]")).alias("tokens"),
+        F.filter(matches(text, TOKEN, F.lit(True)), lambda s: s["token"].rlike(NAMELIKE)).alias("tokens"),
     )
     assign = F.filter("assign", lambda s: F.length(F.regexp_extract(s["token"], ASSIGN, 2)) >= MIN_VALUE)
     base = F.array_sort(F.concat(labelled(assign, "assign"), labelled(F.col("access"), "access"), labelled(F.col("hex"), "hex")))
@@ -146,17 +181,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
-            F.least(F.lit(LONGEST_CLASS), F.floor(F.log2(s["end"] - s["start"]))).cast("int").alias("size_class"),
+            (F.least(F.lit(LONGEST_CLASS), F.floor(F.log2(s["end"] - s["start"]))) + F.when(s["token"].rlike("[0-9]"), 0).otherwise(LONGEST_CLASS)).cast("int").alias("size_class"),
             randomness(s["token"]).alias("p"),
         ),
     )
     scanned = documents.stored(found.select("doc_id", base.alias("base"), tested.alias("tokens")), "secret-spans")
     limits = dismissal_limits(scanned.select(F.inline("tokens")))
-    known = F.create_map(*(F.lit(x) for c in range(LONGEST_CLASS + 1) for x in (c, limits.get(c, 0.0))))
-    random = F.filter(
-        "tokens",
-        lambda t: (t["p"] > known[t["size_class"]]) & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
-    )
+    known = F.create_map(*(F.lit(x) for c in range(2 * LONGEST_CLASS + 1) for x in (c, limits.get(c, 0.0))))
+    random = apart_from(F.filter("tokens", lambda t: t["p"] > known[t["size_class"]]), F.col("base"))
     return scanned.select("doc_id", "base", F.array_sort(F.concat("base", labelled(random, "random"))).alias("spans"))
 
 

@@ -115,8 +115,10 @@ class Codec:
         """Ids of one space mark and the characters after it, which are not in the cache yet."""
         first, *rest = PARTS.findall(word) if self.in_parts else [word]
         ids = self.part(SPACE + first)
-        for part in rest:
-            ids = ids + self.part(part)
+        if rest:
+            ids = ids[:]  # the part's own ids stay as they are in the cache
+            for part in rest:
+                ids += self.part(part)
         remember(self.words, word, ids)
         return ids
 

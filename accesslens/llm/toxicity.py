@@ -27,7 +27,8 @@ DIMENSIONS = 8
 PASSAGE_WORDS = 2
 MIN_TEXTS = 5
 SAMPLE_PER_CLASS = 1500
-SAMPLE_MAX_CHARS = 10_000
+# Characters of all training texts of a class together.
+SAMPLE_CHARS = 10_000_000
 THRESHOLD = 0.3
 CACHED_WORDS = 200_000
 # Punctuation around a word is ignored.
@@ -151,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out_fold: int =
     """Train on a bounded sample of the labelled documents outside the held-out fold."""
     allowed = documents.fold_of(F.col("doc_id"), folds) != held_out_fold
     share = labels.where(allowed).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    sample = documents.labelled_sample(docs, labels, "toxic", allowed, per_class, SAMPLE_MAX_CHARS)
+    sample = documents.labelled_sample(docs, labels, "toxic", allowed, per_class, SAMPLE_CHARS)
     return train(sample, 0.1 if share is None else share)
 
 
