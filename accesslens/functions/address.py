@@ -6,10 +6,9 @@ tests are plain comparisons and a key prefix is an address bucket.  An
 IPv4-mapped IPv6 address (inside ::ffff:0:0/96) is keyed as the IPv4 address
 it carries.
 
-Dotted quads, by far the most common client token, are keyed by JVM
-expressions.  IPv6 literals and CIDR blocks are read by Python's `ipaddress`
-in Arrow-batched pandas UDFs; callers apply them to distinct values (distinct
-client addresses, the network table), never to every request.
+Client addresses are keyed by JVM expressions, so requests never pass through
+Python.  CIDR blocks are read by Python's `ipaddress` in Arrow-batched pandas
+UDFs, which see the network table only.
 """
 
 from __future__ import annotations
@@ -21,13 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-# Return types are objects, not DDL strings: Python workers import this
+# The return type is an object, not a DDL string: Python workers import this
 # module without a session to parse DDL.
-_ADDRESS_TYPE = StructType(
-    [StructField("family", IntegerType()), StructField("key", StringType()), StructField("mapped", BooleanType())]
-)
 _NETWORK_TYPE = StructType(
     [
         StructField("family", IntegerType()),
@@ -43,6 +39,11 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # Dotted quad: four decimal octets 0..255, no leading zeros.
 IPV4_PATTERN = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 
+# Eight groups of hex digits, or fewer with one '::' for the missing ones.
+_GROUPS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4})"
+IPV6_PATTERN = rf"\A(?:{_GROUPS}{{7}}|(?:{_GROUPS}{{0,6}})?::(?:{_GROUPS}{{0,6}})?)\z"
+_MAPPED = "0" * 20 + "ffff"
+
 HEX_WIDTH = {4: 8, 6: 32}
 _BITS = {4: 32, 6: 128}
 _CIDR_SHAPE = re.compile(r"\A[^/]+/[0-9]{1,3}\Z")
@@ -52,37 +53,57 @@ def is_ipv4(text: Column) -> Column:
     return F.coalesce(text.rlike(IPV4_PATTERN), F.lit(False))
 
 
-def ipv4_key(text: Column) -> Column:
-    """8-digit hex key of a dotted quad, null when the text is not one."""
+def _quad_key(text: Column) -> Column:
     octets = F.split(text, r"\.")
-    key = F.concat(*[F.lpad(F.lower(F.hex(octets.getItem(i).try_cast("int"))), 2, "0") for i in range(4)])
-    return F.when(is_ipv4(text), key)
+    return F.concat(*[F.lpad(F.lower(F.hex(octets.getItem(i).try_cast("int"))), 2, "0") for i in range(4)])
 
 
-def _hex(family: int, value: int) -> str:
-    return format(value, f"0{HEX_WIDTH[family]}x")
+def _full_groups(text: Column) -> Column:
+    """An IPv6 literal in lower case with four digits per group, null when the text has another shape.
 
+    A zone (`%eth0`) is left out, and a dotted quad at the end becomes two groups.
+    """
+    plain = F.lower(F.regexp_extract(text, r"\A([^%/]*)(?:%[^%/]+)?\z", 1))
+    quad = F.substring_index(plain, ":", -1)
+    quad_key = F.when(is_ipv4(quad), _quad_key(quad))
+    start = F.regexp_extract(plain, r"\A(.*:)[^:]*\z", 1)
+    groups = F.when(F.contains(plain, F.lit(".")), F.concat(start, F.substring(quad_key, 1, 4), F.lit(":"), F.substring(quad_key, 5, 4))).otherwise(plain)
+    padded = F.regexp_replace(F.regexp_replace(groups, "([0-9a-f]+)", "000$1"), r"0*([0-9a-f]{4})(?=:|\z)", "$1")
+    return F.when(groups.rlike(IPV6_PATTERN), padded)
 
-def _read_address(text: str | None) -> tuple[int | None, str | None, bool | None]:
-    if text is None:
-        return (None, None, None)
-    try:
-        addr = ipaddress.ip_address(text)
-    except ValueError:
-        return (None, None, None)
-    if addr.version == 6 and addr.ipv4_mapped is not None:
-        return (4, _hex(4, int(addr.ipv4_mapped)), True)
-    return (addr.version, _hex(addr.version, int(addr)), False)
 
+def _ipv6_parts(text: Column) -> Column:
+    def keyed(groups: Column) -> Column:
+        missing = 32 - F.length(F.replace(groups, F.lit(":"), F.lit("")))
+        key = F.replace(F.replace(groups, F.lit("::"), F.repeat(F.lit("0"), missing)), F.lit(":"), F.lit(""))
+        # '::' stands for one group at least.
+        return F.when((missing >= 4) | ~F.contains(groups, F.lit("::")), key)
+
+    def parts(key: Column) -> Column:
+        mapped = key.startswith(_MAPPED)
+        return _parts(F.when(mapped, 4).when(key.isNotNull(), 6), F.when(mapped, F.substring(key, 25, 8)).otherwise(key), mapped)
+
+    return F.transform(F.transform(F.array(_full_groups(text)), keyed), parts)[0]
 
-@pandas_udf(_ADDRESS_TYPE)
-def _parse_address(texts: pd.Series) -> pd.DataFrame:
-    rows = [_read_address(t) for t in texts]
-    return pd.DataFrame(rows, columns=["family", "key", "mapped"]).astype(
-        {"family": "Int32", "mapped": "boolean"}
+
+def _parts(family: Column, key: Column, mapped: Column) -> Column:
+    return F.struct(family.cast("int").alias("family"), key.alias("key"), mapped.alias("mapped"))
+
+
+def address_parts(text: Column) -> Column:
+    """struct(family, key, mapped) of an IPv4 or IPv6 address; all null when the text is neither."""
+    none = F.lit(None)
+    return (
+        F.when(is_ipv4(text), _parts(F.lit(4), _quad_key(text), F.lit(False)))
+        .when(F.contains(text, F.lit(":")), _ipv6_parts(text))
+        .otherwise(_parts(none, none.cast("string"), none.cast("boolean")))
     )
 
 
+def _hex(family: int, value: int) -> str:
+    return format(value, f"0{HEX_WIDTH[family]}x")
+
+
 def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFrame:
     """Adds `<prefix>_family` (4 or 6), `<prefix>_key` and `<prefix>_kind` for a client token.
 
@@ -91,23 +112,12 @@ def with_address(df: DataFrame, text_col: str, prefix: str = "_addr") -> DataFra
     is Unknown, for host names, '-' and other text.  kind is IPv4,
     IPv4-mapped, IPv6 or Unknown.
     """
-    text = F.col(text_col)
-    v4 = f"{prefix}_v4"
-    staged = df.withColumn(v4, ipv4_key(text))
-    # Only tokens that can be IPv6 literals reach Python.
-    maybe_v6 = F.when(F.col(v4).isNull() & (F.instr(text, ":") > 0), text)
-    staged = staged.withColumn(f"{prefix}_v6", _parse_address(maybe_v6))
-    v6 = F.col(f"{prefix}_v6")
-    return staged.withColumns(
-        {
-            f"{prefix}_family": F.when(F.col(v4).isNotNull(), F.lit(4)).otherwise(v6["family"]),
-            f"{prefix}_key": F.coalesce(F.col(v4), v6["key"]),
-            f"{prefix}_kind": F.when(F.col(v4).isNotNull(), F.lit("IPv4"))
-            .when(v6["mapped"], F.lit("IPv4-mapped"))
-            .when(v6["family"] == 6, F.lit("IPv6"))
-            .otherwise(F.lit("Unknown")),
-        }
-    ).drop(v4, f"{prefix}_v6")
+    part = f"{prefix}_part"
+    # A generated row keeps the optimizer from copying the expression into every use of its fields.
+    read = df.select("*", F.explode(F.array(address_parts(F.col(text_col)))).alias(part))
+    family, mapped = F.col(part)["family"], F.col(part)["mapped"]
+    kind = F.when(mapped, "IPv4-mapped").when(family == 4, "IPv4").when(family == 6, "IPv6").otherwise("Unknown")
+    return read.withColumns({f"{prefix}_family": family, f"{prefix}_key": F.col(part)["key"], f"{prefix}_kind": kind}).drop(part)
 
 
 def _read_network(text: str | None) -> tuple:

@@ -6,8 +6,8 @@ normalises every request; `spec_reports` runs all valid ones together:
 
 1. each log table is parsed once with its own layout and counted per
    (source file, raw key) with map-side partial aggregation;
-2. distinct source files are matched against the requests' globs (a small
-   join between files and requests, never touching request rows);
+2. distinct source files are matched against the requests' globs by an
+   equi-join on the path segments that a glob spells out;
 3. per-file counts are summed per request, labelled through the lookups on
    distinct keys only, and ranked, folded and apportioned per request;
 4. each request's report is written in its own format, one folder per
@@ -26,7 +26,7 @@ from accesslens.operators.dimensions import BUILTIN, DEFAULT_KEYS, heading_of, r
 from accesslens.operators.report import nested_report
 from accesslens.operators.shares import exact_percentages, fold_top_n, rank_categories
 from accesslens.plans.common import JSON_LINES, LOG_LINES, Tables, parsed_lines
-from accesslens.session import new_work_dir
+from accesslens.session import new_work_dir, stored
 
 FORMATS = ["csv", "json", "text"]
 ALL_KEYS = list(BUILTIN)
@@ -67,6 +67,28 @@ def glob_regex(glob: Column) -> Column:
     return F.concat(F.lit(r"\A"), F.regexp_replace(escaped, r"\*", "[^/]*"), F.lit(r"\z"))
 
 
+def matching_files(files: DataFrame, globs: DataFrame) -> DataFrame:
+    """(source, spec_id) of each file that a request's glob matches; `files` has source, `globs` spec_id and source_glob.
+
+    A wildcard never crosses a slash, so a file has as many segments as its
+    glob, and the same text where the glob has no wildcard.  Globs with equal
+    depth and wildcard places have one shape; files join the globs of a shape
+    on the fixed segments, and only such pairs are tested as a whole.
+    """
+    parts = F.split("source_glob", "/", -1)
+    shape = F.transform(parts, lambda s: F.contains(s, F.lit("*")))
+    wanted = globs.select("spec_id", glob_regex(F.col("source_glob")).alias("_re"), shape.alias("_shape"), _fixed(parts, shape).alias("_fixed"))
+    shapes = wanted.select("_shape", F.size("_shape").alias("_depth")).distinct()
+    path = F.split("source", "/", -1)
+    placed = files.withColumn("_depth", F.size(path)).join(shapes, "_depth").withColumn("_fixed", _fixed(path, F.col("_shape")))
+    return placed.join(wanted, ["_shape", "_fixed"]).where(F.rlike("source", "_re")).select("source", "spec_id")
+
+
+def _fixed(segments: Column, wild: Column) -> Column:
+    """Path segments without those at wildcard places."""
+    return F.array_join(F.zip_with(segments, wild, lambda s, w: F.when(w, F.lit("*")).otherwise(s)), "/")
+
+
 def _per_source_counts(t: Tables, dims) -> DataFrame:
     """(source, kind, raw, count) of both log layouts; each file by its extension."""
     lines = t.table(LOG_LINES).unionByName(t.table(JSON_LINES))
@@ -78,12 +100,11 @@ def _per_source_counts(t: Tables, dims) -> DataFrame:
 def spec_counts(t: Tables, valid: DataFrame) -> DataFrame:
     """(spec_id, key, value, count) for every valid request, `lines` key included."""
     dims = resolve(ALL_KEYS)
-    per_source = _per_source_counts(t, dims)
+    # Stored, as both the list of files and the sums per request start from it.
+    per_source = stored(_per_source_counts(t, dims), "file-counts")
     files = per_source.select("source").distinct()
-    globs = valid.select("spec_id", glob_regex(F.col("source_glob")).alias("_re"))
-    matches = files.join(globs, F.rlike(F.col("source"), F.col("_re"))).select("source", "spec_id")
     per_spec = (
-        per_source.join(matches, "source")
+        per_source.join(matching_files(files, valid), "source")
         .groupBy("spec_id", "kind", "raw")
         .agg(F.sum("count").alias("count"))
     )
@@ -94,7 +115,7 @@ def spec_shares(counts: DataFrame, valid: DataFrame) -> DataFrame:
     """Ranked, folded, apportioned shares of each request's chosen dimensions."""
     chosen = valid.select("spec_id", "top_n", "other_label", F.posexplode("keys").alias("_i", "key"))
     dims = resolve(ALL_KEYS)
-    rows = counts.where(F.col("key") != LINES_KEY).join(F.broadcast(chosen), ["spec_id", "key"]).select(
+    rows = counts.where(F.col("key") != LINES_KEY).join(chosen, ["spec_id", "key"]).select(
         "spec_id",
         (F.col("_i") + 1).cast("int").alias("dimension_position"),
         heading_of(dims, F.col("key")).alias("dimension"),

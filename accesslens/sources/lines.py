@@ -10,6 +10,9 @@ from pyspark.sql.window import Window
 
 LINE_KEY = ["source", "line_no"]
 
+# Most file splits whose line counts are sent to every task; with more, lines are shuffled to them.
+BROADCAST_SPLITS = 500_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as `<tables_dir>/<name>.parquet`."""
@@ -70,7 +73,8 @@ def scan_log_files(spark: SparkSession, root: str, file_glob: str = "*") -> Data
     Line numbers come from the file split each row was read in: every split
     is counted once, the counts are summed up per file in split order, and a
     row's number is its split's offset plus its place in the split.  Large
-    files therefore stay split across tasks, and no task sees a whole file.
+    files therefore stay split across tasks, no task sees a whole file, and
+    the counts go to the lines rather than the lines to the counts.
     """
     rows = (
         spark.read.option("recursiveFileLookup", "true")
@@ -88,6 +92,9 @@ def scan_log_files(spark: SparkSession, root: str, file_glob: str = "*") -> Data
     )
     in_file = Window.partitionBy("source").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("split_lines").over(in_file), F.lit(0)))
+    # A cut inside a file fills at least one scan partition.
+    if len(rows.inputFiles()) + rows.rdd.getNumPartitions() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return rows.join(splits, ["source", "block_start"]).select(
         "source",
         (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
