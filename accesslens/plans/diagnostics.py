@@ -21,6 +21,9 @@ from accesslens.plans.common import LOG_LINES, REQUESTS_SQL, Tables, parsed_line
 from accesslens.session import shared_dir
 from accesslens.sources.lines import LINE_KEY
 
+# Tasks per core that match distinct User-Agents with rules, so that a few long ones don't hold up the rest.
+AGENT_TASKS_PER_CORE = 8
+
 
 def _requests(t: Tables) -> DataFrame:
     return parse.requests_of(parsed_lines(t.table(LOG_LINES)))
@@ -97,7 +100,15 @@ def approx_top_paths(spark: SparkSession, tables_dir: str, support: float = 0.01
 
 
 def _agent_counts(t: Tables) -> DataFrame:
-    return _requests(t).groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"))
+    """Each distinct User-Agent with its request count, dealt to many tasks.
+
+    Agents are few and small next to the requests, but some are very long, and
+    matching those with hundreds of rules takes far longer than their size suggests.
+    Spark would put them all into one task.
+    """
+    counts = _requests(t).groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"))
+    tasks = max(AGENT_TASKS_PER_CORE * t.spark.sparkContext.defaultParallelism, int(t.spark.conf.get("spark.sql.shuffle.partitions")))
+    return counts.repartition(tasks, "user_agent")
 
 
 def user_agent_families(spark: SparkSession, tables_dir: str) -> DataFrame:

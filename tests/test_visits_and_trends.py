@@ -58,6 +58,11 @@ def test_pause_is_measured_between_neighbours(spark):
     assert found == [(-5, -5, 1), (1799, 5399, 3), (7200, 7200, 2)]
 
 
+def test_agents_are_matched_in_many_tasks(spark, data_dir):
+    families = diagnostics.corpus_agent_families(spark, f"{data_dir}/sf0.001")
+    assert families.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def hundredths(amounts):
     """Largest-remainder hundredths of amounts listed by position."""
     total = sum(amounts)
