@@ -44,6 +44,7 @@ def raw_counts(
     with_lines: bool = True,
     where: Column | None = None,
     with_rejected: bool = False,
+    repeated: bool = True,
 ) -> DataFrame:
     """Counts per (slices, kind, raw) from parsed lines, each (source, line_no) once.
 
@@ -55,7 +56,8 @@ def raw_counts(
     validity, client address, User-Agent and directly computed labels) and
     de-duplicated on the line key with a hash aggregation; repeated
     deliveries carry the same text, so they reduce to the same row.  Lines
-    without a number can't be told apart, so each of them counts.
+    without a number can't be told apart, so each of them counts.  With
+    `repeated=False`, `parsed` has each line once already and nothing is compared.
 
     Only requests for which `where` holds are counted, and a request whose
     direct label is null is left out of that dimension.  Both conditions are
@@ -76,7 +78,7 @@ def raw_counts(
     if with_rejected:
         cols["_text"] = F.when(~F.col("is_valid"), F.col("value"))
     once = staged.select(*slices, *keys, *[c.alias(n) for n, c in cols.items()])
-    if keys == LINE_KEY:
+    if repeated and keys == LINE_KEY:
         once = once.distinct()
     entries = []
     if "_ip" in cols:
@@ -100,7 +102,7 @@ def raw_counts(
         rejected = F.struct(F.lit(REJECTED).alias("kind"), F.col("_text").alias("raw"), F.struct(*keys).alias("line"))
         entries.append(F.when(F.col("_text").isNotNull(), rejected))
         group.append("line")
-    exploded = once.select(*slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    exploded = once.select(*slices, F.explode(F.array(*entries)).alias("e")).where("e IS NOT NULL")
     return exploded.select(*slices, "e.*").groupBy(*group).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -128,7 +130,7 @@ def labelled_counts(raw: DataFrame, dims: Sequence[Dimension], enrich: Enrichmen
         entries.append(F.when(kind == "agent", F.struct(F.lit(d.key).alias("key"), d.label().alias("value"))))
     direct = [d.key for d in dims if d.source == "label"] + [LINES_KEY]
     entries.append(F.when(kind.isin(*direct), F.struct(kind.alias("key"), F.col("raw").alias("value"))))
-    out = staged.select(*slices, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"), "count")
+    out = staged.select(*slices, F.explode(F.array(*entries)).alias("e"), "count").where("e IS NOT NULL")
     return out.select(*slices, "e.key", "e.value", "count").groupBy(*slices, "key", "value").agg(
         F.sum("count").alias("count")
     )

@@ -6,10 +6,11 @@ normalises every request; `spec_reports` runs all valid ones together:
 
 1. each log table is parsed once with its own layout and counted per
    (source file, raw key) with map-side partial aggregation;
-2. distinct source files are matched against the requests' globs by an
-   equi-join on the path segments that a glob spells out;
-3. per-file counts are summed per request, labelled through the lookups on
-   distinct keys only, and ranked, folded and apportioned per request;
+2. these counts are labelled through the lookups, once for all requests, and
+   summed per file and label;
+3. distinct source files are matched against the requests' globs by an
+   equi-join on the path segments that a glob spells out, and the files' counts
+   are summed, ranked, folded and apportioned per request;
 4. each request's report is written in its own format, one folder per
    request.
 """
@@ -94,21 +95,17 @@ def _per_source_counts(t: Tables, dims) -> DataFrame:
     lines = t.table(LOG_LINES).unionByName(t.table(JSON_LINES))
     log = parsed_lines(lines.where(F.col("source").endswith(".log")))
     api = parsed_lines(lines.where(F.col("source").endswith(".json")), parse.json_layout_lines)
-    return raw_counts(log, dims, ["source"]).unionByName(raw_counts(api, dims, ["source"]))
+    return raw_counts(log, dims, ["source"], repeated=False).unionByName(raw_counts(api, dims, ["source"], repeated=False))
 
 
 def spec_counts(t: Tables, valid: DataFrame) -> DataFrame:
     """(spec_id, key, value, count) for every valid request, `lines` key included."""
     dims = resolve(ALL_KEYS)
-    # Stored, as both the list of files and the sums per request start from it.
-    per_source = stored(_per_source_counts(t, dims), "file-counts")
-    files = per_source.select("source").distinct()
-    per_spec = (
-        per_source.join(matching_files(files, valid), "source")
-        .groupBy("spec_id", "kind", "raw")
-        .agg(F.sum("count").alias("count"))
-    )
-    return labelled_counts(per_spec, dims, t.enrichment(dims), ["spec_id"])
+    # Labelled before they meet the requests: many requests select the same files, and a file has few labels
+    # but as many addresses as clients.  Stored, as both the list of files and the sums per request start from it.
+    per_file = stored(labelled_counts(_per_source_counts(t, dims), dims, t.enrichment(dims), ["source"]), "file-counts")
+    files = per_file.select("source").distinct()
+    return per_file.join(matching_files(files, valid), "source").groupBy("spec_id", "key", "value").agg(F.sum("count").alias("count"))
 
 
 def spec_shares(counts: DataFrame, valid: DataFrame) -> DataFrame:
