@@ -33,7 +33,7 @@ from accesslens.operators.shares import shares
 from accesslens.plans.common import LOG_LINES, Tables
 from accesslens.plans.rollup_store import ROLLUP_SCHEMA, current_days, read_days, stored_table, write_days
 from accesslens.session import new_work_dir, shared_dir
-from accesslens.sources.lines import LINE_KEY
+from accesslens.sources.lines import LINE_KEY, spread_lines
 
 ROLLUP_KEYS = ["country", "os", "browser", "method", "status"]
 SEEN_SCHEMA = "source string, block bigint, first bigint, last bigint, batch bigint, day date"
@@ -47,7 +47,7 @@ def rollup_counts(
     """(day, dimension, value, count) of de-duplicated lines, with the `lines` key."""
     staged = parse.parse_lines(lines, layout).dropDuplicates(LINE_KEY)
     staged = staged.withColumn("day", L.day_of_source(F.col("source")))
-    counted = labelled_counts(raw_counts(staged, dims, ["day"], with_lines=True), dims, enrich, ["day"])
+    counted = labelled_counts(raw_counts(staged, dims, ["day"], repeated=False), dims, enrich, ["day"])
     return counted.select("day", F.col("key").alias("dimension"), "value", F.col("count").cast("bigint").alias("count"))
 
 
@@ -57,7 +57,7 @@ def build_rollup(t: Tables) -> str:
     path = f"{shared_dir(t.spark)}/accesslens/daily-rollup/{inputs}"
     if not current_days(t.spark, path)[1]:
         dims = resolve(ROLLUP_KEYS)
-        write_days(rollup_counts(t.table(LOG_LINES), dims, t.enrichment(dims)), path, only=True)
+        write_days(rollup_counts(spread_lines(t.table(LOG_LINES)), dims, t.enrichment(dims)), path, only=True)
     return path
 
 

@@ -158,3 +158,16 @@ def test_merged_days_are_read_from_the_store(spark, data_dir):
     dims = resolve(rollups.ROLLUP_KEYS)
     want = report_shares(parsed_lines(lines), dims, Tables(spark, f"{data_dir}/sf0.001").enrichment(dims), 3)
     assert canonical(report.collect()) == canonical(want.collect())
+
+
+def test_rollup_of_a_table_in_one_piece_is_parsed_by_many_tasks(spark, data_dir, monkeypatch):
+    plans, count = [], rollups.rollup_counts
+
+    def noted(lines, *args):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return count(lines, *args)
+
+    monkeypatch.setattr(rollups, "rollup_counts", noted)
+    monkeypatch.setattr(rollups, "current_days", lambda *_: (0, {}))  # as if none was stored yet
+    rollups.build_rollup(Tables(spark, f"{data_dir}/sf0.001"))
+    assert ["hashpartitioning(source" in plan for plan in plans] == [True]
