@@ -58,6 +58,12 @@ def test_pause_is_measured_between_neighbours(spark):
     assert found == [(-5, -5, 1), (1799, 5399, 3), (7200, 7200, 2)]
 
 
+def test_clients_are_held_once(spark, data_dir):
+    # Only slots are collected per client; visits and days follow from their order.
+    plan = visits.daily_visits(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert len([step for step in plan.splitlines() if "Aggregate(keys=[client" in step]) == 2
+
+
 def test_agents_are_matched_in_many_tasks(spark, data_dir):
     families = diagnostics.corpus_agent_families(spark, f"{data_dir}/sf0.001")
     assert families.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
