@@ -50,26 +50,31 @@ def map_texts(
     `start` runs once per task and returns a function from a list of values
     (null as None) to the new columns in `schema` order.  Only the columns in
     `keep` are carried along; a new column whose name is among them gets
-    underscores added.
+    underscores added.  A column in `keep` is not sent to Python twice to be the
+    value as well, and memory of finished batches is given back when a task ends,
+    as idle workers stay.
     """
     kept = docs.select(*keep).schema
     added = docs.sparkSession.createDataFrame([], schema).schema
     names = [free_name(name, keep) for name in added.names]
-    value_column = free_name("value", keep)
+    at_value = keep.index(value) if isinstance(value, str) and value in keep else len(keep)
+    sent = [*keep] if at_value < len(keep) else [*keep, (F.col(value) if isinstance(value, str) else value).alias(free_name("value", keep))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                columns = function(from_arrow(batch.column(len(keep))))
+                columns = function(from_arrow(batch.column(at_value)))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[: len(keep)], *(to_arrow(columns[f.name], f.dataType.simpleString()) for f in added)],
                     names=[*keep, *names],
                 )
+            whole = batch = columns = None
+        pa.default_memory_pool().release_unused()
 
     renamed = [StructField(name, f.dataType) for name, f in zip(names, added, strict=True)]
-    return docs.select(*keep, (F.col(value) if isinstance(value, str) else value).alias(value_column)).mapInArrow(run, StructType([*kept.fields, *renamed]))
+    return docs.select(*sent).mapInArrow(run, StructType([*kept.fields, *renamed]))
 
 
 ARROW_TYPES = {
