@@ -35,7 +35,7 @@ BANDS, ROWS = 6, 3
 SHORT = 100
 # 64-bit words of a line's sketch.
 WORDS = 16
-# Most lines of a bucket that are compared with one another by their sketches alone.
+# A bucket's lines are compared by their sketches alone if that takes at most CROWD * CROWD comparisons.
 CROWD = 1000
 
 # One shingle per word, or per character in scripts written without spaces.  Past its first
@@ -113,11 +113,16 @@ def side(texts: DataFrame, name: str) -> DataFrame:
     return texts.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in texts.columns if c != "key"))
 
 
+def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of line keys whose sketches allow SIMILARITY."""
+    sketches = texts.drop("line")
+    return pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b").where(may_be_similar()).select("a", "b")
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line keys whose lines reach SIMILARITY."""
-    likely = pairs.join(side(texts.drop("line"), "a"), "a").join(side(texts.drop("line"), "b"), "b").where(may_be_similar()).select("a", "b")
     lines_of = texts.select("key", "line")
-    return likely.join(side(lines_of, "a"), "a").join(side(lines_of, "b"), "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+    return pairs.join(side(lines_of, "a"), "a").join(side(lines_of, "b"), "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
 
 
 def candidates(found: DataFrame) -> DataFrame:
@@ -163,7 +168,7 @@ def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
-    """The rarest shingles of each line, as many as it takes for similar lines to share one: (key, shingle).
+    """The rarest shingles of each line, as many as it takes for similar lines to share one: (key, shingles).
 
     Of n shingles a similar line has SIMILARITY * n or more, so it can't lack all
     of the n - SIMILARITY * n + 1 that come first in an order common to all lines.
@@ -172,34 +177,41 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     counted = every.join(every.groupBy("shingle").agg(F.count("*").alias("lines")), "shingle")
     ordered = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("all"))
     first = F.slice("all", F.lit(1), (F.size("all") - F.ceil(F.size("all") * SIMILARITY - 1e-6) + 1).cast("int"))
-    return ordered.select("key", F.explode(first).alias("s")).where("s.lines > 1").select("key", "s.shingle")
+    return ordered.select("key", F.filter(first, lambda s: s["lines"] > 1)["shingle"].alias("shingles"))
+
+
+def meetings(rest: DataFrame, texts: DataFrame, crowd: int) -> DataFrame:
+    """Pairs of lines still apart whose sketches allow SIMILARITY: (a, b).
+
+    In a bucket, every odd line meets all others.  Where that takes more than
+    `crowd` * `crowd` comparisons, only lines that share a rare shingle meet.
+    """
+    comparisons = F.count("*") * F.sum(F.col("odd").cast("bigint"))
+    crowded = rest.groupBy("band").agg(comparisons.alias("n")).where(F.col("n") > crowd * crowd).select("band")
+    crowded = documents.stored(crowded, "crowded-buckets")
+    placed = rest.join(crowded, "band", "left_anti").withColumn("shingles", F.array(F.lit(0).cast("bigint")))
+    if not crowded.isEmpty():
+        many = documents.stored(rest.join(crowded, "band"), "crowded-lines")
+        placed = placed.unionByName(many.join(rare_shingles(texts.join(many.select("key").distinct(), "key")), "key"))
+    placed = documents.stored(placed.join(texts.drop("line"), "key"), "lines-to-compare")
+    placed = placed.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    same = (F.col("band_a") == F.col("band_b")) & (F.col("shingle_a") == F.col("shingle_b")) & (F.col("own_a") != F.col("own_b"))
+    return side(placed.where("odd"), "a").join(side(placed, "b"), same & may_be_similar()).select("a", "b")
 
 
 def links(shared: DataFrame, texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) between similar lines, enough to connect all candidates that are similar; `texts` has (key, line).
 
-    Lines still apart are compared inside their bucket.  In a bucket with more than
-    `crowd` lines, only those that share a rare shingle meet.
+    All lines are compared with the leader of their bucket, and those still apart with one another.
     """
 
     def pairs(rows: DataFrame) -> DataFrame:
         return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     texts = documents.stored(sketched(texts), "line-sketches")
-    met = shared.select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    groups = documents.stored(connected_components(similar(pairs(met), texts)), "line-links")
-    rest = apart(shared, groups)
-    crowded = documents.stored(rest.groupBy("band").count().where(F.col("count") > crowd).select("band", F.lit(True).alias("crowded")), "crowded-buckets")
-    few = rest.join(crowded, "band", "left_anti").withColumn("shingle", F.lit(0).cast("bigint"))
-    if not crowded.isEmpty():
-        many = documents.stored(rest.join(crowded.select("band"), "band"), "crowded-lines")
-        few = few.unionByName(many.join(rare_shingles(texts.join(many.select("key").distinct(), "key")), "key").select(few.columns))
-    place = ["band", "shingle"]
-    sketches = texts.drop("line")
-    odd = few.where("odd").select(*place, F.col("key").alias("a"), F.col("own").alias("own_a")).join(side(sketches, "a"), "a")
-    others = few.select(*place, F.col("key").alias("b"), F.col("own").alias("own_b")).join(side(sketches, "b"), "b")
-    same = (odd["band"] == others["band"]) & (odd["shingle"] == others["shingle"])
-    more = pairs(odd.join(others, same & (F.col("own_a") != F.col("own_b")) & may_be_similar()).select("a", "b"))
+    led = shared.select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    groups = documents.stored(connected_components(similar(likely(pairs(led), texts), texts)), "line-links")
+    more = pairs(meetings(apart(shared, groups), texts, crowd))
     return groups.toDF("a", "b").unionAll(similar(more, texts))
 
 
