@@ -10,8 +10,9 @@ each component, by document and position, is the one to keep.
 Any two candidates that are similar end in one component, without comparing all
 pairs of a large group.  In each band bucket a line is first compared with the
 bucket's most frequent line; what is connected by then needs no further comparison.
-Lines still apart from it are compared with the rest of the bucket by short sketches,
-which rule out most pairs without their texts and no similar one.
+Lines still apart from it are compared with the rest of the bucket in turns: first with
+a few others, then, if still apart, with 16 times as many, until they have met all.
+Short sketches rule out most pairs without their texts and no similar one.
 
 Everything is DataFrame expressions.
 """
@@ -19,6 +20,7 @@ Everything is DataFrame expressions.
 from __future__ import annotations
 
 import random
+from itertools import count
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +37,7 @@ BANDS, ROWS = 6, 3
 SHORT = 100
 # 64-bit words of a line's sketch.
 WORDS = 16
-# A bucket's lines are compared by their sketches alone if that takes at most CROWD * CROWD comparisons.
+# A bucket's lines are compared by their sketches alone if a turn takes at most CROWD * CROWD comparisons.
 CROWD = 1000
 
 # One shingle per word, or per character in scripts written without spaces.  Past its first
@@ -120,9 +122,9 @@ def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line keys whose lines reach SIMILARITY."""
+    """The pairs of line keys, a and b, whose lines reach SIMILARITY."""
     lines_of = texts.select("key", "line")
-    return pairs.join(side(lines_of, "a"), "a").join(side(lines_of, "b"), "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b")
+    return pairs.join(side(lines_of, "a"), "a").join(side(lines_of, "b"), "b").where(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select(*pairs.columns)
 
 
 def candidates(found: DataFrame) -> DataFrame:
@@ -150,19 +152,23 @@ def candidates(found: DataFrame) -> DataFrame:
     return shared
 
 
-def apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lines of the buckets that are not yet one component: (band, key, own, odd).
+def apart(rows: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Lines of the buckets that are not yet one component: (band, key, own, lead, turn).
 
-    `groups` has the component of each linked line, `own` here.  `odd` marks
-    lines in another component than their leader.  Leaders are left out, as they
-    have met every line of their bucket.
+    `own` is a line's component and `lead` that of its bucket's leader; both
+    move on with `groups` (node, component).  A bucket's lines take turns at
+    random, each the number of hex digits of its place: up to 16 lines in the
+    first, up to 256 by the second, and so on.  As buckets stay whole, a line
+    keeps its turn.  Buckets whose last turn is before `turn` are left out.
     """
     groups = documents.sent_if_small(groups)
-    placed = shared.where("key <> leader").join(groups.toDF("key", "own"), "key", "left").join(groups.toDF("leader", "lead"), "leader", "left")
-    placed = placed.select("band", "key", F.coalesce("own", "key").alias("own"), (F.coalesce("own", "key") != F.coalesce("lead", "leader")).alias("odd"))
-    placed = documents.stored(placed, "line-components")
-    split = placed.groupBy("band").agg(F.max("odd").alias("any"), F.min("own").alias("low"), F.max("own").alias("high")).where("any AND low < high")
-    left = documents.stored(placed.join(split.select("band"), "band"), "lines-apart")
+    for c in ("own", "lead"):
+        rows = rows.join(groups.toDF(c, "moved"), c, "left").withColumn(c, F.coalesce("moved", c)).drop("moved")
+    placed = documents.stored(rows.select("band", "key", "own", "lead"), "line-components")
+    split = placed.groupBy("band").agg(F.count("*").alias("n"), F.max(F.col("own") != F.col("lead")).alias("any"), F.min("own").alias("low"), F.max("own").alias("high"))
+    split = split.where((F.length(F.hex(F.col("n") - 1)) >= turn) & F.expr("any AND low < high")).select("band", "n")
+    place = F.pmod(F.xxhash64("band", "key"), F.col("n"))
+    left = documents.stored(placed.join(split, "band").withColumn("turn", F.length(F.hex(place))).drop("n"), "lines-apart")
     discard(placed)
     return left
 
@@ -180,39 +186,65 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     return ordered.select("key", F.filter(first, lambda s: s["lines"] > 1)["shingle"].alias("shingles"))
 
 
-def meetings(rest: DataFrame, texts: DataFrame, crowd: int) -> DataFrame:
-    """Pairs of lines still apart whose sketches allow SIMILARITY: (a, b).
+def by_shingle(rows: DataFrame) -> DataFrame:
+    """A row for each of a line's `shingles`: `shingle`, with those before it as `earlier`."""
+    placed = rows.select("*", F.posexplode("shingles").alias("at", "shingle"))
+    return placed.withColumn("earlier", F.slice("shingles", F.lit(1), F.col("at"))).drop("shingles", "at")
 
-    In a bucket, every odd line meets all others.  Where that takes more than
-    `crowd` * `crowd` comparisons, only lines that share a rare shingle meet.
+
+def meetings(rest: DataFrame, texts: DataFrame, turn: int, crowd: int) -> DataFrame:
+    """Components (a, b) with similar lines, from the comparisons of one turn.
+
+    In a bucket, every line apart from the leader meets the lines whose turn it
+    is.  Where that takes more than `crowd` * `crowd` comparisons, only lines that
+    share a rare shingle meet.  Two lines meet in one of their common buckets only,
+    and at one of their common shingles.
     """
-    comparisons = F.count("*") * F.sum(F.col("odd").cast("bigint"))
-    crowded = rest.groupBy("band").agg(comparisons.alias("n")).where(F.col("n") > crowd * crowd).select("band")
+    odd, called = F.col("own") != F.col("lead"), F.col("turn") == turn
+    crowded = rest.groupBy("band").agg((F.count_if(odd) * F.count_if(called)).alias("n")).where(F.col("n") > crowd * crowd).select("band")
     crowded = documents.stored(crowded, "crowded-buckets")
-    placed = rest.join(crowded, "band", "left_anti").withColumn("shingles", F.array(F.lit(0).cast("bigint")))
+    buckets = [F.collect_list(F.when(role, F.col("band"))).alias(name) for role, name in ((odd, "odd_in"), (called, "called_in"))]
+    roles = documents.stored(rest.where(odd | called).groupBy("key", "own").agg(*buckets), "line-roles")
+    lines = documents.stored(texts.join(documents.sent_if_small(roles), "key"), "lines-to-compare")
+    a, b = (lines.withColumn("band", F.explode(name)) for name in ("odd_in", "called_in"))
+
+    once = F.array_min(F.array_intersect("odd_in_a", "called_in_b")) == F.col("band_a")
+    close = (F.col("band_a") == F.col("band_b")) & (F.col("own_a") != F.col("own_b")) & may_be_similar() & once
+    few = [side(rows.join(crowded, "band", "left_anti"), name) for rows, name in ((a, "a"), (b, "b"))]
+    met = few[0].join(few[1], close & (similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY)).select("own_a", "own_b")
     if not crowded.isEmpty():
-        many = documents.stored(rest.join(crowded, "band"), "crowded-lines")
-        placed = placed.unionByName(many.join(rare_shingles(texts.join(many.select("key").distinct(), "key")), "key"))
-    placed = documents.stored(placed.join(texts.drop("line"), "key"), "lines-to-compare")
-    placed = placed.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    same = (F.col("band_a") == F.col("band_b")) & (F.col("shingle_a") == F.col("shingle_b")) & (F.col("own_a") != F.col("own_b"))
-    return side(placed.where("odd"), "a").join(side(placed, "b"), same & may_be_similar()).select("a", "b")
+        many = [rows.join(crowded, "band") for rows in (a, b)]
+        rare = documents.stored(rare_shingles(many[0].unionAll(many[1]).select("key", "line").distinct()), "rare-shingles")
+        spread = [side(by_shingle(rows.drop("line").join(rare, "key")), name) for rows, name in zip(many, "ab", strict=True)]
+        first = (F.col("shingle_a") == F.col("shingle_b")) & close & ~F.arrays_overlap("earlier_a", "earlier_b")
+        pairs = documents.stored(spread[0].join(spread[1], first).select("a", "b", "own_a", "own_b"), "line-pairs")
+        met = met.unionAll(similar(pairs, texts).select("own_a", "own_b"))
+    return met.toDF("a", "b")
 
 
 def links(shared: DataFrame, texts: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Links (a, b) between similar lines, enough to connect all candidates that are similar; `texts` has (key, line).
+    """Links (a, b) between similar lines or their components, enough to connect all candidates that are similar; `texts` has (key, line).
 
-    All lines are compared with the leader of their bucket, and those still apart with one another.
+    All lines are compared with the leader of their bucket.  Those still apart are
+    compared with the rest of the bucket in turns of growing size.  What a turn
+    connects needs no further comparison, so a line similar to many others is linked
+    to a few of them, not to all.
     """
-
-    def pairs(rows: DataFrame) -> DataFrame:
-        return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
     texts = documents.stored(sketched(texts), "line-sketches")
-    led = shared.select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    groups = documents.stored(connected_components(similar(likely(pairs(led), texts), texts)), "line-links")
-    more = pairs(meetings(apart(shared, groups), texts, crowd))
-    return groups.toDF("a", "b").unionAll(similar(more, texts))
+    led = shared.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    groups = documents.stored(connected_components(similar(likely(led, texts), texts)), "line-links")
+    rows = shared.where("key <> leader").select("band", "key", F.col("key").alias("own"), F.col("leader").alias("lead"))
+    found, joined = groups.toDF("a", "b"), groups
+    for turn in count(1):
+        rest = apart(rows, joined, turn)
+        discard(rows)
+        last = rest.agg(F.max("turn")).first()[0] or 0
+        if turn <= last:
+            met = documents.stored(meetings(rest, texts, turn, crowd), "line-links")
+            found = found.unionAll(met)
+        if turn >= last:
+            return found
+        rows, joined = rest, documents.stored(connected_components(met), "line-links")
 
 
 def repeated_lines(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
