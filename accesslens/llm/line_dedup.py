@@ -48,7 +48,6 @@ SAMPLED = (
     rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))"
     rf"(?:(?<![{LATIN}])[{LATIN}]{{1,{SHINGLE}}}|[{LATIN}][{LATIN}&&[^{STEPS}]]{{0,{SHINGLE - 1}}}|\S)"
 )
-EVERYWHERE = rf"(?s)(?=(.{{{SHINGLE}}}))"
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -71,17 +70,28 @@ def bands(found: DataFrame) -> DataFrame:
     length = F.length("line")
     ways = F.when(length <= SHORT, F.array(F.lit(True))).when(length <= SHORT / SIMILARITY, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
     sampled = found.where(length > SHINGLE).select("key_a", "key_b", "line", F.explode(ways).alias("whole"))
-    taken = F.when(F.col("whole"), F.regexp_extract_all("line", F.lit(EVERYWHERE), F.lit(1))).otherwise(F.regexp_extract_all("line", F.lit(SAMPLED), F.lit(1)))
-    hashed = sampled.select("key_a", "key_b", "whole", F.posexplode(taken).alias("at", "shingle"))
-    hashed = hashed.select("key_a", "key_b", "whole", (F.col("at") == 0).cast("bigint").alias("first"), F.hash("shingle").alias("h"))
+    # Shingles of short lines are cut by place, as matching each by a regular expression takes much longer.
+    taken = sampled.withColumn("taken", F.when(~F.col("whole"), F.regexp_extract_all("line", F.lit(SAMPLED), F.lit(1))))
+    n = F.when(F.col("whole"), F.length("line") - SHINGLE + 1).otherwise(F.size("taken"))
+    placed = taken.select("*", F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("at"))
+    shingle = F.when(F.col("whole"), F.substring("line", F.col("at"), F.lit(SHINGLE))).otherwise(F.get("taken", F.col("at") - 1))
+    hashed = placed.select("key_a", "key_b", "whole", (F.col("at") == 1).cast("bigint").alias("first"), F.hash(shingle).alias("h"))
     minima = hashed.groupBy("key_a", "key_b", "whole").agg(F.sum("first").alias("copies"), *(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)))
     buckets = [F.xxhash64(F.lit(b), "whole", *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     return minima.select("key_a", "key_b", "copies", F.explode(F.array(*buckets)).alias("band"))
 
 
 def shingles(line: Column) -> Column:
-    """All character shingles of a line, each once; a shorter line is one shingle."""
-    return F.when(F.length(line) <= SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(EVERYWHERE), F.lit(1))))
+    """64-bit hashes of all character shingles of a line, each once; a shorter line is one shingle.
+
+    In UTF-32 every character has four bytes, so a shingle is found without reading the line up to it.
+    """
+
+    def hashes(wide: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.length(wide) / 4 - SHINGLE, F.lit(0)).cast("int"))
+        return F.transform(places, lambda at: F.xxhash64(F.substring(wide, at * 4 + 1, F.lit(SHINGLE * 4))))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), hashes)))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -97,7 +107,7 @@ def sketched(texts: DataFrame) -> DataFrame:
     Parities of two lines differ at no more places than there are shingles in only one
     of them, so many differences rule out that the lines are similar.
     """
-    hashed = texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
+    hashed = texts.select("key", F.explode(shingles(F.col("line"))).alias("h"))
     bit, word = F.expr("shiftleft(1L, CAST(h & 63 AS INT))"), F.col("h").bitwiseAND(F.lit((WORDS - 1) * 64))
     parities = [F.bit_xor(F.when(word == i * 64, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"bits_{i}") for i in range(WORDS)]
     return texts.join(hashed.groupBy("key").agg(F.count("*").alias("n"), *parities), "key")
@@ -179,7 +189,7 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
     Of n shingles a similar line has SIMILARITY * n or more, so it can't lack all
     of the n - SIMILARITY * n + 1 that come first in an order common to all lines.
     """
-    every = documents.stored(texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.xxhash64("shingle").alias("shingle")), "line-shingles")
+    every = documents.stored(texts.select("key", F.explode(shingles(F.col("line"))).alias("shingle")), "line-shingles")
     counted = every.join(every.groupBy("shingle").agg(F.count("*").alias("lines")), "shingle")
     ordered = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("all"))
     first = F.slice("all", F.lit(1), (F.size("all") - F.ceil(F.size("all") * SIMILARITY - 1e-6) + 1).cast("int"))
